@@ -1,0 +1,53 @@
+"""Comparing a Spark result with a DuckDB statement over the same Parquet tables."""
+
+import datetime as dt
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def normalise(value):
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "nan"
+        return float(f"{value:.9g}")
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value.isoformat()
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    if isinstance(value, dict):
+        return tuple(sorted((normalise(k), normalise(v)) for k, v in value.items()))
+    if isinstance(value, (list, tuple)):
+        return tuple(normalise(v) for v in value)
+    if hasattr(value, "asDict"):
+        return tuple(normalise(v) for v in value)
+    return value
+
+
+def spark_rows(df):
+    return Counter(tuple(normalise(v) for v in row) for row in df.collect())
+
+
+def duck_rows(base, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(base, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return Counter(tuple(normalise(v) for v in row) for row in con.execute(sql).fetchall())
+
+
+def assert_same(df, base, sql):
+    got = spark_rows(df)
+    want = duck_rows(base, sql)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
+    )
