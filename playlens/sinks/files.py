@@ -58,6 +58,24 @@ def append_new_rows(existing: DataFrame, rows: DataFrame, keys: list[str]) -> Da
     return rows.join(existing.select(*keys).distinct(), keys, "left_anti")
 
 
+def append_documents(docs: DataFrame, target: str, key: str, schema: str) -> None:
+    """Append documents to a JSON collection, skipping keys already stored there.
+
+    The new rows are checkpointed before the write, so the write never reads
+    the folder it appends to. Appending the same documents twice stores them once.
+    """
+    spark = docs.sparkSession
+    try:
+        stored = spark.read.schema(schema).json(target).select(key)
+        stored.limit(1).collect()
+    except Exception as err:  # the collection does not exist yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        stored = None
+    new = docs if stored is None else docs.join(stored, key, "left_anti").checkpoint(eager=True)
+    new.write.mode("append").json(target)
+
+
 def add_missing_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     for name, dtype in columns.items():
         if name not in df.columns:
