@@ -18,7 +18,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool
     """CSV export; ``single_file`` funnels the rows through one task, which
     keeps a sorted order. Use it only for report-sized tables."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", str(header).lower()).csv(path)
+    (out.write.mode(mode).option("header", str(header).lower())
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_text(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -33,7 +34,8 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True) -> DataFrame:
     """CSV with a header; types from ``schema`` when given, else inferred (opt-in)."""
-    reader = spark.read.option("header", str(header).lower())
+    reader = (spark.read.option("header", str(header).lower())
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
     return reader.csv(path)
 
