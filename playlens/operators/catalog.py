@@ -48,6 +48,18 @@ def first_per_name(rows: DataFrame, order: str = "line_no") -> DataFrame:
     return rows.join(firsts, ["name", order], "left_semi")
 
 
+def pick_per_key(rows: DataFrame, key: str, order_cols: list[str], last: bool = False) -> DataFrame:
+    """The row with the lowest (or highest) ``order_cols`` per ``key``.
+
+    A per-key minimum of the ordering struct, partially aggregated, then a
+    semi join back; rows tied on every ordering column are reduced to one.
+    """
+    agg = F.max if last else F.min
+    picked = rows.groupBy(key).agg(agg(F.struct(*order_cols)).alias("_o")).select(
+        key, *[F.col(f"_o.{c}").alias(c) for c in order_cols])
+    return rows.join(picked, [key, *order_cols], "left_semi").dropDuplicates([key])
+
+
 def used_games(lines: DataFrame) -> DataFrame:
     """Accepted, released, single-game catalog lines, the first per name."""
     return first_per_name(clean_catalog(accepted(ingest_catalog(lines))))
