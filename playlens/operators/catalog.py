@@ -88,13 +88,16 @@ def expand_game_detail(games: DataFrame) -> DataFrame:
     truncated to whole seconds.
     """
     detail = F.from_json(python_literal_to_json(F.col("game_detail")), DETAIL_SCHEMA, JSON_OPTIONS)
-    parsed = games.withColumn("_d", detail).filter(
+    keep = [c for c in games.columns if c != "game_detail"]
+    # Each parse sits in a one-element explode: later filters on parsed fields
+    # cannot be pushed below it, so every detail is parsed once per row
+    # instead of once per predicate that mentions it.
+    parsed = games.select(*keep, F.explode(F.array(detail)).alias("_d")).filter(
         F.col("_d").isNotNull() & F.col("_d._corrupt_record").isNull()
     )
     chart_text = F.col("_d.reviewsChart")
     chart = F.when(chart_text.startswith("{"), F.from_json(chart_text, CHART_SCHEMA, JSON_OPTIONS))
-    parsed = parsed.withColumn("_c", chart)
-    keep = [c for c in games.columns if c != "game_detail"]
+    parsed = parsed.select(*keep, "_d", F.explode(F.array(chart)).alias("_c"))
     return parsed.select(
         *keep,
         F.col("_d.support_tags").alias("support_tags"),

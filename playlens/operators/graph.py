@@ -152,9 +152,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
         if rounds > max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         nxt = _small_star(_large_star(pairs)).distinct().checkpoint(eager=True)
-        changed = nxt.exceptAll(pairs).limit(1).count() + pairs.exceptAll(nxt).limit(1).count()
+        # Both sets are distinct, so equal sizes and no new pair mean no change.
+        same = nxt.count() == pairs.count() and nxt.join(pairs, ["a", "b"], "left_anti").limit(1).count() == 0
         pairs = nxt
-        if changed == 0:
+        if same:
             break
     log.info("connected components converged after %d rounds", rounds)
     roots = pairs.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root")) \

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlens.operators import catalog as cat
 from playlens.operators import leaderboard as lb
 from playlens.session import run_dir
-from playlens.sinks.files import write_csv, write_json, write_parquet
+from playlens.sinks.files import read_csv, write_csv, write_json, write_parquet
 from playlens.sinks.sql import append_jdbc, read_jdbc
 from playlens.sources.feeds import accepted, rejects
 from playlens.sources.tables import read_table
@@ -116,15 +116,17 @@ def monthly_leaderboard(spark: SparkSession, base: str, k: int = 10) -> DataFram
 def ranking_export(spark: SparkSession, base: str) -> DataFrame:
     """Chart rows in time order, also written as one headerless CSV file."""
     rows = lb.ranking_export(monthly_leaderboard_frame(spark, base))
-    write_csv(rows, run_dir(spark, "ranking_export"), single_file=True)
-    return rows
+    path = run_dir(spark, "ranking_export")
+    write_csv(rows, path, single_file=True)
+    return read_csv(spark, path, "name STRING, type STRING, value BIGINT, date STRING, rank INT", header=False)
 
 
 def ranking_frames(spark: SparkSession, base: str) -> DataFrame:
     """Bar-race frames, also written as one JSON document per month."""
     frames = lb.ranking_frames(monthly_leaderboard_frame(spark, base), spark)
-    write_json(frames, run_dir(spark, "ranking_frames"))
-    return frames
+    path = run_dir(spark, "ranking_frames")
+    write_json(frames, path)
+    return spark.read.schema(frames.schema).json(path)
 
 
 def game_review_series(spark: SparkSession, base: str) -> DataFrame:

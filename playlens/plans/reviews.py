@@ -147,13 +147,15 @@ def graph_gexf_export(spark: SparkSession, base: str) -> DataFrame:
     playtime_rows = gexf_rows(pt_v, pt_e, "playtime").withColumn("graph", F.lit("playtime"))
     write_gexf(review_rows.drop("graph"), f"{out}/review.gexf")
     write_gexf(playtime_rows.drop("graph"), f"{out}/playtime.gexf")
-    return review_rows.unionByName(playtime_rows).select("graph", "section", "key", "text")
+    written = [spark.read.text(f"{out}/{g}.gexf").select(F.lit(g).alias("graph"), F.col("value").alias("text"))
+               for g in ("review", "playtime")]
+    return written[0].unionByName(written[1])
 
 
 def popular_game_graph(spark: SparkSession, base: str, weight_above: int = 15) -> DataFrame:
     cards = rv.clean_scraped_reviews(read_table(spark, base, "scraped_reviews"))
     edges, popular = rv.popular_game_graph(cards, weight_above)
-    write_parquet(popular, f"{run_dir(spark, 'popular_games')}")
+    write_parquet(popular, run_dir(spark, "popular_games"))
     return edges
 
 

@@ -107,3 +107,23 @@ def test_clean_scraped_reviews(spark, data_root):
         want.add((r["seq"], user, game, text, hours))
     got = {tuple(r) for r in reviews.clean_scraped_reviews(spark, base).collect()}
     assert got == want
+
+
+def test_gexf_parses_and_keeps_labels(spark, scratch_dir):
+    import glob
+    import xml.etree.ElementTree as ET
+
+    from playlens.sinks.gexf import gexf_rows, write_gexf
+
+    vertices = spark.createDataFrame([(1, "user", 'a<b"&', 3), (2, "game", "G & co", 9)],
+                                     "id BIGINT, kind STRING, name STRING, weight BIGINT")
+    edges = spark.createDataFrame([(1, 2, "good <3")], "src BIGINT, dst BIGINT, text STRING")
+    path = f"{scratch_dir}/g.gexf"
+    write_gexf(gexf_rows(vertices, edges, "text", positions=True), path, partitions=3)
+    doc = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{path}/part-*")))
+    root = ET.fromstring(doc)
+    ns = {"g": "http://www.gexf.net/1.2draft"}
+    labels = {n.get("id"): n.get("label") for n in root.iter("{http://www.gexf.net/1.2draft}node")}
+    assert labels == {"1": 'a<b"&', "2": "G & co"}
+    edge = root.find(".//g:edge", ns)
+    assert (edge.get("source"), edge.get("target"), edge.get("label")) == ("1", "2", "good <3")
