@@ -14,6 +14,24 @@ from playlens.sources.feeds import accepted, rejects
 from playlens.sources.tables import read_table
 
 
+CATALOG_LINES_SQL = """
+WITH parts AS (SELECT line_no, value, string_split(value, chr(9)) AS f FROM catalog_feed),
+lines AS (
+  SELECT line_no, f[1] AS img_src, f[2] AS game_detail, f[3] AS original_price, f[4] AS price,
+         f[5] AS review_summary, f[6] AS date, f[7] AS name
+  FROM parts WHERE value IS NOT NULL AND value <> '' AND len(f) >= 7
+), clean AS (
+  SELECT * FROM lines WHERE game_detail NOT IN ('', 'bundle') AND date <> '' AND name <> ''
+)
+"""
+INGEST_CATALOG_SQL = CATALOG_LINES_SQL + "SELECT * FROM lines"
+CLEAN_CATALOG_SQL = CATALOG_LINES_SQL + "SELECT line_no, name, date, game_detail FROM clean"
+DEDUP_GAMES_SQL = CATALOG_LINES_SQL + """
+SELECT name, min(line_no) AS line_no, arg_min(game_detail, line_no) AS game_detail, arg_min(price, line_no) AS price,
+       arg_min(date, line_no) AS date
+FROM clean GROUP BY name"""
+
+
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "catalog_feed")
 

@@ -72,6 +72,15 @@ SELECT (SELECT count(*) FROM verts) AS vertices, (SELECT count(*) FROM edges) AS
        (SELECT count(*) FROM edges WHERE src = dst) AS self_loops,
        (SELECT count(DISTINCT v.id) FROM verts v JOIN labels l ON v.id = l.id WHERE l.name IS NOT NULL)
          AS labelled_vertices"""
+FOLLOW_COMPONENTS_SQL = FOLLOW_EDGES_SQL.replace("WITH lines AS", "WITH RECURSIVE lines AS") + """
+, und AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+reach(id, c) AS (SELECT id, id FROM verts UNION SELECT u.b, r.c FROM reach r JOIN und u ON u.a = r.id),
+comp AS (SELECT id, min(c) AS component FROM reach GROUP BY id)
+"""
+COMPONENTS_SQL = FOLLOW_COMPONENTS_SQL + "SELECT id, component FROM comp"
+COMPONENT_MEMBERS_SQL = FOLLOW_COMPONENTS_SQL + """
+SELECT c.component, count(DISTINCT c.id) AS members, string_agg(l.name, ',' ORDER BY l.name) AS names
+FROM comp c JOIN labels l ON l.id = c.id GROUP BY c.component HAVING count(l.name) > 0"""
 
 
 def _edges(spark: SparkSession, base: str) -> DataFrame:

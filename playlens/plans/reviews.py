@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators import graph as g
 from playlens.operators import reviews as rv
+from playlens.functions.text import SCRAPED_NAME_PUNCTUATION
 from playlens.operators.ids import dense_ids
 from playlens.session import run_dir
 from playlens.sinks.files import append_documents, write_json, write_parquet
@@ -63,6 +64,70 @@ FROM api_reviews
 WHERE author.user_id IS NOT NULL AND regexp_replace(game.name, '[^一-龥a-zA-Z0-9 ]', '', 'g') <> ''"""
 
 
+REVIEW_GRAPH_SQL = r"""
+WITH clean AS (
+  SELECT seq, author.user_id AS user_id, regexp_replace(game.name, '[^一-龥a-zA-Z0-9 ]', '', 'g') AS game,
+         author.playtime_forever AS playtime,
+         regexp_replace(coalesce(review, ''), '[^一-龥a-zA-Z0-9 ]', '', 'g') AS text
+  FROM api_reviews
+  WHERE author.user_id IS NOT NULL AND regexp_replace(game.name, '[^一-龥a-zA-Z0-9 ]', '', 'g') <> ''
+), v AS (
+  SELECT row_number() OVER (ORDER BY first_seq, k) AS id, kind, name, weight FROM (
+    SELECT 0 AS k, 'user' AS kind, user_id AS name, min(seq) AS first_seq, count(*) AS weight FROM clean GROUP BY 2, 3
+    UNION ALL
+    SELECT 1, 'game', game, min(seq), count(*) FROM clean GROUP BY 2, 3)
+), pairs AS (
+  SELECT user_id, game, arg_max(text, seq) AS text, arg_max_null(playtime, seq) AS playtime FROM clean GROUP BY 1, 2
+), e AS (
+  SELECT u.id AS src, g.id AS dst, p.user_id, p.game, p.text, p.playtime, u.weight AS sw, g.weight AS dw
+  FROM pairs p JOIN v u ON u.kind = 'user' AND u.name = p.user_id JOIN v g ON g.kind = 'game' AND g.name = p.game
+), text_kept AS (SELECT * FROM e WHERE text <> '' AND sw > 10 AND dw > 10),
+text_deg AS (SELECT id, count(*) AS degree FROM (SELECT src AS id FROM text_kept UNION ALL SELECT dst FROM text_kept)
+             GROUP BY id HAVING count(*) > 6),
+play_kept AS (SELECT * FROM e WHERE sw > 10 AND dw > 10),
+play_deg AS (SELECT id, count(*) AS degree FROM (SELECT src AS id FROM play_kept UNION ALL SELECT dst FROM play_kept)
+             GROUP BY id HAVING count(*) > 6),
+play_edges AS (SELECT * FROM play_kept WHERE src IN (SELECT id FROM play_deg) AND dst IN (SELECT id FROM play_deg))
+"""
+REVIEW_VERTICES_SQL = REVIEW_GRAPH_SQL + "SELECT id, kind, name, weight FROM v"
+REVIEW_EDGES_SQL = REVIEW_GRAPH_SQL + "SELECT src, dst, text, playtime FROM e"
+REVIEW_GRAPH_EDGES_SQL = REVIEW_GRAPH_SQL + """
+SELECT src, dst, user_id, game, text FROM text_kept
+WHERE src IN (SELECT id FROM text_deg) AND dst IN (SELECT id FROM text_deg)"""
+REVIEW_GRAPH_VERTICES_SQL = REVIEW_GRAPH_SQL + \
+    "SELECT v.id, v.kind, v.name, v.weight, d.degree FROM v JOIN text_deg d USING (id)"
+PLAYTIME_GRAPH_SQL = REVIEW_GRAPH_SQL + "SELECT src, dst, user_id, game, playtime FROM play_edges"
+STORE_GRAPH_VERTICES_SQL = REVIEW_GRAPH_SQL + \
+    "SELECT v.id AS verticeId, v.name FROM v JOIN play_deg d USING (id)"
+PLAYTIME_COMPONENTS_SQL = REVIEW_GRAPH_SQL.replace("WITH clean AS", "WITH RECURSIVE clean AS") + """
+, und AS (SELECT src AS a, dst AS b FROM play_edges UNION SELECT dst, src FROM play_edges),
+reach(id, c) AS (SELECT id, id FROM play_deg UNION SELECT u.b, r.c FROM reach r JOIN und u ON u.a = r.id)
+SELECT id, min(c) AS component FROM reach GROUP BY id"""
+COPY_COLLECTION_SQL = "SELECT * FROM api_reviews WHERE seq IN (SELECT seq FROM api_reviews ORDER BY seq LIMIT 300000)"
+
+# Scraped-card cleaning; the punctuation class lists the characters deleted from game names.
+_PUNCT_CLASS = "".join("\\" + c if c in "\\[]^-" else ("''" if c == "'" else c) for c in " " + SCRAPED_NAME_PUNCTUATION)
+SCRAPED_CARDS_SQL = f"""
+WITH c AS (
+  SELECT seq, regexp_replace("user".name, '[^一-龥a-zA-Z0-9]', '', 'g') AS "user",
+         regexp_replace(game.name, '[{_PUNCT_CLASS}]', '', 'g') AS game,
+         regexp_replace(replace(content, '<br>', ''), '[^一-龥a-zA-Z0-9 ]', '', 'g') AS text,
+         regexp_replace(hours, '[一-龥, ]', '', 'g') AS h
+  FROM scraped_reviews
+), cards AS (
+  SELECT seq, "user", game, text,
+         CASE WHEN regexp_full_match(h, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(h AS DOUBLE) END AS hours
+  FROM c WHERE "user" <> ''
+)
+"""
+CLEAN_SCRAPED_REVIEWS_SQL = SCRAPED_CARDS_SQL + "SELECT * FROM cards"
+POPULAR_GAME_GRAPH_SQL = SCRAPED_CARDS_SQL + """
+, w AS (SELECT game, count(*) AS game_weight FROM cards GROUP BY game),
+p AS (SELECT "user", game, arg_max(text, seq) AS text FROM cards GROUP BY 1, 2)
+SELECT p."user", p.game, p.text, w.game_weight FROM p JOIN w USING (game) WHERE p.text <> '' AND w.game_weight > 15"""
+
+
 def _reviews(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "api_reviews")
 

@@ -10,6 +10,8 @@ import duckdb
 
 
 def normalise(value):
+    if hasattr(value, "asDict"):
+        value = value.asDict(recursive=False)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
@@ -24,8 +26,6 @@ def normalise(value):
         return tuple(sorted((normalise(k), normalise(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(normalise(v) for v in value)
     return value
 
 
