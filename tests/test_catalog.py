@@ -140,3 +140,80 @@ def test_detail_variants(spark):
     tags = {(r.name, r.position, r.tag) for r in cat.explode_tags(cat.expand_game_detail(cat.used_games(lines))).collect()}
     assert tags == {("A", 0, "OpenWorld"), ("A", 1, "Co-op"), ("B", 0, "X")}
     assert cat.review_rollups(cat.expand_game_detail(cat.used_games(lines))).count() == 0
+
+
+def _docs(path):
+    out = {}
+    for name, (line_no, f) in _used(path).items():
+        d = _detail(f[1])
+        if d is not None:
+            out[name] = (f, d)
+    return out
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_catalog_views_match_plain_python(spark, data_root, sf):
+    base = f"{data_root}/{sf}"
+    path = f"{base}/catalog_feed.parquet"
+    docs = _docs(path)
+    tags, buckets = _brute(path)
+
+    got_tags = {(r.name, r.position, r.tag) for r in catalog.explode_tags(spark, base).collect()}
+    assert got_tags == {(n, i, t.replace(" ", "")) for n, (f, d) in docs.items()
+                        for i, t in enumerate(d.get("user_tags") or [])}
+
+    got_docs = {r.name: (r.date, r.original_price, r.price, r.discounted, r.tag_count)
+                for r in catalog.query_catalog_documents(spark, base).collect()}
+    assert got_docs == {n: (f[5], f[2], f[3], f[3] != f[2], len(d.get("user_tags") or [])) for n, (f, d) in docs.items()}
+
+    cloud = [(r.rank, r.label, r.value) for r in catalog.tag_cloud(spark, base).orderBy("rank").collect()]
+    ordered = sorted(tags.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:350]
+    assert cloud == [(i + 1, t, n) for i, (t, n) in enumerate(ordered)]
+
+    assert {r.name for r in catalog.distinct_games(spark, base).collect()} == {b[0] for b in buckets}
+    kept = Counter(b for b in buckets if b[1] in EPOCH)
+    assert Counter(tuple(r) for r in catalog.restrict_to_months(spark, base).collect()) == kept
+
+    board, cumulative, by_game = _leaderboard(buckets)
+    top = []
+    for m in MONTHS:
+        ranked = sorted((-s[m], n) for n, s in by_game.items() if m in s)[:10]
+        top += [(m, i + 1, n, -v) for i, (v, n) in enumerate(ranked)]
+    got_top = [tuple(r) for r in catalog.monthly_top_games(spark, base).orderBy("month", "rank").collect()]
+    assert got_top == top
+
+    carry = {}
+    for name, series in by_game.items():
+        first = min(series)
+        total = 0
+        for m in MONTHS[MONTHS.index(first):]:
+            total += series.get(m, 0)
+            carry[(name, m)] = total
+    got_carry = {(r.name, r.month): r.cumulative_up for r in catalog.cumulative_upvotes_carry(spark, base).collect()}
+    assert got_carry == carry
+
+    series = {r.name: [(x.time, x.up) for x in r.series] for r in catalog.game_review_series(spark, base).collect()}
+    want_series = {n: [(int(dt.datetime(m.year, m.month, 1, tzinfo=dt.timezone.utc).timestamp()), s[m]) for m in sorted(s)]
+                   for n, s in by_game.items()}
+    assert series == want_series
+
+    export = [tuple(r) for r in catalog.ranking_export(spark, base).collect()]
+    assert export == [(n, "game", v, m.strftime("%Y/%m"), k) for m, k, n, v in board]
+
+    frames = {r.month: r for r in catalog.ranking_frames(spark, base).collect()}
+    assert sorted(frames) == MONTHS
+    for m in MONTHS:
+        items = [(i.id, i.label, i.value) for i in frames[m].items]
+        assert items == [(k, n, v) for mm, k, n, v in board if mm == m]
+        assert frames[m].title == f"截止{m.year:04d}年{m.month:02d}月好评累计总数"
+        assert set(frames[m].colors) == {n for _, n, _ in items}
+
+
+def test_leaderboard_sql_rerun_keeps_rows_once(spark, sf0001, scratch_dir):
+    url = f"jdbc:derby:{scratch_dir}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    first = sorted(catalog.leaderboard_sql_roundtrip(spark, sf0001, url, props).collect())
+    second = sorted(catalog.leaderboard_sql_roundtrip(spark, sf0001, url, props).collect())
+    assert first == second
+    want = sorted((r.name, r.cumulative_up, r.rank) for r in catalog.monthly_leaderboard_frame(spark, sf0001).collect())
+    assert sorted((r.name, r.recommendations_up, r.rank) for r in first) == want
