@@ -17,9 +17,19 @@ def month_index(month: Column) -> Column:
     return F.year(month) * 12 + F.month(month)
 
 
+def utc_date_of_epoch(seconds: Column) -> Column:
+    """The UTC calendar date of an epoch second, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
+def utc_date_of(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, independent of the session time zone."""
+    return utc_date_of_epoch(F.unix_seconds(ts))
+
+
 def month_start_of_epoch(seconds: Column) -> Column:
     """The UTC month (first day, a date) that an epoch second falls in."""
-    return F.trunc(F.to_date(F.timestamp_seconds(seconds)), "month")
+    return F.trunc(utc_date_of_epoch(seconds), "month")
 
 
 def is_calendar_month_start(seconds: Column, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.functions.calendar import utc_date_of
 from playlens.sources.feeds import referrer_host
 
 # Users whose comments are removed by default (exact text).
@@ -29,7 +30,7 @@ def comment_counts(comments: DataFrame) -> DataFrame:
 
 
 def with_day(clicks: DataFrame) -> DataFrame:
-    return clicks.withColumn("day", F.to_date("event_time"))
+    return clicks.withColumn("day", utc_date_of(F.col("event_time")))
 
 
 def daily_clicks(clicks: DataFrame) -> DataFrame:

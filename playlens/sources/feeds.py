@@ -108,7 +108,8 @@ def parse_clicks(lines: DataFrame, prefix: str = "/class") -> DataFrame:
     course id as their second path segment up to its last dot.
     """
     parts = F.split(F.col("value"), "\t", -1)
-    event_time = F.try_to_timestamp(field(parts, 1), F.lit("yyyy-MM-dd HH:mm:ss"))
+    # The log's local time is UTC; stating the offset keeps the instant independent of the session zone.
+    event_time = F.try_to_timestamp(F.concat(field(parts, 1), F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
     url = field(F.split(field(parts, 2), " ", -1), 1)
     segment = field(F.split(url, "/", -1), 2)
     id_text = F.regexp_extract(segment, r"^(.*)\.[^.]*$", 1)
