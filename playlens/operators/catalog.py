@@ -155,6 +155,18 @@ def catalog_documents(games: DataFrame) -> DataFrame:
     ).withColumn("tag_count", F.when(F.col("tag_count") < 0, 0).otherwise(F.col("tag_count")))
 
 
+def catalog_feed_lines(catalog: DataFrame) -> DataFrame:
+    """The seven catalog fields joined by tabs, as the catalog ingest reads them.
+
+    A NULL field is written empty (``concat_ws`` alone would drop it and
+    shift the later fields).
+    """
+    from playlens.sources.feeds import CATALOG_FIELDS
+
+    return catalog.select(
+        "line_no", F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in CATALOG_FIELDS]).alias("line"))
+
+
 def tag_cloud(counts: DataFrame, round_no: int = 7, step: int = 50) -> DataFrame:
     """The leading ``round_no * step`` tags by count (ties by tag): a growing prefix.
 

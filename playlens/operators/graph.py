@@ -29,6 +29,23 @@ def make_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFr
     return vertices.unionByName(missing, allowMissingColumns=True), edges
 
 
+def filter_vertices(vertices: DataFrame, predicate: Column) -> DataFrame:
+    """Vertices matching ``predicate`` (count them with ``.count()``)."""
+    return vertices.filter(predicate)
+
+
+def filter_edges(edges: DataFrame, predicate: Column) -> DataFrame:
+    """Edges matching ``predicate``, on ids or attributes."""
+    return edges.filter(predicate)
+
+
+def map_graph(vertices: DataFrame, edges: DataFrame, vertex_cols: dict | None = None,
+              edge_cols: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rewrite vertex and edge attributes, keeping the structure."""
+    return (vertices.withColumns(vertex_cols) if vertex_cols else vertices,
+            edges.withColumns(edge_cols) if edge_cols else edges)
+
+
 def degrees(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """In, out and total degree per vertex, counting edge rows; zeros are filled.
 
@@ -146,15 +163,16 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     pairs = (edges.filter(F.col("src") != F.col("dst"))
              .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
              .distinct().checkpoint(eager=True))
-    rounds = 0
+    rounds, size = 0, pairs.count()
     while True:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         nxt = _small_star(_large_star(pairs)).distinct().checkpoint(eager=True)
         # Both sets are distinct, so equal sizes and no new pair mean no change.
-        same = nxt.count() == pairs.count() and nxt.join(pairs, ["a", "b"], "left_anti").limit(1).count() == 0
-        pairs = nxt
+        nxt_size = nxt.count()
+        same = nxt_size == size and nxt.join(pairs, ["a", "b"], "left_anti").limit(1).count() == 0
+        pairs, size = nxt, nxt_size
         if same:
             break
     log.info("connected components converged after %d rounds", rounds)

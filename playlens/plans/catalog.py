@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlens.operators import catalog as cat
 from playlens.operators import leaderboard as lb
 from playlens.session import run_dir
-from playlens.sinks.files import read_csv, write_csv, write_json, write_parquet
+from playlens.sinks.files import read_csv, write_csv, write_json, write_parquet, write_text
 from playlens.sinks.sql import append_jdbc, read_jdbc
 from playlens.sources.feeds import accepted, rejects
 from playlens.sources.tables import read_table
@@ -31,6 +31,11 @@ SELECT name, min(line_no) AS line_no, arg_min(game_detail, line_no) AS game_deta
        arg_min(date, line_no) AS date
 FROM clean GROUP BY name"""
 
+EXPORT_CATALOG_FEED_SQL = CATALOG_LINES_SQL + """
+SELECT line_no, concat_ws(chr(9), coalesce(img_src, ''), coalesce(game_detail, ''), coalesce(original_price, ''),
+       coalesce(price, ''), coalesce(review_summary, ''), coalesce(date, ''), coalesce(name, '')) AS line
+FROM lines"""
+
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "catalog_feed")
@@ -51,6 +56,14 @@ def ingest_catalog(spark: SparkSession, base: str) -> DataFrame:
     return accepted(parsed)
 
 
+def export_catalog_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted catalog rows written back as tab-separated feed lines (text files)."""
+    lines = cat.catalog_feed_lines(accepted(cat.ingest_catalog(_lines(spark, base))))
+    path = run_dir(spark, "catalog_export")
+    write_text(lines.select("line"), path)
+    return lines
+
+
 def clean_catalog(spark: SparkSession, base: str) -> DataFrame:
     rows = cat.clean_catalog(accepted(cat.ingest_catalog(_lines(spark, base))))
     return rows.select("line_no", "name", "date", "game_detail")

@@ -196,3 +196,26 @@ def segment_evaluation(spark: SparkSession, base: str, k: int = 5, seed: int = 1
     score = ml.silhouette(assigned) if rows else None
     features.unpersist()
     return spark.createDataFrame([(k, rows, score)], "k INT, rows BIGINT, silhouette DOUBLE")
+
+
+def review_sentiment_by_game(spark: SparkSession, base: str) -> DataFrame:
+    """Per game: store reviews, the share the sentiment model scores positive, the
+    voted-up share, and how often the model agrees with the reviewer's own vote.
+
+    The model is trained on the labelled corpus, saved, loaded back and applied
+    to every store review text (tokens as in the corpus).
+    """
+    path = _fit_sentiment_all(spark, base, run_dir(spark, "review_sentiment"))
+    model = PipelineModel.load(path)
+    texts = read_table(spark, base, "api_reviews").select(
+        "seq", F.col("game.id").alias("game_id"), "voted_up", ml.tokens(F.col("review")).alias("words"),
+        F.lit(0).alias("line_no"))
+    scored = model.transform(texts)
+    positive = F.col("prediction") == 1.0
+    return scored.groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(positive.cast("double")).alias("predicted_positive_share"),
+        F.avg(F.col("voted_up").cast("double")).alias("voted_up_share"),
+        F.avg(F.when(F.col("voted_up").isNotNull(), (positive == F.col("voted_up")).cast("double")))
+        .alias("agreement"),
+    )

@@ -32,6 +32,14 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).json(path)
 
 
+def preview(df: DataFrame, n: int = 20, truncate: bool = True):
+    """Print the first rows of a table, or start a console sink for a stream."""
+    if df.isStreaming:
+        return df.writeStream.format("console").option("numRows", str(n)).option("truncate", str(truncate).lower()).start()
+    df.show(n, truncate=truncate)
+    return None
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True) -> DataFrame:
     """CSV with a header; types from ``schema`` when given, else inferred (opt-in)."""
     reader = (spark.read.option("header", str(header).lower())

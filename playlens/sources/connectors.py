@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.sinks.sql import read_jdbc  # re-exported: SQL tables are a source too
+from playlens.sinks.files import read_csv, read_lines
+from playlens.sinks.sql import read_jdbc
 
-__all__ = ["kafka_stream", "socket_stream", "read_documents", "read_jdbc", "file_stream"]
+__all__ = ["kafka_stream", "socket_stream", "read_documents", "read_jdbc", "file_stream", "read_csv", "read_lines"]
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",

@@ -217,3 +217,14 @@ def test_leaderboard_sql_rerun_keeps_rows_once(spark, sf0001, scratch_dir):
     assert first == second
     want = sorted((r.name, r.cumulative_up, r.rank) for r in catalog.monthly_leaderboard_frame(spark, sf0001).collect())
     assert sorted((r.name, r.recommendations_up, r.rank) for r in first) == want
+
+
+def test_catalog_feed_export_round_trip(spark, data_root):
+    from playlens.operators import catalog as cat
+    from playlens.sources.feeds import accepted
+
+    base = f"{data_root}/odd"
+    rows = accepted(cat.ingest_catalog(catalog._lines(spark, base)))
+    lines = catalog.export_catalog_feed(spark, base).withColumnRenamed("line", "value")
+    again = accepted(cat.ingest_catalog(lines))
+    assert sorted(again.collect()) == sorted(rows.collect())

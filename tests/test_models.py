@@ -98,3 +98,13 @@ def test_sentiment_tokens_keep_case(spark):
     df = spark.createDataFrame([(1, "Good  good!")], "line_no BIGINT, value STRING")
     got = sorted((r.term, r.tf) for r in ml.term_frequencies(df).collect())
     assert got == [("Good", 1), ("good!", 1)]
+
+
+def test_review_sentiment_by_game(spark, sf001):
+    rows = models.review_sentiment_by_game(spark, sf001).collect()
+    from playlens.plans import reviews
+
+    assert {r.game_id: r.reviews for r in rows} == {r.game_id: r.reviews for r in reviews.game_engagement(spark, sf001).collect()}
+    for r in rows:
+        assert 0 <= r.predicted_positive_share <= 1
+        assert r.agreement is None or 0 <= r.agreement <= 1
