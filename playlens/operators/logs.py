@@ -16,13 +16,22 @@ def blocklist_table(spark: SparkSession, users: list[str] = DEFAULT_BLOCKLIST) -
     return spark.createDataFrame([(u,) for u in users], "user STRING")
 
 
-def drop_blocklisted(records: DataFrame, blocked: DataFrame, key: str = "user") -> DataFrame:
+BROADCAST_LIMIT_ROWS = 1_000_000
+
+
+def drop_blocklisted(records: DataFrame, blocked: DataFrame, key: str = "user",
+                     broadcast_limit: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
     """Records whose ``key`` is not on the blocklist (exact match).
 
-    The blocklist is a small static table of user ids that an operator
-    maintains by hand; it is broadcast, which also works against a stream.
+    The blocklist is a static table of user ids maintained by hand. It is
+    counted first: up to ``broadcast_limit`` ids it is broadcast (no shuffle
+    of the records, and it works against a stream); a larger list is joined
+    with a regular shuffle join instead.
     """
-    return records.join(F.broadcast(blocked.select(key).distinct()), key, "left_anti")
+    ids = blocked.select(key).distinct()
+    if ids.count() <= broadcast_limit:
+        ids = F.broadcast(ids)
+    return records.join(ids, key, "left_anti")
 
 
 def comment_counts(comments: DataFrame) -> DataFrame:
