@@ -62,30 +62,37 @@ def ingest_activity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_behavior(spark: SparkSession, base: str, behavior: str = "play") -> DataFrame:
+    """Activity records of one behaviour (default ``play``), matched exactly: ``Play`` and ``play `` do not match."""
     return act.filter_behavior(_records(spark, base), behavior).select("seq", "user", "game", "duration")
 
 
 def game_sales(spark: SparkSession, base: str) -> DataFrame:
+    """All-time purchase records per game; the batch form of the streaming sales job."""
     return act.game_sales(_records(spark, base))
 
 
 def playtime_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Total, number and mean of play durations per game over the whole feed."""
     return act.playtime_stats(_records(spark, base))
 
 
 def game_play_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per game, the number of play records and the longest play."""
     return act.game_play_profile(_records(spark, base))
 
 
 def playtime_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Play records per game and playtime band (<1, 1-10, 10-100, 100-1000, 1000+ hours) for the distribution chart."""
     return act.playtime_distribution(_records(spark, base))
 
 
 def approx_playtime_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th-percentile play duration per game, from mergeable quantile sketches."""
     return act.approx_playtime_quantiles(_records(spark, base))
 
 
 def assign_dense_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Dense integer game ids 1..n in order of each game's first activity record."""
     return act.first_appearance_ids(_records(spark, base), "game", "game_id").select("game", "first_seq", "game_id")
 
 

@@ -65,37 +65,45 @@ def export_catalog_feed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog rows of released single games: no empty detail, no bundle, a release date and a name."""
     rows = cat.clean_catalog(accepted(cat.ingest_catalog(_lines(spark, base))))
     return rows.select("line_no", "name", "date", "game_detail")
 
 
 def dedup_games(spark: SparkSession, base: str) -> DataFrame:
+    """The first valid catalog line per exact game name; later re-crawls never replace it."""
     return cat.used_games(_lines(spark, base)).select("name", "line_no", "game_detail", "price", "date")
 
 
 def expand_game_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Each used game's detail parsed into tags, the overview map and the review chart."""
     return _details(spark, base).select(
         "name", "support_tags", "user_tags", "user_reviews", "rollup_type", "start_date", "end_date", "rollups"
     )
 
 
 def explode_tags(spark: SparkSession, base: str) -> DataFrame:
+    """One row per user tag of each used game, with spaces removed."""
     return cat.explode_tags(_details(spark, base))
 
 
 def tag_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of each user tag over the de-duplicated released games."""
     return cat.tag_counts(cat.explode_tags(_details(spark, base)))
 
 
 def tag_cloud(spark: SparkSession, base: str, round_no: int = 7, step: int = 50) -> DataFrame:
+    """The leading ``round_no * step`` tags by count, ranked, for the dashboard tag cloud."""
     return cat.tag_cloud(tag_counts(spark, base), round_no, step)
 
 
 def review_rollups(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly review buckets ``(name, time, up, down)`` of the used games' monthly charts."""
     return _rollups(spark, base)
 
 
 def distinct_games(spark: SparkSession, base: str) -> DataFrame:
+    """Game names that have at least one monthly review bucket."""
     return cat.distinct_games(_rollups(spark, base))
 
 
@@ -114,6 +122,7 @@ def query_catalog_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def restrict_to_months(spark: SparkSession, base: str) -> DataFrame:
+    """Buckets that fall exactly on a UTC month start of the 2017-01..2019-10 calendar."""
     return lb.restrict_to_months(_rollups(spark, base))
 
 
@@ -122,18 +131,22 @@ def _monthly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cumulative_upvotes(spark: SparkSession, base: str) -> DataFrame:
+    """Per game and month, up-votes summed over the unbroken run of months ending there."""
     return lb.cumulative_upvotes(_monthly(spark, base))
 
 
 def cumulative_upvotes_carry(spark: SparkSession, base: str) -> DataFrame:
+    """Per game, a running up-vote total over every calendar month from its first bucket."""
     return lb.cumulative_upvotes_carry(_monthly(spark, base))
 
 
 def monthly_top_games(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top ``k`` games per month by that month's own up-votes."""
     return lb.monthly_top_games(_rollups(spark, base), k)
 
 
 def monthly_leaderboard_frame(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top ``k`` games per month by cumulative up-votes, ties by name (not written)."""
     return lb.monthly_leaderboard(_rollups(spark, base), k)
 
 
@@ -161,6 +174,7 @@ def ranking_frames(spark: SparkSession, base: str) -> DataFrame:
 
 
 def game_review_series(spark: SparkSession, base: str) -> DataFrame:
+    """Each game's monthly up-vote series in time order."""
     return lb.game_review_series(_monthly(spark, base))
 
 

@@ -102,19 +102,23 @@ def read_edge_list(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_vertex_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Player labels ``(line_no, id, name)`` read as CSV; an empty name is NULL."""
     return _labels(spark, base)
 
 
 def degrees(spark: SparkSession, base: str) -> DataFrame:
+    """In, out and total degree of every follow-graph vertex, zeros included."""
     edges = _edges(spark, base)
     return g.degrees(edges, g.vertices_of(edges))
 
 
 def max_degree(spark: SparkSession, base: str) -> DataFrame:
+    """The vertex with the highest in, out and total degree (ties: lowest id)."""
     return g.max_degree(degrees(spark, base))
 
 
 def balanced_vertices(spark: SparkSession, base: str) -> DataFrame:
+    """Vertices whose in-degree equals their out-degree."""
     return g.balanced_vertices(degrees(spark, base))
 
 
@@ -127,6 +131,7 @@ def prune_by_degree(spark: SparkSession, base: str, above: int = 6) -> DataFrame
 
 
 def triplets(spark: SparkSession, base: str) -> DataFrame:
+    """Follow edges (self-follows excluded) with both endpoints' label names."""
     edges = _edges(spark, base).filter(F.col("src") != F.col("dst"))
     labels = _labels(spark, base).select("id", "name")
     out = g.triplets(edges, labels, ["name"])
@@ -134,6 +139,7 @@ def triplets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_in_neighbour(spark: SparkSession, base: str) -> DataFrame:
+    """Each player's follower with the most followers of their own, or none."""
     edges = _edges(spark, base)
     return g.top_in_neighbour(edges, g.vertices_of(edges))
 
@@ -150,12 +156,14 @@ def labelled_subgraph(spark: SparkSession, base: str) -> DataFrame:
 
 
 def join_vertices(spark: SparkSession, base: str) -> DataFrame:
+    """Every vertex with its smallest label name, or ``unknown``."""
     edges = _edges(spark, base)
     names = _labels(spark, base).groupBy("id").agg(F.min("name").alias("name"))
     return g.join_vertices(g.vertices_of(edges).select("id"), names, "name", "unknown")
 
 
 def follow_graph_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of vertices, edges, forward edges, self-loops and labelled vertices."""
     edges = _edges(spark, base)
     verts = g.vertices_of(edges)
     named = _labels(spark, base).filter(F.col("name").isNotNull()).select("id").distinct()
@@ -173,12 +181,14 @@ def follow_graph_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def follow_components(spark: SparkSession, base: str) -> DataFrame:
+    """Weakly connected components of the follow graph, labelled by their lowest id."""
     edges = _edges(spark, base)
     comp, rounds = g.connected_components(edges, g.vertices_of(edges))
     return comp
 
 
 def component_members(spark: SparkSession, base: str) -> DataFrame:
+    """Identity merging: per component, the labelled members and their sorted names."""
     edges = _edges(spark, base)
     comp, _ = g.connected_components(edges, g.vertices_of(edges))
     return g.component_members(comp, _labels(spark, base))

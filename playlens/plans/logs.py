@@ -94,36 +94,44 @@ def ingest_comments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_blocklisted(spark: SparkSession, base: str) -> DataFrame:
+    """Comment records whose user is not on the blocklist."""
     kept = logs.drop_blocklisted(_comments(spark, base), logs.blocklist_table(spark))
     return kept.select("line_no", "user", "game", "comment")
 
 
 def comment_counts(spark: SparkSession, base: str) -> DataFrame:
+    """All-time comments per game after removing blocklisted users; the batch form of the comment stream."""
     return logs.comment_counts(logs.drop_blocklisted(_comments(spark, base), logs.blocklist_table(spark)))
 
 
 def ingest_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """Course click records parsed from access-log lines."""
     return _clicks(spark, base)
 
 
 def referred_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """Course clicks that came from another site, with the referring host."""
     return logs.referred_clicks(_clicks(spark, base)).select("line_no", "event_time", "course_id", "host")
 
 
 def daily_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks per UTC event day and course, with the counter row key."""
     return logs.daily_clicks(_clicks(spark, base))
 
 
 def daily_referrer_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks per UTC event day, referring host and course, with the counter row key."""
     return logs.daily_referrer_clicks(logs.referred_clicks(_clicks(spark, base)))
 
 
 def lookup_counters(spark: SparkSession, base: str, first_day: str = "2019-10-01", last_day: str = "2019-10-31",
                     courses: int = 1000) -> DataFrame:
+    """Daily course counters for every day and course id of a key range, 0 where never counted."""
     counters = logs.daily_clicks(_clicks(spark, base))
     keys = logs.day_course_keys(spark, first_day, last_day, courses)
     return logs.lookup_counters(counters, keys, ["day", "course_id"])
 
 
 def ingest_film_ratings_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Film rating lines parsed in batch (the stream job lands the same rows)."""
     return accepted(parse_films(read_table(spark, base, "film_feed")))

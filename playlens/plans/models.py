@@ -60,10 +60,12 @@ def playtime_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, base: str, train: float = 0.7, seed: int = SEED) -> DataFrame:
+    """A 70/30 train/test assignment of the rating rows that depends only on seq and the seed."""
     return ml.train_test_split(_ratings(spark, base), "seq", train, seed).select("seq", "split")
 
 
 def shuffle_rows(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
+    """Rating rows in a repeatable random order from a seeded hash of seq."""
     return ml.shuffle_rows(_ratings(spark, base).select("seq"), "seq", seed).select("seq", "random")
 
 
@@ -102,10 +104,12 @@ def labelled_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 
 def term_frequencies(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of each space-separated token per review line, case kept."""
     return ml.term_frequencies(read_table(spark, base, "review_corpus"))
 
 
 def tfidf(spark: SparkSession, base: str) -> DataFrame:
+    """TF-IDF weight of every exact term in every labelled review line."""
     return ml.tfidf(_labelled(spark, base))
 
 

@@ -139,18 +139,22 @@ def _graph(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_api_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """API reviews projected to (user, game, playtime, text) with display-safe names and texts."""
     return rv.clean_api_reviews(_reviews(spark, base))
 
 
 def clean_scraped_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Scraped review cards with usable user names, punctuation-free game names and numeric hours."""
     return rv.clean_scraped_reviews(read_table(spark, base, "scraped_reviews"))
 
 
 def review_vertices(spark: SparkSession, base: str) -> DataFrame:
+    """One vertex per reviewer and per game in one id space, weighted by review rows."""
     return _graph(spark, base)[0]
 
 
 def review_edges(spark: SparkSession, base: str) -> DataFrame:
+    """One reviewer-to-game edge per pair with the latest review's text and playtime."""
     return _graph(spark, base)[1].select("src", "dst", "text", "playtime")
 
 
@@ -175,10 +179,12 @@ def review_graph(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_graph_vertices(spark: SparkSession, base: str) -> DataFrame:
+    """The vertices kept by the pruned reputation graph, with their degrees."""
     return _review_graph(spark, base)[0].select("id", "kind", "name", "weight", "degree")
 
 
 def playtime_graph(spark: SparkSession, base: str) -> DataFrame:
+    """Reviewer-game edges weighted by playtime, pruned to heavy, well-connected vertices."""
     return _playtime_graph(spark, base)[1].select("src", "dst", "user_id", "game", "playtime")
 
 
@@ -192,11 +198,12 @@ def playtime_components(spark: SparkSession, base: str) -> DataFrame:
     return comp
 
 
-def store_graph_vertices(spark: SparkSession, base: str) -> DataFrame:
-    """Append the playtime-graph vertices as ``(verticeId, name)`` documents, skipping ids already stored."""
+def store_graph_vertices(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Append the playtime-graph vertices as ``(verticeId, name)`` documents to ``target``
+    (a new collection by default), skipping ids already stored, so a rerun adds nothing."""
     kept_v, _ = _playtime_graph(spark, base)
     docs = kept_v.select(F.col("id").alias("verticeId"), "name")
-    target = run_dir(spark, "vertex_documents")
+    target = target or run_dir(spark, "vertex_documents")
     schema = "verticeId BIGINT, name STRING"
     append_documents(docs, target, "verticeId", schema)
     return spark.read.schema(schema).json(target)
@@ -218,6 +225,10 @@ def graph_gexf_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def popular_game_graph(spark: SparkSession, base: str, weight_above: int = 15) -> DataFrame:
+    """Scraped-review edges with text for games with more than ``weight_above`` cards.
+
+    The set of those games is written beside them.
+    """
     cards = rv.clean_scraped_reviews(read_table(spark, base, "scraped_reviews"))
     edges, popular = rv.popular_game_graph(cards, weight_above)
     write_parquet(popular, run_dir(spark, "popular_games"))
@@ -225,22 +236,27 @@ def popular_game_graph(spark: SparkSession, base: str, weight_above: int = 15) -
 
 
 def game_engagement(spark: SparkSession, base: str) -> DataFrame:
+    """Per game: reviews, positive share, share of all reviewers, mean playtime."""
     return rv.game_engagement(_reviews(spark, base))
 
 
 def game_competition(spark: SparkSession, base: str) -> DataFrame:
+    """Shared reviewers and Jaccard overlap for every pair of games with a common reviewer."""
     return rv.game_competition(_reviews(spark, base))
 
 
 def reviewer_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per player: distinct games reviewed, review rows and total playtime."""
     return rv.reviewer_activity(_reviews(spark, base))
 
 
 def approx_game_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Review rows and approximate distinct reviewers per game."""
     return rv.approx_game_reach(_reviews(spark, base))
 
 
 def reviewer_features(spark: SparkSession, base: str) -> DataFrame:
+    """Seven unscaled numeric features per review for segmentation."""
     return rv.reviewer_features(_reviews(spark, base))
 
 

@@ -127,3 +127,11 @@ def test_gexf_parses_and_keeps_labels(spark, scratch_dir):
     assert labels == {"1": 'a<b"&', "2": "G & co"}
     edge = root.find(".//g:edge", ns)
     assert (edge.get("source"), edge.get("target"), edge.get("label")) == ("1", "2", "good <3")
+
+
+def test_store_graph_vertices_rerun_adds_nothing(spark, data_root, scratch_dir):
+    base = f"{data_root}/sf0.01"
+    target = f"{scratch_dir}/vertices"
+    first = sorted(reviews.store_graph_vertices(spark, base, target).collect())
+    second = sorted(reviews.store_graph_vertices(spark, base, target).collect())
+    assert first == second and len(first) == len({r.verticeId for r in first})
