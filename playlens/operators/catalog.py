@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.text import python_literal_to_json
-from playlens.sources.feeds import accepted, catalog_use_reason, parse_catalog
+from playlens.sources.feeds import CATALOG_FIELDS, accepted, catalog_use_reason, parse_catalog
 
 # The detail is parsed in two steps: the top level keeps the chart as raw JSON
 # text, so a chart that is not an object (`""`) spoils only the chart, not the tags.
@@ -161,8 +161,6 @@ def catalog_feed_lines(catalog: DataFrame) -> DataFrame:
     A NULL field is written empty (``concat_ws`` alone would drop it and
     shift the later fields).
     """
-    from playlens.sources.feeds import CATALOG_FIELDS
-
     return catalog.select(
         "line_no", F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in CATALOG_FIELDS]).alias("line"))
 
@@ -175,8 +173,6 @@ def tag_cloud(counts: DataFrame, round_no: int = 7, step: int = 50) -> DataFrame
     """
     k = round_no * step
     top = counts.orderBy(F.desc("number"), F.asc("tag")).limit(k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.desc("number"), F.asc("tag"))
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"),

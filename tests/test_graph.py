@@ -1,7 +1,5 @@
 """Graph operators on small graphs built here, and components against a union-find."""
 
-import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from playlens.operators import graph as g
 from playlens.plans import follow
