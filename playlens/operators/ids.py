@@ -36,3 +36,35 @@ def dense_ids(rows: DataFrame, order_cols: list[str], id_col: str, partitions: i
         return ranged.drop("_part", "_local").withColumn(id_col, F.lit(None).cast("bigint"))
     offset = F.array(*[F.lit(o).cast("bigint") for o in offsets])[F.col("_part")]
     return ranged.withColumn(id_col, offset + F.col("_local") + 1).drop("_part", "_local")
+
+
+def kth_smallest(rows: DataFrame, column: str, k: int, buckets: int = 4096, small: int = 100_000):
+    """The exact ``k``-th smallest value (1-based) of an integer column, or None
+    when there are fewer than ``k`` non-null values.
+
+    Narrows a value range with histograms: each pass counts the values of the
+    current range in ``buckets`` equal-width buckets (a partially aggregated
+    count; only the bucket counts reach the driver), keeps the bucket that
+    holds the k-th value, and repeats inside it. Each pass is a scan filtered
+    on the column's range, which Parquet statistics can skip row groups for.
+    Once the range holds at most ``small`` values they are sorted directly.
+    """
+    values = rows.select(F.col(column).alias("v")).filter(F.col("v").isNotNull())
+    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
+    if stats["n"] < k or k < 1:
+        return None
+    lo, hi, rank = stats["lo"], stats["hi"], k
+    while True:
+        in_range = values.filter((F.col("v") >= lo) & (F.col("v") <= hi))
+        span = hi - lo + 1
+        count = in_range.count() if span > buckets else None
+        if span <= buckets or (count is not None and count <= small):
+            ordered = in_range.orderBy("v").limit(rank).agg(F.max("v").alias("m")).collect()
+            return ordered[0]["m"]
+        width = -(-span // buckets)
+        counts = sorted(in_range.groupBy(((F.col("v") - lo) / width).cast("bigint").alias("b")).count().collect())
+        for row in counts:
+            if rank <= row["count"]:
+                lo, hi = lo + row["b"] * width, min(hi, lo + (row["b"] + 1) * width - 1)
+                break
+            rank -= row["count"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playlens.operators import graph as g
 from playlens.operators import reviews as rv
 from playlens.functions.text import SCRAPED_NAME_PUNCTUATION
-from playlens.operators.ids import dense_ids
+from playlens.operators.ids import kth_smallest
 from playlens.session import run_dir
 from playlens.sinks.files import append_documents, write_json, write_parquet
 from playlens.sinks.gexf import gexf_rows, write_gexf
@@ -263,17 +263,16 @@ def reviewer_features(spark: SparkSession, base: str) -> DataFrame:
 def copy_collection(spark: SparkSession, base: str, limit: int = 300_000, target: str | None = None) -> DataFrame:
     """Copy the ``limit`` earliest crawled reviews, unchanged, into a new JSON collection.
 
-    The cut-off is found by numbering only the ``seq`` column; the copy is then
-    a filter on ``seq`` that the Parquet scan applies. A target equal to the
-    source is refused before anything is written.
+    The cut-off ``seq`` is found exactly by narrowing histograms of the
+    ``seq`` column; the copy is then a filter on ``seq`` that the Parquet scan
+    applies. A target equal to the source is refused before anything is written.
     """
     source = table_path(base, "api_reviews")
     target = target or run_dir(spark, "review_copy")
     if target.rstrip("/") == source.rstrip("/"):
         raise ValueError("copy target equals its source")
     reviews = _reviews(spark, base)
-    numbered = dense_ids(reviews.select("seq"), ["seq"], "n")
-    cut = numbered.filter(F.col("n") == limit).select("seq").collect()
-    copied = reviews if not cut else reviews.filter(F.col("seq") <= cut[0]["seq"])
+    cut = kth_smallest(reviews, "seq", limit)
+    copied = reviews if cut is None else reviews.filter(F.col("seq") <= cut)
     write_json(copied, target)
     return spark.read.schema(reviews.schema).json(target)

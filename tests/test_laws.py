@@ -72,3 +72,17 @@ def test_copy_refuses_its_source(spark, data_root):
     base = f"{data_root}/sf0.001"
     with pytest.raises(ValueError):
         reviews.copy_collection(spark, base, target=f"{base}/api_reviews.parquet")
+
+
+def test_kth_smallest_matches_sorting(spark):
+    import random
+
+    from playlens.operators.ids import kth_smallest
+
+    rng = random.Random(5)
+    values = rng.sample(range(-10**12, 10**12), 5000) + [7] * 3
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "seq BIGINT")
+    ordered = sorted(values)
+    for k in (1, 2, 10, 2500, 4999, 5003):
+        assert kth_smallest(df, "seq", k, buckets=16, small=50) == ordered[k - 1]
+    assert kth_smallest(df, "seq", 5004) is None
