@@ -24,6 +24,29 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_settings(input_bytes: int, executor_cores_total: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Settings sized for an input of ``input_bytes`` on ``executor_cores_total`` cores.
+
+    Scans read ``target_partition_bytes`` per task; the first shuffle of a job
+    starts with enough partitions for that size per reducer (at least two
+    waves of tasks, at most 100,000 so that map-output tracking stays small),
+    and AQE coalesces small ones and splits skewed ones at run time. Joins
+    broadcast only what AQE measures below 64 MB.
+    """
+    partitions = min(100_000, max(2 * executor_cores_total, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(32 << 20),
+    }
+
+
 def build_session(master: str = "local[*]", app: str = "playlens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings every job here assumes (UTC, AQE on)."""
