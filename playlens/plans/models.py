@@ -145,14 +145,16 @@ def model_persistence(spark: SparkSession, base: str, seed: int = SEED) -> DataF
     """Save the recommender and the IDF and naive Bayes models, reload them and
     compare their outputs on the same rows: one row per model."""
     out = run_dir(spark, "models")
-    ratings = _ratings(spark, base)
+    write_parquet(_ratings(spark, base), f"{out}/ratings")
+    ratings = spark.read.parquet(f"{out}/ratings")
     als = ml.fit_recommender(ratings, seed)
     als.write().save(f"{out}/als")
     before = als.transform(ratings).select("seq", F.col("prediction").alias("p0"))
     after = ALSModel.load(f"{out}/als").transform(ratings).select("seq", F.col("prediction").alias("p1"))
     als_diff = before.join(after, "seq").agg(F.count(F.lit(1)).alias("rows"),
                                              F.max(F.abs(F.col("p0") - F.col("p1"))).alias("diff"))
-    labelled = _labelled(spark, base).filter(F.size("words") > 0).withColumn("label", F.col("label").cast("double"))
+    write_parquet(_labelled(spark, base).filter(F.size("words") > 0), f"{out}/corpus")
+    labelled = spark.read.parquet(f"{out}/corpus").withColumn("label", F.col("label").cast("double"))
     pipe = ml.sentiment_pipeline().fit(labelled)
     idf, nb = pipe.stages[1], pipe.stages[2]
     idf.write().save(f"{out}/idf")
