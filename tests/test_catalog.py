@@ -228,3 +228,38 @@ def test_catalog_feed_export_round_trip(spark, data_root):
     lines = catalog.export_catalog_feed(spark, base).withColumnRenamed("line", "value")
     again = accepted(cat.ingest_catalog(lines))
     assert sorted(again.collect()) == sorted(rows.collect())
+
+
+def _as_text(v):
+    if v is None or isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return str(v)
+
+
+def _as_long(v):
+    return None if v is None else int(float(v))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_expand_game_detail_matches_plain_python(spark, data_root, sf):
+    base = f"{data_root}/{sf}"
+    want = {}
+    for name, (f, d) in _docs(f"{base}/catalog_feed.parquet").items():
+        chart = d.get("reviewsChart")
+        chart = chart if isinstance(chart, dict) else {}
+        reviews = d.get("user_reviews")
+        rollups = chart.get("rollups")
+        want[name] = (
+            d.get("support_tags"), d.get("user_tags"),
+            None if reviews is None else {k: _as_text(v) for k, v in reviews.items()},
+            chart.get("rollup_type"), _as_long(chart.get("start_date")), _as_long(chart.get("end_date")),
+            None if rollups is None else [(_as_long(b.get("date")), _as_long(b.get("recommendations_up")),
+                                           _as_long(b.get("recommendations_down"))) for b in rollups],
+        )
+    got = {}
+    for r in catalog.expand_game_detail(spark, base).collect():
+        got[r.name] = (r.support_tags, r.user_tags, r.user_reviews, r.rollup_type, r.start_date, r.end_date,
+                       None if r.rollups is None else [tuple(b) for b in r.rollups])
+    assert got == want
