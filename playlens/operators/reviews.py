@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.text import SCRAPED_NAME_PUNCTUATION, decimal_or_null, keep_cjk_alnum, strip_chars
 from playlens.operators.ids import dense_ids
+from playlens.session import ensure_checkpoint_dir
 
 
 def clean_api_reviews(reviews: DataFrame) -> DataFrame:
@@ -77,10 +78,13 @@ def prune_review_graph(vertices: DataFrame, edges: DataFrame, weight_above: int
     ``degree_above`` of them and the edges between them. Degrees are not
     recomputed after this last step.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     kept = edges
     if require_text:
         kept = kept.filter(F.col("text") != "")
     kept = kept.filter((F.col("src_weight") > weight_above) & (F.col("dst_weight") > weight_above))
+    # Both the degree count and the final edge filter read these edges: materialise them once.
+    kept = kept.checkpoint(eager=True)
     deg = kept.select(F.explode(F.array("src", "dst")).alias("id")).groupBy("id").agg(
         F.count(F.lit(1)).alias("degree"))
     strong = deg.filter(F.col("degree") > degree_above)
