@@ -49,6 +49,13 @@ ASSIGN_DENSE_IDS_SQL = ACTIVITY_RECORDS_SQL + """
 SELECT game, min(seq) AS first_seq, CAST(row_number() OVER (ORDER BY min(seq)) AS INTEGER) AS game_id
 FROM records GROUP BY game"""
 
+MOST_PLAYED_GAME_PLAYTIMES_SQL = ACTIVITY_RECORDS_SQL + """
+SELECT seq, "user", duration FROM records
+WHERE behavior = 'play' AND game = (SELECT game FROM records GROUP BY game ORDER BY count(*) DESC, game LIMIT 1)"""
+SINGLE_BATCH_PLAYTIME_SQL = ACTIVITY_RECORDS_SQL + """
+SELECT game, sum(duration) AS total_hours, count(*) AS plays, sum(duration) / count(*) AS mean_hours, 0 AS batch_id
+FROM plays GROUP BY game"""
+
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
     return accepted(parse_activity(read_table(spark, base, "activity_feed")))
