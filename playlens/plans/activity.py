@@ -49,6 +49,8 @@ ASSIGN_DENSE_IDS_SQL = ACTIVITY_RECORDS_SQL + """
 SELECT game, min(seq) AS first_seq, CAST(row_number() OVER (ORDER BY min(seq)) AS INTEGER) AS game_id
 FROM records GROUP BY game"""
 
+EXPORT_FEED_SQL = ACTIVITY_RECORDS_SQL + """
+SELECT seq, concat_ws(chr(9), "user", game, behavior, coalesce(CAST(duration AS VARCHAR), '')) AS line FROM records"""
 MOST_PLAYED_GAME_PLAYTIMES_SQL = ACTIVITY_RECORDS_SQL + """
 SELECT seq, "user", duration FROM records
 WHERE behavior = 'play' AND game = (SELECT game FROM records GROUP BY game ORDER BY count(*) DESC, game LIMIT 1)"""
