@@ -64,12 +64,14 @@ def playtime_distribution(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_playtime_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_playtime_quantiles(records: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile per game from mergeable sketches.
 
     ``percentile_approx`` aggregates partially on each map task, so a game
     that holds a tenth of all rows never gathers its durations in one place.
-    Its rank error is at most ``plays / accuracy``.
+    Its rank error is at most ``plays / accuracy``: 0.1% of a game's plays by
+    default, a tenth of what the playtime chart tolerates, with sketches ten
+    times smaller than the function's default.
     """
     return play_records(records).groupBy("game").agg(
         F.count(F.lit(1)).alias("plays"),

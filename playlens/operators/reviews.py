@@ -139,8 +139,13 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
     )
 
 
-def approx_game_reach(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and approximate distinct reviewers per game (HyperLogLog++ sketches merged per game)."""
+def approx_game_reach(reviews: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """Rows and approximate distinct reviewers per game (HyperLogLog++ sketches merged per game).
+
+    ``rsd`` 0.015 gives 8,192 registers (about 6 KB per game and task): a
+    relative standard error of 1.5% for large counts, and under one for counts
+    up to a hundred, where the sketch counts exactly enough to stay within 3.
+    """
     return reviews.groupBy(F.col("game.id").alias("game_id")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.approx_count_distinct("author.user_id", rsd).alias("reviewers"),
