@@ -186,6 +186,8 @@ def leaderboard_sql_roundtrip(spark: SparkSession, base: str, url: str | None =
     this process can open. Rows already in the table are not appended again.
     """
     if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("pass the JDBC url of the SQL database that holds table top10")
         url = f"jdbc:derby:{run_dir(spark, 'sql')}/db;create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     rows = monthly_leaderboard_frame(spark, base).select(

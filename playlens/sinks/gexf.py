@@ -78,6 +78,8 @@ def gexf_rows(vertices: DataFrame, edges: DataFrame, edge_label: str, positions:
     return fixed.unionByName(nodes).unionByName(links)
 
 
-def write_gexf(rows: DataFrame, path: str, partitions: int = 8) -> None:
-    ordered = rows.repartitionByRange(partitions, "section", "key").sortWithinPartitions("section", "key")
+def write_gexf(rows: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write the document as ordered part files (as many as shuffle partitions by default)."""
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(n, "section", "key").sortWithinPartitions("section", "key")
     ordered.select("text").write.text(path)
