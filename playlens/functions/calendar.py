@@ -41,7 +41,3 @@ def is_calendar_month_start(seconds: Column, start: dt.date = DEFAULT_START, end
     month = month_start_of_epoch(seconds)
     exact = F.unix_date(month).cast("bigint") * 86400 == seconds
     return exact & (month >= F.lit(start)) & (month <= F.lit(end))
-
-
-def epoch_of_month(month: Column) -> Column:
-    return F.unix_date(month).cast("bigint") * 86400

@@ -63,10 +63,6 @@ def upsert_by_key(table: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     return table.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
 
 
-def append_new_rows(existing: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of ``rows`` whose key is not yet in ``existing`` (for idempotent appends)."""
-    return rows.join(existing.select(*keys).distinct(), keys, "left_anti")
-
 
 def append_documents(docs: DataFrame, target: str, key: str, schema: str) -> None:
     """Append documents to a JSON collection, skipping keys already stored there.
@@ -84,10 +80,3 @@ def append_documents(docs: DataFrame, target: str, key: str, schema: str) -> Non
         stored = None
     new = docs if stored is None else docs.join(stored, key, "left_anti").checkpoint(eager=True)
     new.write.mode("append").json(target)
-
-
-def add_missing_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    for name, dtype in columns.items():
-        if name not in df.columns:
-            df = df.withColumn(name, F.lit(None).cast(dtype))
-    return df

@@ -64,11 +64,3 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files: int | Non
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(base)
-
-
-def stream_dir(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """Read every Parquet file that lands in ``folder`` as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)

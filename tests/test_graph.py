@@ -102,3 +102,48 @@ def test_label_parsing(spark):
 
     rows = {r.line_no: (r.id, r.name) for r in accepted(parse_label_lines(lines)).collect()}
     assert rows == {0: (7, "Doe, J"), 1: (8, None), 2: (9, " Bob ")}
+
+
+def _property_graph(spark):
+    # a small property graph: people with ages, and weighted "likes" edges
+    vertices = spark.createDataFrame([(1, "Alice", 28), (2, "Bob", 27), (3, "Charlie", 65), (4, "David", 42),
+                                      (5, "Ed", 55), (6, "Fran", 50)], "id BIGINT, name STRING, age INT")
+    edges = spark.createDataFrame([(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8),
+                                   (5, 6, 3)], "src BIGINT, dst BIGINT, attr INT")
+    return g.make_graph(vertices, edges)
+
+
+def test_property_graph_operators(spark):
+    from pyspark.sql import functions as F
+
+    vertices, edges = _property_graph(spark)
+    deg = {r.id: (r.in_degree, r.out_degree) for r in g.degrees(edges, vertices).collect()}
+    assert deg == {1: (2, 0), 2: (2, 2), 3: (1, 2), 4: (1, 1), 5: (0, 3), 6: (2, 0)}
+    assert sorted(r.id for r in g.balanced_vertices(g.degrees(edges, vertices)).collect()) == [2, 4]
+    assert g.filter_vertices(vertices, F.col("age") > 30).count() == 4
+    assert g.filter_edges(edges, F.col("src") > F.col("dst")).count() == 5
+    sub_v, sub_e = g.subgraph(vertices, edges, vpred=F.col("age") >= 30)
+    assert sub_v.count() == 4 and sub_e.count() == 3
+    trip = g.triplets(edges.filter(F.col("attr") > 5), vertices, ["name"])
+    assert sorted((r.src_name, r.dst_name) for r in trip.collect()) == [("Bob", "Alice"), ("Ed", "Charlie")]
+    mv, me = g.map_graph(vertices, edges, {"age": F.col("age") + 1}, {"attr": F.col("attr") * 2})
+    assert mv.agg(F.sum("age")).first()[0] == 267 + 6 and me.agg(F.sum("attr")).first()[0] == 60
+    top = {r.measure: (r.id, r.degree) for r in g.max_degree(g.degrees(edges, vertices)).collect()}
+    assert top == {"in": (1, 2), "out": (5, 3), "total": (2, 4)}
+
+
+def test_make_graph_adds_missing_endpoints(spark):
+    vertices = spark.createDataFrame([(1, "a")], "id BIGINT, name STRING")
+    edges = spark.createDataFrame([(1, 2), (3, 1)], "src BIGINT, dst BIGINT")
+    full, _ = g.make_graph(vertices, edges)
+    assert sorted(r.id for r in full.collect()) == [1, 2, 3]
+
+
+def test_upsert_by_key_replaces_and_is_idempotent(spark):
+    from playlens.sinks.files import upsert_by_key
+
+    table = spark.createDataFrame([("a", 1), ("b", 2)], "k STRING, v INT")
+    updates = spark.createDataFrame([("b", 20), ("c", 30)], "k STRING, v INT")
+    once = upsert_by_key(table, updates, ["k"])
+    twice = upsert_by_key(once, updates, ["k"])
+    assert sorted(once.collect()) == sorted(twice.collect()) == [("a", 1), ("b", 20), ("c", 30)]
