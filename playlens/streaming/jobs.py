@@ -17,9 +17,23 @@ TAG_SCHEMA = "tag STRING, number BIGINT"
 BUCKET_SCHEMA = "name STRING, time BIGINT, recommendations_up BIGINT, recommendations_down BIGINT"
 
 
-def run_to_end(writer, checkpoint: str):
-    """Start a query that processes what is available now, then stops; wait for it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# Micro-batch intervals of the continuously running jobs: 5 s, and 60 s for clicks.
+CATALOG_INTERVAL = ACTIVITY_INTERVAL = COMMENT_INTERVAL = "5 seconds"
+CLICK_INTERVAL = "60 seconds"
+
+
+def run_to_end(writer, checkpoint: str, interval: str | None = None):
+    """Start a query with its checkpoint.
+
+    Without ``interval`` it processes what is available now and stops, and
+    the call waits for it. With ``interval`` (for example ``"5 seconds"``) it
+    keeps running on that processing-time trigger and the running query is
+    returned.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
@@ -60,8 +74,8 @@ class CatalogBatch:
         checked.unpersist()
 
 
-def catalog_stream(lines: DataFrame, out: str, checkpoint: str):
-    return run_to_end(lines.writeStream.foreachBatch(CatalogBatch(out)), checkpoint)
+def catalog_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
+    return run_to_end(lines.writeStream.foreachBatch(CatalogBatch(out)), checkpoint, interval)
 
 
 def tag_snapshot(spark: SparkSession, out: str) -> DataFrame:
@@ -73,7 +87,7 @@ def landed_buckets(spark: SparkSession, out: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ activity
-def activity_sales_stream(lines: DataFrame, out: str, checkpoint: str):
+def activity_sales_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
     """Running purchase counts per game (state in the checkpoint), the full table
     emitted every micro-batch; rejected lines go to their own table."""
     parsed = parse_activity(lines)
@@ -81,9 +95,9 @@ def activity_sales_stream(lines: DataFrame, out: str, checkpoint: str):
     q1 = run_to_end(
         counts.writeStream.outputMode("complete").foreachBatch(
             lambda df, bid: write_batch(df, f"{out}/sales", bid)),
-        f"{checkpoint}/sales")
+        f"{checkpoint}/sales", interval)
     q2 = run_to_end(rejects(parsed, "seq").writeStream.format("parquet").option("path", f"{out}/rejects"),
-                    f"{checkpoint}/rejects")
+                    f"{checkpoint}/rejects", interval)
     return q1, q2
 
 
@@ -91,30 +105,30 @@ def sales_snapshot(spark: SparkSession, out: str) -> DataFrame:
     return latest_batch(spark, f"{out}/sales", "game STRING, sales BIGINT")
 
 
-def activity_playtime_stream(lines: DataFrame, out: str, checkpoint: str):
+def activity_playtime_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
     """Playtime sum, count and mean per game for each micro-batch on its own."""
     records = accepted(parse_activity(lines))
     return run_to_end(records.writeStream.foreachBatch(
-        lambda df, bid: write_batch(act.playtime_stats(df), f"{out}/playtime", bid)), checkpoint)
+        lambda df, bid: write_batch(act.playtime_stats(df), f"{out}/playtime", bid)), checkpoint, interval)
 
 
 def batch_playtimes(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/playtime", "game STRING, total_hours DOUBLE, plays BIGINT, mean_hours DOUBLE")
 
 
-def game_playtimes_stream(lines: DataFrame, game: str, out: str, checkpoint: str):
+def game_playtimes_stream(lines: DataFrame, game: str, out: str, checkpoint: str, interval: str | None = None):
     """Every play record of one game appended to a Parquet table (exactly once via the file sink log)."""
     rows = act.game_playtimes(accepted(parse_activity(lines)), game)
-    return run_to_end(rows.writeStream.format("parquet").option("path", f"{out}/playtimes"), checkpoint)
+    return run_to_end(rows.writeStream.format("parquet").option("path", f"{out}/playtimes"), checkpoint, interval)
 
 
 # ------------------------------------------------------------------ comments
-def comment_stream(lines: DataFrame, blocked: DataFrame, out: str, checkpoint: str):
+def comment_stream(lines: DataFrame, blocked: DataFrame, out: str, checkpoint: str, interval: str | None = None):
     """Comments minus blocklisted users (stream-static anti join), running counts per game."""
     kept = logs.drop_blocklisted(accepted(parse_comments(lines)), blocked)
     counts = logs.comment_counts(kept)
     return run_to_end(counts.writeStream.outputMode("complete").foreachBatch(
-        lambda df, bid: write_batch(df, f"{out}/comments", bid)), checkpoint)
+        lambda df, bid: write_batch(df, f"{out}/comments", bid)), checkpoint, interval)
 
 
 def comment_snapshot(spark: SparkSession, out: str) -> DataFrame:
@@ -137,8 +151,8 @@ class ClickBatch:
         clicks.unpersist()
 
 
-def click_stream(lines: DataFrame, out: str, checkpoint: str):
-    return run_to_end(lines.writeStream.foreachBatch(ClickBatch(out)), checkpoint)
+def click_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
+    return run_to_end(lines.writeStream.foreachBatch(ClickBatch(out)), checkpoint, interval)
 
 
 def course_counters(spark: SparkSession, out: str) -> DataFrame:
@@ -157,6 +171,6 @@ def referrer_counters(spark: SparkSession, out: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ films
-def film_stream(lines: DataFrame, out: str, checkpoint: str):
+def film_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
     rows = accepted(parse_films(lines))
-    return run_to_end(rows.writeStream.format("parquet").option("path", f"{out}/films"), checkpoint)
+    return run_to_end(rows.writeStream.format("parquet").option("path", f"{out}/films"), checkpoint, interval)
