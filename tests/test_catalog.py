@@ -263,3 +263,16 @@ def test_expand_game_detail_matches_plain_python(spark, data_root, sf):
         got[r.name] = (r.support_tags, r.user_tags, r.user_reviews, r.rollup_type, r.start_date, r.end_date,
                        None if r.rollups is None else [tuple(b) for b in r.rollups])
     assert got == want
+
+
+def test_calendar_has_34_utc_month_starts(spark):
+    from pyspark.sql import functions as F
+
+    from playlens.functions.calendar import is_calendar_month_start
+
+    starts = sorted(EPOCH)
+    assert len(starts) == 34 and starts[0] == 1483228800 and starts[-1] == 1569888000
+    probe = starts + [1483228800 + 8 * 3600, 1480550400, 1572566400]
+    df = spark.createDataFrame([(t,) for t in probe], "t BIGINT")
+    kept = sorted(r.t for r in df.filter(is_calendar_month_start(F.col("t"))).collect())
+    assert kept == starts

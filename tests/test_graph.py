@@ -147,3 +147,15 @@ def test_upsert_by_key_replaces_and_is_idempotent(spark):
     once = upsert_by_key(table, updates, ["k"])
     twice = upsert_by_key(once, updates, ["k"])
     assert sorted(once.collect()) == sorted(twice.collect()) == [("a", 1), ("b", 20), ("c", 30)]
+
+
+def test_filter_counts_on_a_collaboration_graph(spark):
+    from pyspark.sql import functions as F
+
+    # the small collaboration graph of the Spark graph-processing guide
+    vertices = spark.createDataFrame([(3, "rxin", "student"), (7, "jgonzal", "postdoc"), (5, "franklin", "prof"),
+                                      (2, "istoica", "prof")], "id BIGINT, name STRING, pos STRING")
+    edges = spark.createDataFrame([(3, 7, "collab"), (5, 3, "advisor"), (2, 5, "colleague"), (5, 7, "pi")],
+                                  "src BIGINT, dst BIGINT, attr STRING")
+    assert g.filter_vertices(vertices, F.col("pos") == "postdoc").count() == 1
+    assert g.filter_edges(edges, F.col("src") < F.col("dst")).count() == 3
