@@ -44,6 +44,8 @@ def cluster_settings(input_bytes: int, executor_cores_total: int, target_partiti
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.autoBroadcastJoinThreshold": str(32 << 20),
+        # Stored HTML pages can be large: keep each Arrow batch handed to a page parser small.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     }
 
 
