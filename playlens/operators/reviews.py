@@ -152,28 +152,28 @@ def approx_game_reach(reviews: DataFrame, rsd: float = 0.015) -> DataFrame:
     )
 
 
-def game_competition(reviews: DataFrame, hot_reviewer_games: int = 64, salt_buckets: int = 16) -> DataFrame:
+def game_competition(reviews: DataFrame, slice_games: int = 64, max_slices: int = 4096) -> DataFrame:
     """Shared reviewers and Jaccard overlap for every pair of games with a common reviewer.
 
     A pair's shared count sums, over reviewers, one per reviewer who reviewed
-    both games. The self-join on reviewer is salted for reviewers with many
-    games: their game list is split into ``salt_buckets`` slices on one side,
-    so a reviewer who reviewed everything is spread over that many tasks
-    instead of producing all its pairs in one. Pair counts are partially
-    aggregated before the shuffle.
+    both games. The self-join on reviewer is salted: a reviewer with ``k``
+    games has the left side of its rows cut into ``ceil(k / slice_games)``
+    slices (at most ``max_slices``) and the right side copied once per slice,
+    so one task pairs at most ``slice_games`` games with that reviewer's ``k``
+    instead of all ``k * k`` pairs of a reviewer who reviewed everything. Pair
+    counts are partially aggregated before the shuffle.
     """
-    rg = reviews.filter(F.col("author.user_id").isNotNull()).select(
+    rg = reviews.filter(F.col("author.user_id").isNotNull() & F.col("game.id").isNotNull()).select(
         F.col("author.user_id").alias("user"), F.col("game.id").alias("game")
     ).distinct()
     sizes = rg.groupBy("game").agg(F.count(F.lit(1)).alias("n"))
     per_user = rg.groupBy("user").agg(F.count(F.lit(1)).alias("k"))
-    tagged = rg.join(per_user, "user").withColumn(
-        "buckets", F.when(F.col("k") > hot_reviewer_games, F.lit(salt_buckets)).otherwise(F.lit(1))
-    )
+    slices = F.least(F.ceil(F.col("k") / slice_games), F.lit(max_slices)).cast("int")
+    tagged = rg.join(per_user, "user").withColumn("slices", slices)
     left = tagged.select("user", F.col("game").alias("game_a"),
-                         F.pmod(F.xxhash64("game"), F.col("buckets")).alias("salt"))
+                         F.pmod(F.xxhash64("game"), F.col("slices")).cast("int").alias("salt"))
     right = tagged.select("user", F.col("game").alias("game_b"),
-                          F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt"))
+                          F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("salt"))
     pairs = left.join(right, ["user", "salt"]).filter(F.col("game_a") < F.col("game_b"))
     shared = pairs.groupBy("game_a", "game_b").agg(F.count(F.lit(1)).alias("shared"))
     na = sizes.select(F.col("game").alias("game_a"), F.col("n").alias("na"))

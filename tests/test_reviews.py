@@ -135,3 +135,14 @@ def test_store_graph_vertices_rerun_adds_nothing(spark, data_root, scratch_dir):
     first = sorted(reviews.store_graph_vertices(spark, base, target).collect())
     second = sorted(reviews.store_graph_vertices(spark, base, target).collect())
     assert first == second and len(first) == len({r.verticeId for r in first})
+
+
+def test_competition_salting_keeps_counts(spark, data_root):
+    from playlens.operators import reviews as rv
+    from playlens.sources.tables import read_table
+
+    base = f"{data_root}/sf0.01"
+    raw = read_table(spark, base, "api_reviews")
+    plain = {tuple(r) for r in rv.game_competition(raw, slice_games=10**9).collect()}
+    sliced = {tuple(r) for r in rv.game_competition(raw, slice_games=2).collect()}
+    assert plain == sliced and len(plain) > 0
