@@ -140,20 +140,10 @@ def review_rollups(games: DataFrame, grain: str = "month") -> DataFrame:
 
 
 def distinct_games(rollups: DataFrame) -> DataFrame:
+    """Names that have at least one bucket."""
     return rollups.select("name").distinct()
 
 
-def catalog_documents(games: DataFrame) -> DataFrame:
-    """Released games with display prices, a discount flag and the number of user tags."""
-    return games.select(
-        "name",
-        "date",
-        "original_price",
-        "price",
-        (~F.col("price").eqNullSafe(F.col("original_price"))).alias("discounted"),
-        F.coalesce(F.size("user_tags"), F.lit(0)).cast("int").alias("tag_count"),
-    ).withColumn("tag_count", F.when(F.col("tag_count") < 0, 0).otherwise(F.col("tag_count")))
-
 
 def catalog_feed_lines(catalog: DataFrame) -> DataFrame:
     """The seven catalog fields joined by tabs, as the catalog ingest reads them.
