@@ -38,6 +38,22 @@ def run_to_end(writer, checkpoint: str, interval: str | None = None):
     return query
 
 
+def running_counts(rows: DataFrame, keys: list[str], name: str, out: str, checkpoint: str,
+                   interval: str | None = None):
+    """All-time counts per key, kept in the query's state store; the full table is
+    emitted every micro-batch and stored as that batch's snapshot."""
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return run_to_end(counts.writeStream.outputMode("complete").foreachBatch(
+        lambda df, bid: write_batch(df, out, bid)), checkpoint, interval)
+
+
+def per_batch(rows: DataFrame, aggregate, out: str, checkpoint: str, interval: str | None = None):
+    """Apply a batch ``aggregate`` to each micro-batch on its own (a tumbling
+    processing-time window) and store its result under the batch id."""
+    return run_to_end(rows.writeStream.foreachBatch(
+        lambda df, bid: write_batch(aggregate(df), out, bid)), checkpoint, interval)
+
+
 # ------------------------------------------------------------------ catalog
 class CatalogBatch:
     """One micro-batch of the catalog stream.
@@ -91,11 +107,8 @@ def activity_sales_stream(lines: DataFrame, out: str, checkpoint: str, interval:
     """Running purchase counts per game (state in the checkpoint), the full table
     emitted every micro-batch; rejected lines go to their own table."""
     parsed = parse_activity(lines)
-    counts = act.game_sales(accepted(parsed))
-    q1 = run_to_end(
-        counts.writeStream.outputMode("complete").foreachBatch(
-            lambda df, bid: write_batch(df, f"{out}/sales", bid)),
-        f"{checkpoint}/sales", interval)
+    purchases = act.filter_behavior(accepted(parsed), "purchase")
+    q1 = running_counts(purchases, ["game"], "sales", f"{out}/sales", f"{checkpoint}/sales", interval)
     q2 = run_to_end(rejects(parsed, "seq").writeStream.format("parquet").option("path", f"{out}/rejects"),
                     f"{checkpoint}/rejects", interval)
     return q1, q2
@@ -108,8 +121,7 @@ def sales_snapshot(spark: SparkSession, out: str) -> DataFrame:
 def activity_playtime_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
     """Playtime sum, count and mean per game for each micro-batch on its own."""
     records = accepted(parse_activity(lines))
-    return run_to_end(records.writeStream.foreachBatch(
-        lambda df, bid: write_batch(act.playtime_stats(df), f"{out}/playtime", bid)), checkpoint, interval)
+    return per_batch(records, act.playtime_stats, f"{out}/playtime", checkpoint, interval)
 
 
 def batch_playtimes(spark: SparkSession, out: str) -> DataFrame:
@@ -126,9 +138,7 @@ def game_playtimes_stream(lines: DataFrame, game: str, out: str, checkpoint: str
 def comment_stream(lines: DataFrame, blocked: DataFrame, out: str, checkpoint: str, interval: str | None = None):
     """Comments minus blocklisted users (stream-static anti join), running counts per game."""
     kept = logs.drop_blocklisted(accepted(parse_comments(lines)), blocked)
-    counts = logs.comment_counts(kept)
-    return run_to_end(counts.writeStream.outputMode("complete").foreachBatch(
-        lambda df, bid: write_batch(df, f"{out}/comments", bid)), checkpoint, interval)
+    return running_counts(kept, ["game"], "comments", f"{out}/comments", checkpoint, interval)
 
 
 def comment_snapshot(spark: SparkSession, out: str) -> DataFrame:
