@@ -108,3 +108,51 @@ def test_review_sentiment_by_game(spark, sf001):
     for r in rows:
         assert 0 <= r.predicted_positive_share <= 1
         assert r.agreement is None or 0 <= r.agreement <= 1
+
+
+def test_models_find_planted_structure(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from playlens.operators.ml import (assign_segments, evaluate_recommender, evaluate_sentiment, fit_recommender,
+                                       fit_segments, sentiment_pipeline, train_test_split)
+
+    rng = random.Random(3)
+    # made-up ratings from two planted taste groups: group A likes even games, group B odd games
+    rows = []
+    for u in range(1, 121):
+        for gme in range(1, 41):
+            if rng.random() < 0.5:
+                likes = (gme % 2 == 0) == (u % 2 == 0)
+                rows.append((u * 1000 + gme, u, gme, 9.0 if likes else 2.0))
+    ratings = spark.createDataFrame(rows, "seq BIGINT, user_id INT, game_id INT, rating DOUBLE")
+    split = train_test_split(ratings, "seq", 0.7, 11)
+    train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+    rmse = evaluate_recommender(fit_recommender(train, 11), test).first().rmse
+    mean = train.agg(F.avg("rating")).first()[0]
+    baseline = math.sqrt(test.agg(F.avg((F.col("rating") - mean) ** 2)).first()[0])
+    assert rmse < 0.5 * baseline
+
+    # made-up review lines: positive lines use one vocabulary, negative lines another
+    good, bad, shared = ["great", "fun", "好玩"], ["boring", "crash", "垃圾"], ["game", "the", "map"]
+    docs = []
+    for i in range(400):
+        label = i % 2
+        words = [rng.choice(good if label else bad) for _ in range(3)] + [rng.choice(shared) for _ in range(4)]
+        docs.append((i, words, float(label)))
+    corpus = spark.createDataFrame(docs, "line_no BIGINT, words ARRAY<STRING>, label DOUBLE")
+    parts = train_test_split(corpus, "line_no", 0.7, 5)
+    model = sentiment_pipeline().fit(parts.filter(F.col("split") == "train"))
+    result = evaluate_sentiment(model, parts.filter(F.col("split") == "test")).first()
+    assert result.accuracy > result.majority_share + 0.3
+
+    # made-up feature rows around three far-apart centres
+    centres = [(0.0,) * 7, (1000.0,) * 7, (0.0, 5000.0, 0.0, 0.0, 0.0, 0.0, 0.0)]
+    feats = [(i, [c + rng.uniform(-1, 1) for c in centres[i % 3]]) for i in range(300)]
+    features = spark.createDataFrame(feats, "seq BIGINT, features ARRAY<DOUBLE>")
+    assigned = assign_segments(fit_segments(features, k=3, seed=1), features).collect()
+    groups = {}
+    for r in assigned:
+        groups.setdefault(r.seq % 3, set()).add(r.cluster)
+    assert all(len(v) == 1 for v in groups.values()) and len({next(iter(v)) for v in groups.values()}) == 3
