@@ -213,8 +213,9 @@ def graph_gexf_export(spark: SparkSession, base: str) -> DataFrame:
     """GEXF files for the pruned review graph (with positions, text labels) and the
     playtime graph (playtime labels). Returns the written document rows."""
     out = run_dir(spark, "gexf")
-    rv_v, rv_e = _review_graph(spark, base)
-    pt_v, pt_e = _playtime_graph(spark, base)
+    vertices, edges = _graph(spark, base)
+    rv_v, rv_e = rv.prune_review_graph(vertices, edges, 10, 6, require_text=True)
+    pt_v, pt_e = rv.prune_review_graph(vertices, edges, 10, 6, require_text=False)
     review_rows = gexf_rows(rv_v, rv_e, "text", positions=True).withColumn("graph", F.lit("review"))
     playtime_rows = gexf_rows(pt_v, pt_e, "playtime").withColumn("graph", F.lit("playtime"))
     write_gexf(review_rows.drop("graph"), f"{out}/review.gexf")
