@@ -39,7 +39,7 @@ def latest_histograms(charts: DataFrame) -> DataFrame:
     """One current histogram per app: the latest fetch, ties by body."""
     latest = pick_per_key(charts, "app_id", ["fetched_at", "body"], last=True)
     return latest.select("app_id", "fetched_at", "rollup_type",
-                         F.coalesce(F.size("rollups"), F.lit(0)).cast("int").alias("buckets"),
+                         F.when(F.col("rollups").isNull(), 0).otherwise(F.size("rollups")).cast("int").alias("buckets"),
                          F.md5("body").alias("version"))
 
 

@@ -115,10 +115,10 @@ def query_catalog_documents(spark: SparkSession, base: str) -> DataFrame:
         """
         SELECT name, date, original_price, price,
                NOT (price <=> original_price) AS discounted,
-               CAST(coalesce(size(user_tags), 0) AS INT) AS tag_count
+               CAST(CASE WHEN user_tags IS NULL THEN 0 ELSE size(user_tags) END AS INT) AS tag_count
         FROM catalog_documents
         """
-    ).withColumn("tag_count", F.greatest(F.col("tag_count"), F.lit(0)))
+    )
 
 
 def restrict_to_months(spark: SparkSession, base: str) -> DataFrame:
