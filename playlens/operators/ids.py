@@ -19,9 +19,10 @@ def dense_ids(rows: DataFrame, order_cols: list[str], id_col: str, partitions: i
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, AQE may merge adjacent small ranges; the order is kept.
+    ranged = rows.repartitionByRange(partitions, *order_cols) if partitions else rows.repartitionByRange(*order_cols)
     ranged = (
-        rows.repartitionByRange(n, *order_cols)
+        ranged
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))

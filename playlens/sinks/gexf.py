@@ -79,7 +79,8 @@ def gexf_rows(vertices: DataFrame, edges: DataFrame, edge_label: str, positions:
 
 
 def write_gexf(rows: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write the document as ordered part files (as many as shuffle partitions by default)."""
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(n, "section", "key").sortWithinPartitions("section", "key")
+    """Write the document as ordered part files; AQE sizes their number unless ``partitions`` is given."""
+    ranged = (rows.repartitionByRange(partitions, "section", "key") if partitions
+              else rows.repartitionByRange("section", "key"))
+    ordered = ranged.sortWithinPartitions("section", "key")
     ordered.select("text").write.text(path)
