@@ -70,12 +70,13 @@ def evaluate_recommender(model: ALSModel, test: DataFrame) -> DataFrame:
     return spark.createDataFrame([(rows, float(rmse))], "test_rows BIGINT, rmse DOUBLE")
 
 
-def recommend_games(model: ALSModel, k: int = 20) -> DataFrame:
-    """Top-k games per user, ranked 1..k by prediction, ties by lower game id.
+def recommend_games(model: ALSModel, k: int = 20, users: DataFrame | None = None) -> DataFrame:
+    """Top-k games per user (every user, or those in ``users(user_id)``), ranked
+    1..k by prediction, ties by lower game id.
 
     Already played games are not excluded.
     """
-    recs = model.recommendForAllUsers(k)
+    recs = model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users, k)
     ordered = F.array_sort(
         F.col("recommendations"),
         lambda a, b: F.when(a["rating"] > b["rating"], -1).when(a["rating"] < b["rating"], 1)

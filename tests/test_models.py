@@ -156,3 +156,14 @@ def test_models_find_planted_structure(spark):
     for r in assigned:
         groups.setdefault(r.seq % 3, set()).add(r.cluster)
     assert all(len(v) == 1 for v in groups.values()) and len({next(iter(v)) for v in groups.values()}) == 3
+
+
+def test_recommendations_for_a_user_subset(spark):
+    from playlens.operators.ml import fit_recommender, recommend_games
+
+    rows = [(u * 100 + g, u, g, float((u + g) % 5 + 1)) for u in range(1, 30) for g in range(1, 12)]
+    ratings = spark.createDataFrame(rows, "seq BIGINT, user_id INT, game_id INT, rating DOUBLE")
+    model = fit_recommender(ratings, 3, max_iter=5)
+    users = spark.createDataFrame([(2,), (7,)], "user_id INT")
+    recs = recommend_games(model, 4, users).collect()
+    assert sorted({r.user_id for r in recs}) == [2, 7] and len(recs) == 8
