@@ -13,6 +13,7 @@ from playlens.sources.feeds import (accepted, catalog_use_reason, parse_activity
 from playlens.streaming.sinks import latest_batch, read_batches, write_batch
 
 SEEN_SCHEMA = "name STRING, line_no BIGINT"
+BATCH_NAMES_BROADCAST_LIMIT = 1_000_000
 TAG_SCHEMA = "tag STRING, number BIGINT"
 BUCKET_SCHEMA = "name STRING, time BIGINT, recommendations_up BIGINT, recommendations_down BIGINT"
 
@@ -76,9 +77,16 @@ class CatalogBatch:
         checked = split.withColumn("reason", reason).persist()
         write_batch(checked.filter(F.col("reason").isNotNull()).select("line_no", "reason"),
                     f"{self.out}/rejects", batch_id)
-        games = cat.first_per_name(checked.filter(F.col("reason").isNull()).drop("reason"))
+        games = cat.first_per_name(checked.filter(F.col("reason").isNull()).drop("reason")).persist()
         seen = read_batches(spark, f"{self.out}/seen", SEEN_SCHEMA).filter(F.col("batch_id") < batch_id)
-        new = games.join(seen.select("name"), "name", "left_anti").persist()
+        # Find which of this batch's names were seen before by scanning the seen
+        # table against the batch's names (broadcast when the batch is small
+        # enough), so the catalog-sized seen table is never shuffled.
+        names = games.select("name")
+        if names.count() <= BATCH_NAMES_BROADCAST_LIMIT:
+            names = F.broadcast(names)
+        known = seen.select("name").join(names, "name", "left_semi")
+        new = games.join(known, "name", "left_anti").persist()
         write_batch(new.select("name", "line_no"), f"{self.out}/seen", batch_id)
         details = cat.expand_game_detail(new)
         delta = cat.tag_counts(cat.explode_tags(details))
@@ -87,6 +95,7 @@ class CatalogBatch:
         write_batch(snapshot, f"{self.out}/tags", batch_id)
         write_batch(cat.review_rollups(details), f"{self.out}/buckets", batch_id)
         new.unpersist()
+        games.unpersist()
         checked.unpersist()
 
 
