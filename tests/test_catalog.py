@@ -207,6 +207,12 @@ def test_catalog_views_match_plain_python(spark, data_root, sf):
         assert items == [(k, n, v) for mm, k, n, v in board if mm == m]
         assert frames[m].title == f"截止{m.year:04d}年{m.month:02d}月好评累计总数"
         assert set(frames[m].colors) == {n for _, n, _ in items}
+    colour = {}
+    for f in frames.values():
+        for name, c in f.colors.items():
+            assert colour.setdefault(name, c) == c
+            channels = [int(x) for x in c[len("rgb("):-1].split(", ")]
+            assert c.startswith("rgb(") and len(channels) == 3 and all(0 <= x <= 254 for x in channels)
 
 
 def test_leaderboard_sql_rerun_keeps_rows_once(spark, sf0001, scratch_dir):

@@ -167,3 +167,21 @@ def test_recommendations_for_a_user_subset(spark):
     users = spark.createDataFrame([(2,), (7,)], "user_id INT")
     recs = recommend_games(model, 4, users).collect()
     assert sorted({r.user_id for r in recs}) == [2, 7] and len(recs) == 8
+
+
+def test_sentiment_scoring_agrees_with_labels(spark, data_root):
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    base = f"{data_root}/sf0.1"
+    path = models._fit_sentiment_all(spark, base, f"{spark.conf.get('spark.checkpoint.dir')}/sentiment-law")
+    labelled = models._labelled(spark, base)
+    scored = ml.score_sentiment(PipelineModel.load(path), labelled)
+    joined = scored.join(labelled.select("line_no", "label"), "line_no")
+    agree = joined.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    assert agree > 0.5
+    probs = [r.probability for r in scored.select("probability").collect()]
+    assert all(0.5 <= p <= 1.0 for p in probs)
+    unlabelled = models.sentiment_scoring(spark, base)
+    corpus = spark.read.parquet(f"{base}/review_corpus.parquet")
+    assert unlabelled.count() == corpus.filter(F.col("source") == "game_content.txt").count()
