@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,17 +110,24 @@ def distinct_games(spark: SparkSession, base: str) -> DataFrame:
 
 
 def query_catalog_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Ad-hoc SQL over the expanded catalog documents, through a temporary view."""
+    """Ad-hoc SQL over the expanded catalog documents, through a temporary view.
+
+    The view gets a name of its own per call, so concurrent calls in one session
+    do not collide; it is dropped once the query is analysed.
+    """
     docs = cat.used_games(_lines(spark, base))
-    cat.expand_game_detail(docs).createOrReplaceTempView("catalog_documents")
-    return spark.sql(
-        """
+    view = f"catalog_documents_{uuid.uuid4().hex}"
+    cat.expand_game_detail(docs).createOrReplaceTempView(view)
+    result = spark.sql(
+        f"""
         SELECT name, date, original_price, price,
                NOT (price <=> original_price) AS discounted,
                CAST(CASE WHEN user_tags IS NULL THEN 0 ELSE size(user_tags) END AS INT) AS tag_count
-        FROM catalog_documents
+        FROM {view}
         """
     )
+    spark.catalog.dropTempView(view)
+    return result
 
 
 def restrict_to_months(spark: SparkSession, base: str) -> DataFrame:
