@@ -134,6 +134,24 @@ def top_in_neighbour(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return vertices.select("id").join(best, "id", "left")
 
 
+def two_hop_reach(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Per vertex, the number of distinct other vertices within two hops along edge direction.
+
+    The two-hop pairs come from joining edges on their middle vertex; the
+    pairs a middle vertex contributes are its in-degree times its out-degree,
+    and AQE splits the join partition of a heavily followed middle vertex.
+    Pairs are de-duplicated before counting.
+    """
+    e = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    first = e.select(F.col("src").alias("a"), F.col("dst").alias("m"))
+    second = e.select(F.col("src").alias("m"), F.col("dst").alias("b"))
+    two = first.join(second, "m").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    pairs = e.unionByName(two).filter(F.col("src") != F.col("dst")).distinct()
+    counts = pairs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("reach"))
+    return vertices.select("id").join(counts, "id", "left").select(
+        "id", F.coalesce(F.col("reach"), F.lit(0)).cast("bigint").alias("reach"))
+
+
 # ------------------------------------------------------------- components
 def _large_star(pairs: DataFrame) -> DataFrame:
     sym = pairs.select(F.col("a"), F.col("b")).unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
