@@ -79,7 +79,7 @@ def recommender_evaluation(spark: SparkSession, base: str, seed: int = SEED) ->
     train = stored.filter(F.col("split") == "train")
     test = stored.filter(F.col("split") == "test")
     model = ml.fit_recommender(train, seed)
-    model.write().overwrite().save(f"{out}/als")
+    model.write().save(f"{out}/als")
     return ml.evaluate_recommender(model, test)
 
 
@@ -122,13 +122,13 @@ def sentiment_evaluation(spark: SparkSession, base: str, seed: int = SEED) -> Da
     write_parquet(split, f"{out}/corpus_split", partition_by=["split"])
     stored = spark.read.parquet(f"{out}/corpus_split").withColumn("label", F.col("label").cast("double"))
     model = ml.sentiment_pipeline().fit(stored.filter(F.col("split") == "train"))
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     return ml.evaluate_sentiment(model, stored.filter(F.col("split") == "test"))
 
 
 def _fit_sentiment_all(spark: SparkSession, base: str, out: str) -> str:
     labelled = _labelled(spark, base).filter(F.size("words") > 0).withColumn("label", F.col("label").cast("double"))
-    ml.sentiment_pipeline().fit(labelled).write().overwrite().save(f"{out}/model")
+    ml.sentiment_pipeline().fit(labelled).write().save(f"{out}/model")
     return f"{out}/model"
 
 
