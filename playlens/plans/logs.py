@@ -59,6 +59,8 @@ DAILY_REFERRER_CLICKS_SQL = CLICK_RECORDS_SQL + """
 SELECT event_time::DATE AS day, host, course_id,
        strftime(event_time::DATE, '%Y%m%d') || '_' || host || '_' || course_id AS row_key, count(*) AS clicks
 FROM referred GROUP BY 1, 2, 3"""
+SINGLE_BATCH_CLICKS_SQL = CLICK_RECORDS_SQL + """
+SELECT event_time::DATE AS day, course_id, count(*) AS clicks, 0 AS batch_id FROM clicks GROUP BY 1, 2"""
 LOOKUP_COUNTERS_SQL = CLICK_RECORDS_SQL + """
 , keys AS (
   SELECT d::DATE AS day, c::INTEGER AS course_id

@@ -75,6 +75,14 @@ def click_stream_counters(spark: SparkSession, base: str) -> DataFrame:
     return jobs.course_counters(spark, out)
 
 
+def click_batch_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Click feed as a stream: each micro-batch's own clicks per day and course, keyed by
+    batch id (the per-minute click report of the continuously running job)."""
+    out, ck = _paths(spark, "click_stream")
+    jobs.click_stream(stream_table(spark, base, "click_feed", max_files=1), out, ck)
+    return jobs.batch_click_counts(spark, out)
+
+
 def ingest_film_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Film feed as a file stream: the landed table of parsed ratings."""
     out, ck = _paths(spark, "film_stream")

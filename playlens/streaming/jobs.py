@@ -184,6 +184,11 @@ def course_counters(spark: SparkSession, out: str) -> DataFrame:
         "clicks")
 
 
+def batch_click_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The stored per-micro-batch click counts per day and course, with their batch id."""
+    return read_batches(spark, f"{out}/course_deltas", "day DATE, course_id INT, clicks BIGINT")
+
+
 def referrer_counters(spark: SparkSession, out: str) -> DataFrame:
     deltas = read_batches(spark, f"{out}/referrer_deltas", "day DATE, host STRING, course_id INT, clicks BIGINT")
     return deltas.groupBy("day", "host", "course_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
