@@ -209,10 +209,11 @@ def store_graph_vertices(spark: SparkSession, base: str, target: str | None = No
     return spark.read.schema(schema).json(target)
 
 
-def graph_gexf_export(spark: SparkSession, base: str) -> DataFrame:
+def graph_gexf_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """GEXF files for the pruned review graph (with positions, text labels) and the
-    playtime graph (playtime labels). Returns the written document rows."""
-    out = run_dir(spark, "gexf")
+    playtime graph (playtime labels), as ``review.gexf`` and ``playtime.gexf`` part
+    folders under ``target`` (a new folder by default). Returns the written lines."""
+    out = target or run_dir(spark, "gexf")
     vertices, edges = _graph(spark, base)
     rv_v, rv_e = rv.prune_review_graph(vertices, edges, 10, 6, require_text=True)
     pt_v, pt_e = rv.prune_review_graph(vertices, edges, 10, 6, require_text=False)

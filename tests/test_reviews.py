@@ -146,3 +146,21 @@ def test_competition_salting_keeps_counts(spark, data_root):
     plain = {tuple(r) for r in rv.game_competition(raw, slice_games=10**9).collect()}
     sliced = {tuple(r) for r in rv.game_competition(raw, slice_games=2).collect()}
     assert plain == sliced and len(plain) > 0
+
+
+def test_gexf_export_of_the_review_graphs(spark, data_root, scratch_dir):
+    import glob
+    import xml.etree.ElementTree as ET
+
+    base = f"{data_root}/sf0.01"
+    target = f"{scratch_dir}/gexf"
+    reviews.graph_gexf_export(spark, base, target).count()
+    ns = "{http://www.gexf.net/1.2draft}"
+    for name, vertices, edges in (
+        ("review", reviews.review_graph_vertices(spark, base).count(), reviews.review_graph(spark, base).count()),
+        ("playtime", reviews.store_graph_vertices(spark, base).count(), reviews.playtime_graph(spark, base).count()),
+    ):
+        doc = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{target}/{name}.gexf/part-*")))
+        root = ET.fromstring(doc)
+        assert len(list(root.iter(f"{ns}node"))) == vertices
+        assert len(list(root.iter(f"{ns}edge"))) == edges
