@@ -48,7 +48,9 @@ def kth_smallest(rows: DataFrame, column: str, k: int, buckets: int = 4096, smal
     count; only the bucket counts reach the driver), keeps the bucket that
     holds the k-th value, and repeats inside it. Each pass is a scan filtered
     on the column's range, which Parquet statistics can skip row groups for.
-    Once the range holds at most ``small`` values they are sorted directly.
+    Once the range holds at most ``small`` values they are sorted directly; once
+    it spans at most ``buckets`` distinct values each value is counted, so heavy
+    duplicates never reach a sort.
     """
     values = rows.select(F.col(column).alias("v")).filter(F.col("v").isNotNull())
     stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
@@ -58,14 +60,18 @@ def kth_smallest(rows: DataFrame, column: str, k: int, buckets: int = 4096, smal
     while True:
         in_range = values.filter((F.col("v") >= lo) & (F.col("v") <= hi))
         span = hi - lo + 1
-        count = in_range.count() if span > buckets else None
-        if span <= buckets or (count is not None and count <= small):
-            ordered = in_range.orderBy("v").limit(rank).agg(F.max("v").alias("m")).collect()
-            return ordered[0]["m"]
-        width = -(-span // buckets)
-        counts = sorted(in_range.groupBy(((F.col("v") - lo) / width).cast("bigint").alias("b")).count().collect())
-        for row in counts:
+        if span <= buckets:
+            # Few distinct values left: count each one (however many rows repeat it).
+            width, bucket = 1, (F.col("v") - lo).alias("b")
+        else:
+            if in_range.count() <= small:
+                return in_range.orderBy("v").limit(rank).agg(F.max("v").alias("m")).collect()[0]["m"]
+            width = -(-span // buckets)
+            bucket = ((F.col("v") - lo) / width).cast("bigint").alias("b")
+        for row in sorted(in_range.groupBy(bucket).count().collect()):
             if rank <= row["count"]:
+                if width == 1:
+                    return lo + row["b"]
                 lo, hi = lo + row["b"] * width, min(hi, lo + (row["b"] + 1) * width - 1)
                 break
             rank -= row["count"]

@@ -86,3 +86,12 @@ def test_kth_smallest_matches_sorting(spark):
     for k in (1, 2, 10, 2500, 4999, 5003):
         assert kth_smallest(df, "seq", k, buckets=16, small=50) == ordered[k - 1]
     assert kth_smallest(df, "seq", 5004) is None
+
+
+def test_kth_smallest_with_heavy_duplicates(spark):
+    from pyspark.sql import functions as F
+
+    from playlens.operators.ids import kth_smallest
+
+    df = spark.range(200000).select((F.col("id") % 3).alias("v"))
+    assert [kth_smallest(df, "v", k, buckets=16, small=10) for k in (1, 66667, 66668, 200000)] == [0, 0, 1, 2]
