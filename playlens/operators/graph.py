@@ -209,8 +209,8 @@ def component_members(components: DataFrame, labels: DataFrame) -> DataFrame:
     component; use ``components`` itself for very large components.
     """
     joined = components.join(labels.select("id", "name"), "id", "inner")
-    return joined.groupBy("component").agg(
-        F.count_distinct("id").alias("members"),
-        F.array_join(F.array_sort(F.collect_list("name")), ",").alias("names"),
-        F.count("name").alias("_named"),
-    ).filter(F.col("_named") > 0).drop("_named")
+    members = joined.select("component", "id").distinct().groupBy("component").agg(
+        F.count(F.lit(1)).alias("members"))
+    names = joined.filter(F.col("name").isNotNull()).groupBy("component").agg(
+        F.array_join(F.array_sort(F.collect_list("name")), ",").alias("names"))
+    return names.join(members, "component").select("component", "members", "names")
