@@ -116,13 +116,18 @@ def game_engagement(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"),
         F.count(F.when(F.col("voted_up"), 1)).alias("_up"),
         F.count("voted_up").alias("_voted"),
-        F.count_distinct("author.user_id").alias("_reviewers"),
         F.avg("author.playtime_forever").alias("mean_playtime"),
     )
-    return per_game.select(
+    # Distinct reviewers per game as a separate two-step aggregate (no row expansion).
+    reviewers = (reviews.select(F.col("game.id").alias("rg"), F.col("author.user_id").alias("u"))
+                 .filter(F.col("u").isNotNull()).distinct()
+                 .groupBy("rg").agg(F.count(F.lit(1)).alias("_reviewers")))
+    joined = per_game.join(reviewers, per_game["game_id"].eqNullSafe(reviewers["rg"]), "left")
+    share = F.coalesce(F.col("_reviewers"), F.lit(0)) / F.lit(total) if total else F.lit(None).cast("double")
+    return joined.select(
         "game_id", "reviews",
         F.when(F.col("_voted") > 0, F.col("_up") / F.col("_voted")).alias("positive_share"),
-        (F.col("_reviewers") / F.lit(total) if total else F.lit(None).cast("double")).alias("reviewer_share"),
+        share.alias("reviewer_share"),
         "mean_playtime",
     )
 
