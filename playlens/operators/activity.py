@@ -40,6 +40,7 @@ def playtime_stats(records: DataFrame) -> DataFrame:
 
 
 def game_play_profile(records: DataFrame) -> DataFrame:
+    """Play records and the longest play per game."""
     return play_records(records).groupBy("game").agg(
         F.count(F.lit(1)).alias("plays"), F.max("duration").alias("max_hours")
     )
@@ -59,6 +60,7 @@ def playtime_band(hours: Column) -> Column:
 
 
 def playtime_distribution(records: DataFrame) -> DataFrame:
+    """Play records per game and playtime band."""
     return play_records(records).groupBy("game", playtime_band(F.col("duration")).alias("band")).agg(
         F.count(F.lit(1)).alias("plays")
     )

@@ -79,6 +79,7 @@ def max_degree(deg: DataFrame) -> DataFrame:
 
 
 def balanced_vertices(deg: DataFrame) -> DataFrame:
+    """Vertices whose in-degree equals their out-degree (0 = 0 included when zeros are filled)."""
     return deg.filter(F.col("in_degree") == F.col("out_degree")).select("id", F.col("in_degree").alias("degree"))
 
 

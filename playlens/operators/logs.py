@@ -15,6 +15,7 @@ DEFAULT_BLOCKLIST = ["150000000", "150000007"]
 
 
 def blocklist_table(spark: SparkSession, users: list[str] = DEFAULT_BLOCKLIST) -> DataFrame:
+    """The blocklist as a one-column table of user ids."""
     return spark.createDataFrame([(u,) for u in users], "user STRING")
 
 
@@ -37,10 +38,12 @@ def drop_blocklisted(records: DataFrame, blocked: DataFrame, key: str = "user",
 
 
 def comment_counts(comments: DataFrame) -> DataFrame:
+    """Comment records per game (valid on a stream in complete mode)."""
     return comments.groupBy("game").agg(F.count(F.lit(1)).alias("comments"))
 
 
 def with_day(clicks: DataFrame) -> DataFrame:
+    """Adds the UTC event day of each click."""
     return clicks.withColumn("day", utc_date_of(F.col("event_time")))
 
 
@@ -60,6 +63,7 @@ def referred_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def daily_referrer_clicks(referred: DataFrame) -> DataFrame:
+    """Clicks per UTC day, referring host and course, with the counter row key ``yyyyMMdd_host_course``."""
     counts = with_day(referred).groupBy("day", "host", "course_id").agg(F.count(F.lit(1)).alias("clicks"))
     return counts.select(
         "day", "host", "course_id",

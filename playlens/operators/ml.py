@@ -55,6 +55,7 @@ def playtime_ratings(records: DataFrame, min_plays: int = 3) -> DataFrame:
 
 def fit_recommender(ratings: DataFrame, seed: int = 42, rank: int = 10, max_iter: int = 20,
                     reg: float = 0.01) -> ALSModel:
+    """Explicit-feedback ALS on ``(user_id, game_id, rating)``; unseen users and games are dropped at prediction."""
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user_id", itemCol="game_id",
               ratingCol="rating", coldStartStrategy="drop", implicitPrefs=False)
     return als.fit(ratings)
@@ -124,6 +125,7 @@ def tfidf(labelled: DataFrame) -> DataFrame:
 
 
 def sentiment_pipeline(num_features: int = 1 << 18) -> Pipeline:
+    """Hashed term counts, IDF weights and multinomial naive Bayes (smoothing 1) as one pipeline."""
     return Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
@@ -132,6 +134,7 @@ def sentiment_pipeline(num_features: int = 1 << 18) -> Pipeline:
 
 
 def evaluate_sentiment(model: PipelineModel, test: DataFrame) -> DataFrame:
+    """Hold-out accuracy beside the share of the larger class in the test rows."""
     predicted = model.transform(test.withColumn("label", F.col("label").cast("double")))
     counts = test.groupBy("label").count().collect()
     rows = sum(r["count"] for r in counts)
@@ -143,6 +146,7 @@ def evaluate_sentiment(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 
 def score_sentiment(model: PipelineModel, texts: DataFrame) -> DataFrame:
+    """Predicted class per line and the probability of that class."""
     scored = model.transform(texts)
     return scored.select(
         "line_no", F.col("prediction").cast("int").alias("prediction"),
@@ -152,6 +156,7 @@ def score_sentiment(model: PipelineModel, texts: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ segments
 def with_vector(features: DataFrame) -> DataFrame:
+    """The feature array as an ML vector column."""
     return features.withColumn("vector", array_to_vector("features"))
 
 
@@ -162,6 +167,7 @@ def fit_segments(features: DataFrame, k: int = 5, seed: int = 1, max_iter: int =
 
 
 def assign_segments(model: KMeansModel, features: DataFrame) -> DataFrame:
+    """The nearest centre of each feature row."""
     return model.transform(with_vector(features)).select("seq", "features", "vector", "cluster")
 
 
@@ -173,5 +179,6 @@ def segment_profiles(assigned: DataFrame, names: list[str]) -> DataFrame:
 
 
 def silhouette(assigned: DataFrame) -> float:
+    """Mean silhouette of an assignment with squared Euclidean distance."""
     return ClusteringEvaluator(featuresCol="vector", predictionCol="cluster",
                                distanceMeasure="squaredEuclidean").evaluate(assigned)

@@ -133,6 +133,7 @@ def game_engagement(reviews: DataFrame) -> DataFrame:
 
 
 def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per player: distinct games, review rows and total playtime over the latest review of each game."""
     pairs = reviews.filter(F.col("author.user_id").isNotNull()).groupBy(
         F.col("author.user_id").alias("user_id"), F.col("game.id").alias("game_id")
     ).agg(F.count(F.lit(1)).alias("rows"),

@@ -32,6 +32,7 @@ OTHER_RGB = (236, 181, 72)
 
 
 def xml_escape(text: Column) -> Column:
+    """Text safe inside an XML attribute value."""
     out = F.replace(text, F.lit("&"), F.lit("&amp;"))
     for raw, esc in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
         out = F.replace(out, F.lit(raw), F.lit(esc))

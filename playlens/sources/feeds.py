@@ -17,6 +17,7 @@ CATALOG_FIELDS = ["img_src", "game_detail", "original_price", "price", "review_s
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The accepted rows of a parsed feed, without the ``reason`` column."""
     return parsed.filter(F.col("reason").isNull()).drop("reason")
 
 

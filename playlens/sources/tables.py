@@ -43,6 +43,7 @@ SCHEMAS = {
 
 
 def table_path(base: str, name: str) -> str:
+    """Where table ``name`` lives under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

@@ -100,14 +100,17 @@ class CatalogBatch:
 
 
 def catalog_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
+    """The catalog stream: rejects, seen games, tag snapshots and monthly buckets per micro-batch."""
     return run_to_end(lines.writeStream.foreachBatch(CatalogBatch(out)), checkpoint, interval)
 
 
 def tag_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The newest tag-count snapshot."""
     return latest_batch(spark, f"{out}/tags", TAG_SCHEMA)
 
 
 def landed_buckets(spark: SparkSession, out: str) -> DataFrame:
+    """Every bucket landed by the catalog stream."""
     return read_batches(spark, f"{out}/buckets", BUCKET_SCHEMA).drop("batch_id")
 
 
@@ -124,6 +127,7 @@ def activity_sales_stream(lines: DataFrame, out: str, checkpoint: str, interval:
 
 
 def sales_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The newest full table of purchase counts."""
     return latest_batch(spark, f"{out}/sales", "game STRING, sales BIGINT")
 
 
@@ -134,6 +138,7 @@ def activity_playtime_stream(lines: DataFrame, out: str, checkpoint: str, interv
 
 
 def batch_playtimes(spark: SparkSession, out: str) -> DataFrame:
+    """Per-micro-batch playtime statistics with their batch ids."""
     return read_batches(spark, f"{out}/playtime", "game STRING, total_hours DOUBLE, plays BIGINT, mean_hours DOUBLE")
 
 
@@ -151,6 +156,7 @@ def comment_stream(lines: DataFrame, blocked: DataFrame, out: str, checkpoint: s
 
 
 def comment_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The newest full table of comment counts."""
     return latest_batch(spark, f"{out}/comments", "game STRING, comments BIGINT")
 
 
@@ -171,6 +177,7 @@ class ClickBatch:
 
 
 def click_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
+    """The click stream: per-batch day-course and day-host-course deltas."""
     return run_to_end(lines.writeStream.foreachBatch(ClickBatch(out)), checkpoint, interval)
 
 
@@ -190,11 +197,13 @@ def batch_click_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def referrer_counters(spark: SparkSession, out: str) -> DataFrame:
+    """Referrer counter totals: the sum of all stored per-batch deltas."""
     deltas = read_batches(spark, f"{out}/referrer_deltas", "day DATE, host STRING, course_id INT, clicks BIGINT")
     return deltas.groupBy("day", "host", "course_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
 
 
 # ------------------------------------------------------------------ films
 def film_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
+    """The film stream: parsed ratings appended to a Parquet table."""
     rows = accepted(parse_films(lines))
     return run_to_end(rows.writeStream.format("parquet").option("path", f"{out}/films"), checkpoint, interval)
