@@ -282,3 +282,16 @@ def test_calendar_has_34_utc_month_starts(spark):
     df = spark.createDataFrame([(t,) for t in probe], "t BIGINT")
     kept = sorted(r.t for r in df.filter(is_calendar_month_start(F.col("t"))).collect())
     assert kept == starts
+
+
+def test_cumulative_gap_modes(spark):
+    from playlens.operators import leaderboard as lb
+
+    rows = [("g", int(dt.datetime(2017, m, 1, tzinfo=dt.timezone.utc).timestamp()), up, 0)
+            for m, up in ((1, 5), (2, 3), (4, 2), (5, 4))]
+    df = spark.createDataFrame(rows, "name STRING, time BIGINT, recommendations_up BIGINT, recommendations_down BIGINT")
+    monthly = lb.monthly_buckets(df)
+    assert [r.cumulative_up for r in lb.cumulative(monthly, "reset").orderBy("month").collect()] == [5, 8, 2, 6]
+    assert [r.cumulative_up for r in lb.cumulative(monthly, "carry").orderBy("month").collect()][:5] == [5, 8, 8, 10, 14]
+    with pytest.raises(ValueError):
+        lb.cumulative(monthly, "other")
