@@ -203,12 +203,15 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     return comp, rounds
 
 
-def component_members(components: DataFrame, labels: DataFrame) -> DataFrame:
+def component_members(components: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Per component: labelled member count and all label names sorted and comma-joined.
 
-    The name list of a component is one value, so its size grows with the
-    component; use ``components`` itself for very large components.
+    Without ``labels``, the number of member vertices per component. The name
+    list of a component is one value, so its size grows with the component;
+    use ``components`` itself for very large components.
     """
+    if labels is None:
+        return components.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     joined = components.join(labels.select("id", "name"), "id", "inner")
     members = joined.select("component", "id").distinct().groupBy("component").agg(
         F.count(F.lit(1)).alias("members"))

@@ -159,3 +159,9 @@ def test_filter_counts_on_a_collaboration_graph(spark):
                                   "src BIGINT, dst BIGINT, attr STRING")
     assert g.filter_vertices(vertices, F.col("pos") == "postdoc").count() == 1
     assert g.filter_edges(edges, F.col("src") < F.col("dst")).count() == 3
+
+
+def test_component_sizes_without_labels(spark):
+    edges = _edges(spark, [(1, 2), (2, 3), (4, 5)])
+    comp, _ = g.connected_components(edges, g.vertices_of(edges))
+    assert sorted(tuple(r) for r in g.component_members(comp).collect()) == [(1, 3), (4, 2)]
