@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from playlens.sinks.files import read_csv, read_lines
 from playlens.sinks.sql import read_jdbc
 
-__all__ = ["kafka_stream", "socket_stream", "read_documents", "read_jdbc", "file_stream", "read_csv", "read_lines"]
+__all__ = ["kafka_stream", "socket_stream", "read_documents", "read_jdbc", "file_stream", "read_csv", "read_lines",
+           "read_edge_list_file", "read_label_file"]
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
@@ -58,3 +59,25 @@ def read_documents(spark: SparkSession, path: str, schema: str | None = None, mu
     if schema:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines with a ``line_no`` that follows read order (unique, not dense)."""
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), "value")
+
+
+def read_edge_list_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Edges ``(line_no, src, dst)`` and the vertex set (attribute 1) of a white-space
+    separated edge-list text file; rejected lines are left out."""
+    from playlens.operators.graph import vertices_of
+    from playlens.sources.feeds import accepted, parse_edge_lines
+
+    edges = accepted(parse_edge_lines(_numbered_lines(spark, path)))
+    return edges, vertices_of(edges)
+
+
+def read_label_file(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_no, id, name)`` labels of a comma-separated label text file."""
+    from playlens.sources.feeds import accepted, parse_label_lines
+
+    return accepted(parse_label_lines(_numbered_lines(spark, path)))

@@ -165,3 +165,19 @@ def test_component_sizes_without_labels(spark):
     edges = _edges(spark, [(1, 2), (2, 3), (4, 5)])
     comp, _ = g.connected_components(edges, g.vertices_of(edges))
     assert sorted(tuple(r) for r in g.component_members(comp).collect()) == [(1, 3), (4, 2)]
+
+
+def test_edge_list_and_label_files(spark, scratch_dir):
+    from playlens.sources.connectors import read_edge_list_file, read_label_file
+
+    # made-up follow lines and player names, in the formats the readers accept
+    with open(f"{scratch_dir}/follows.txt", "w") as f:
+        f.write("# follows\n2 1\n4 1\n1 2\n6 3\n7 3\n7 6\n6 7\n3 7\n\nbad line\n")
+    with open(f"{scratch_dir}/users.txt", "w") as f:
+        f.write('1,Ann\n2,"Bo, B"\n3,Cy\n4,Di\n6,Ed\n7,Fa\nx,bad\n')
+    edges, vertices = read_edge_list_file(spark, f"{scratch_dir}/follows.txt")
+    assert edges.count() == 8 and vertices.count() == 6
+    comp, _ = g.connected_components(edges, vertices)
+    labels = read_label_file(spark, f"{scratch_dir}/users.txt")
+    got = {r.component: r.names for r in g.component_members(comp, labels).collect()}
+    assert got == {1: "Ann,Bo, B,Di", 3: "Cy,Ed,Fa"}
