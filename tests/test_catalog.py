@@ -295,3 +295,15 @@ def test_cumulative_gap_modes(spark):
     assert [r.cumulative_up for r in lb.cumulative(monthly, "carry").orderBy("month").collect()][:5] == [5, 8, 8, 10, 14]
     with pytest.raises(ValueError):
         lb.cumulative(monthly, "other")
+
+
+def test_partitioned_jdbc_read(spark, sf0001, scratch_dir):
+    from playlens.sinks.sql import read_jdbc
+
+    url = f"jdbc:derby:{scratch_dir}/db2;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    written = sorted(catalog.leaderboard_sql_roundtrip(spark, sf0001, url, props).collect())
+    parallel = read_jdbc(spark, url, "top10", props, partition_column='"rank"', lower=1, upper=10, partitions=3)
+    assert parallel.rdd.getNumPartitions() == 3
+    assert sorted((r[0], r[1], r[2], r[3]) for r in parallel.select("name", "time", "recommendations_up", "rank")
+                  .collect()) == [tuple(r) for r in written]
