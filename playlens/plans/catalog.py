@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,7 +198,10 @@ def leaderboard_sql_roundtrip(spark: SparkSession, base: str, url: str | None =
     if url is None:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("pass the JDBC url of the SQL database that holds table top10")
-        url = f"jdbc:derby:{run_dir(spark, 'sql')}/db;create=true"
+        folder = run_dir(spark, "sql")
+        if folder.startswith("file:"):
+            folder = urlparse(folder).path
+        url = f"jdbc:derby:{folder}/db;create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     rows = monthly_leaderboard_frame(spark, base).select(
         "name",

@@ -68,21 +68,24 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder from ``spark.checkpoint.dir``.
 
     Only a local-mode session without the setting gets a scratch folder of its
-    own; a cluster session without it is an error, because a machine-local
-    folder would not survive the loss of an executor.
+    own (registered as the context's checkpoint folder, since the setting
+    itself cannot change once the session runs); a cluster session without it
+    is an error, because a machine-local folder would not survive the loss of
+    an executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return os.path.dirname(current.rstrip("/"))
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running playlens jobs")
-        path = tempfile.mkdtemp(prefix="playlens-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if path:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(path)
+        return path
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        # The context adds one folder of its own under the folder it was given.
+        return os.path.dirname(current.rstrip("/"))
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running playlens jobs")
+    path = tempfile.mkdtemp(prefix="playlens-")
+    spark.sparkContext.setCheckpointDir(path)
     return path
 
 

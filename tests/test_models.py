@@ -176,7 +176,9 @@ def test_sentiment_scoring_agrees_with_labels(spark, data_root):
     base = f"{data_root}/sf0.1"
     import uuid
 
-    path = models._fit_sentiment_all(spark, base, f"{spark.conf.get('spark.checkpoint.dir')}/sentiment-law-{uuid.uuid4().hex}")
+    from playlens.session import shared_dir
+
+    path = models._fit_sentiment_all(spark, base, f"{shared_dir(spark)}/sentiment-law-{uuid.uuid4().hex}")
     labelled = models._labelled(spark, base)
     scored = ml.score_sentiment(PipelineModel.load(path), labelled)
     joined = scored.join(labelled.select("line_no", "label"), "line_no")
