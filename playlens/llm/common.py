@@ -86,7 +86,7 @@ def keep_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     A null id matches a null id. Where several rows carry one id, one of them
     stays; only such rows are moved to compare them.
     """
-    wanted = ids.select(F.col("doc_id").alias("_id")).distinct()
+    wanted = ids.select(F.col("doc_id").alias("_id")).distinct().hint("merge")
     kept = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
     repeated = docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_id"))
     same = F.col("doc_id").eqNullSafe(F.col("_id"))

@@ -41,7 +41,8 @@ def _same_bytes(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """
     upper = string.ascii_uppercase
     text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), upper, upper.lower()).alias("text")
-    ids = copies.select(F.col("doc_id").alias("_id")).distinct()
+    # Joined by shuffle at every size: the number of copies grows with the input.
+    ids = copies.select(F.col("doc_id").alias("_id")).distinct().hint("merge")
     found = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select(text)
     return found.distinct().groupBy(F.unhex(F.sha2("text", 256)).alias("digest")).agg(F.count(F.lit(1)).alias("texts"))
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.llm import byte_pairs, exact_copies, simhash
+from playlens.llm import byte_pairs, exact_copies, languages, mixing, simhash, sketches, suffix_tree
+from playlens.llm import private_data as private
 from playlens.sources.tables import read_table
 
 
@@ -21,3 +22,28 @@ def exact_dedup(spark: SparkSession, base: str) -> DataFrame:
 def byte_pair_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
     return byte_pairs.token_digests(read_table(spark, base, "documents"))
+
+
+def private_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data found in every document: counts by kind and all spans."""
+    return private.private_data_report(read_table(spark, base, "documents"))
+
+
+def language_id(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    return languages.language_report(read_table(spark, base, "documents"))
+
+
+def source_mixture(spark: SparkSession, base: str) -> DataFrame:
+    """The documents of a mixture that weighs languages, and sources within each, equally."""
+    return mixing.mix_sources(read_table(spark, base, "documents"))
+
+
+def fingerprint_edits(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's fingerprint, and how alike it is to an edited copy's and to the next document's."""
+    return sketches.edit_report(read_table(spark, base, "documents"))
+
+
+def suffix_tree_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's log probability under a suffix tree and under unigram counts, learned from four fifths of them."""
+    return suffix_tree.score_report(read_table(spark, base, "documents"))
