@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.llm import byte_pairs, exact_copies, languages, mixing, simhash, sketches, suffix_tree
+from playlens.llm import byte_pairs, exact_copies, languages, mixing, repeated_bytes, repeated_words, simhash, sketches, suffix_tree
 from playlens.llm import private_data as private
 from playlens.sources.tables import read_table
 
@@ -47,3 +47,13 @@ def fingerprint_edits(spark: SparkSession, base: str) -> DataFrame:
 def suffix_tree_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every document's log probability under a suffix tree and under unigram counts, learned from four fifths of them."""
     return suffix_tree.score_report(read_table(spark, base, "documents"))
+
+
+def repeated_word_runs(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of every document without runs of 20 words that repeat earlier text."""
+    return repeated_words.repeated_words_report(read_table(spark, base, "documents"))
+
+
+def repeated_byte_strings(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of every document without strings of 200 bytes that occur more than once."""
+    return repeated_bytes.repeated_bytes_report(read_table(spark, base, "documents"))

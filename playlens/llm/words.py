@@ -11,7 +11,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 @functools.lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_of_base(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     out = []
     for base in (_BASE, _INVERSE):
@@ -43,7 +43,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     if not len(starts):
         return np.empty(0, np.uint64)
     size = 1 << max(12, len(text).bit_length())
-    powers, inverses = _powers(size)
+    powers, inverses = powers_of_base(size)
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum((np.frombuffer(text, np.uint8) + np.uint64(1)) * powers[:len(text)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
