@@ -18,8 +18,12 @@ def month_index(month: Column) -> Column:
 
 
 def utc_date_of_epoch(seconds: Column) -> Column:
-    """The UTC calendar date of an epoch second, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    """The UTC calendar date of an epoch second, independent of the session time zone.
+
+    NULL outside the years 1 to 9999, as for times given in microseconds.
+    """
+    dated = seconds.between(F.lit(-62_135_596_800), F.lit(253_402_300_799))
+    return F.when(dated, F.date_from_unix_date(F.floor(seconds / 86400).try_cast("int")))
 
 
 def utc_date_of(ts: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional point (or a leading
 # point), optional exponent. `NaN`, `Infinity`, `1,5` and empty text do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The CJK unified ideographs kept by the display cleaners: U+4E00 to U+9FA5.
 CJK_RANGE = r"\x{4e00}-\x{9fa5}"
@@ -44,14 +44,24 @@ def strip_chars(text: Column, chars: str) -> Column:
     return F.regexp_replace(text, f"[{escaped}]", "")
 
 
+# Pieces of a printed dict: a quoted text, a stretch without quotes, or a quote that nothing closes.
+LITERAL_PIECES = r"""'[^'\\]*(?:\\.[^'\\]*)*'|"[^"\\]*(?:\\.[^"\\]*)*"|[^'"]+|['"]"""
+
+
 def python_literal_to_json(text: Column) -> Column:
     """Rewrite Python-literal text (a dict printed by Python) so the JSON reader accepts it.
 
     Single quotes are already accepted by the reader; this turns ``None``,
-    ``True`` and ``False`` in value positions into JSON literals and ``\\xNN``
-    escapes into ``\\u00NN``.
+    ``True`` and ``False`` outside quoted text into JSON literals and
+    ``\\xNN`` escapes into ``\\u00NN``.
     """
     out = F.regexp_replace(text, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
-    for word, literal in (("None", "null"), ("True", "true"), ("False", "false")):
-        out = F.regexp_replace(out, rf"([:\[,]\s*){word}(?=\s*[,}}\]])", rf"$1{literal}")
-    return out
+
+    def bare(piece: Column) -> Column:
+        words = piece
+        for word, literal in (("None", "null"), ("True", "true"), ("False", "false")):
+            words = F.regexp_replace(words, rf"\b{word}\b", literal)
+        return F.when(piece.startswith("'") | piece.startswith('"'), piece).otherwise(words)
+
+    pieces = F.regexp_extract_all(out, F.lit(LITERAL_PIECES), F.lit(0))
+    return F.when(out.rlike("None|True|False"), F.array_join(F.transform(pieces, bare), "")).otherwise(out)

@@ -10,10 +10,8 @@ from playlens.sources.feeds import CATALOG_FIELDS, accepted, catalog_use_reason,
 
 # The detail is parsed in two steps: the top level keeps the chart as raw JSON
 # text, so a chart that is not an object (`""`) spoils only the chart, not the tags.
-DETAIL_SCHEMA = (
-    "support_tags ARRAY<STRING>, user_tags ARRAY<STRING>, user_reviews MAP<STRING, STRING>, "
-    "reviewsChart STRING, _corrupt_record STRING"
-)
+# Fields are read as text first: a field of another kind then leaves the object whole.
+DETAIL_SCHEMA = "support_tags STRING, user_tags STRING, user_reviews STRING, reviewsChart STRING, _corrupt_record STRING"
 BUCKET_DOUBLE = "STRUCT<date: DOUBLE, recommendations_up: DOUBLE, recommendations_down: DOUBLE>"
 CHART_SCHEMA = (
     f"rollup_type STRING, start_date DOUBLE, end_date DOUBLE, rollups ARRAY<{BUCKET_DOUBLE}>, "
@@ -83,8 +81,9 @@ def _buckets(arr):
 def expand_game_detail(games: DataFrame) -> DataFrame:
     """Typed columns from each game's detail text (JSON or a printed Python dict).
 
-    Details that are not objects give no row. A chart that is not an object
-    leaves the chart columns NULL and keeps the tags. Float epochs are
+    Details that are not objects give no row. Tags that are not an array, an
+    overview that is not a map and a chart that is not an object are NULL and
+    leave the other fields as they are. Float epochs are
     truncated to whole seconds.
     """
     detail = F.from_json(python_literal_to_json(F.col("game_detail")), DETAIL_SCHEMA, JSON_OPTIONS)
@@ -100,9 +99,9 @@ def expand_game_detail(games: DataFrame) -> DataFrame:
     parsed = parsed.select(*keep, "_d", F.explode(F.array(chart)).alias("_c"))
     return parsed.select(
         *keep,
-        F.col("_d.support_tags").alias("support_tags"),
-        F.col("_d.user_tags").alias("user_tags"),
-        F.col("_d.user_reviews").alias("user_reviews"),
+        F.from_json("_d.support_tags", "ARRAY<STRING>").alias("support_tags"),
+        F.from_json("_d.user_tags", "ARRAY<STRING>").alias("user_tags"),
+        F.from_json("_d.user_reviews", "MAP<STRING, STRING>").alias("user_reviews"),
         F.col("_c.rollup_type").alias("rollup_type"),
         _bigint(F.col("_c.start_date")).alias("start_date"),
         _bigint(F.col("_c.end_date")).alias("end_date"),

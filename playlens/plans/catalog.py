@@ -163,8 +163,9 @@ def monthly_leaderboard_frame(spark: SparkSession, base: str, k: int = 10) -> Da
 def monthly_leaderboard(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Top ten games per month by cumulative up-votes, stored as a table partitioned by month."""
     path = run_dir(spark, "monthly_leaderboard")
-    write_parquet(monthly_leaderboard_frame(spark, base, k), path, partition_by=["month"])
-    return spark.read.parquet(path).select("month", "rank", "name", "cumulative_up")
+    rows = monthly_leaderboard_frame(spark, base, k)
+    write_parquet(rows, path, partition_by=["month"])
+    return spark.read.schema(rows.schema).parquet(path).select("month", "rank", "name", "cumulative_up")
 
 
 def ranking_export(spark: SparkSession, base: str) -> DataFrame:

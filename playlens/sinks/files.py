@@ -14,12 +14,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+NULL_MARK = "\\N"
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool = False,
               mode: str = "errorifexists") -> None:
     """CSV export; ``single_file`` funnels the rows through one task, which
-    keeps a sorted order. Use it only for report-sized tables."""
+    keeps a sorted order. Use it only for report-sized tables. NULL is
+    written as ``\\N``, so that empty text stays apart from it."""
     out = df.coalesce(1) if single_file else df
-    (out.write.mode(mode).option("header", str(header).lower())
+    (out.write.mode(mode).option("header", str(header).lower()).option("nullValue", NULL_MARK)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
@@ -42,8 +46,8 @@ def preview(df: DataFrame, n: int = 20, truncate: bool = True):
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True) -> DataFrame:
-    """CSV with a header; types from ``schema`` when given, else inferred (opt-in)."""
-    reader = (spark.read.option("header", str(header).lower())
+    """CSV as ``write_csv`` writes it; types from ``schema`` when given, else inferred (opt-in)."""
+    reader = (spark.read.option("header", str(header).lower()).option("nullValue", NULL_MARK).option("multiLine", "true")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
     return reader.csv(path)

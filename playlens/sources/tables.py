@@ -55,13 +55,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read a stored table as a file stream.
 
-    Files that land later in the same folder under the same name pattern are
-    picked up as new micro-batches. ``max_files`` caps files per micro-batch.
+    A table stored as a folder is read from that folder; otherwise the files
+    in ``base`` whose names start with the table's are read. Files that land
+    later in the same place are picked up as new micro-batches. ``max_files``
+    caps files per micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(base)
+    if _is_folder(spark, table_path(base, name)):
+        return reader.parquet(table_path(base, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
