@@ -86,9 +86,9 @@ def keep_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     A null id matches a null id. Where several rows carry one id, one of them
     stays; only such rows are moved to compare them.
     """
-    wanted = ids.select(F.col("doc_id").alias("_id")).distinct().hint("merge")
-    kept = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    repeated = docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_id"))
     same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    once = kept.join(repeated, same, "left_anti")
-    return once.unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    rows = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows"))
+    wanted = rows.join(ids.select("doc_id").distinct(), same, "left_semi")
+    kept = docs.join(wanted.hint("merge"), same)
+    repeated = kept.filter("_rows > 1").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.filter("_rows = 1").select(docs.columns).unionByName(repeated)
