@@ -22,7 +22,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def _spread(keys: np.ndarray, seed: int) -> np.ndarray:
     """Well-mixed 64-bit values of the keys for one seed."""
-    x = keys + np.uint64(seed) * _MIX
+    x = keys + np.uint64(seed * int(_MIX) % (1 << 64))
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
     return x ^ (x >> np.uint64(33))
