@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from playlens.llm.common import map_texts, stored, text_bytes
 from playlens.llm.words import word_hashes
 
-DEPTH = 5
+DEPTH = 6
+#: Weight of the distribution of the state below, for each different next symbol of a state.
+SMOOTHING = 2
 #: Bounds of what is broadcast: the states with the largest gain, and the most frequent words.
 MOST_STATES = 1 << 18
 FREQUENT_WORDS = 1 << 18
@@ -106,7 +108,8 @@ class SuffixTree:
             state = contexts[at] == pair >> np.uint64(8)
             own = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
             seen = np.where(pairs[own] == pair, counts[own], 0)
-            found = np.where(state, (seen + kinds[at] * found) / (totals[at] + kinds[at]), found)
+            weight = SMOOTHING * kinds[at]
+            found = np.where(state, (seen + weight * found) / (totals[at] + weight), found)
         return found
 
 
