@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.common import map_texts, stored, text_bytes
+from playlens.llm.common import id_type, stored, text_bytes
 from playlens.llm.words import word_hashes
 
 DEPTH = 6
@@ -105,39 +105,37 @@ class SuffixTree:
                 continue
             pair = grams & np.uint64((1 << 8 * (depth + 1)) - 1)
             at = np.minimum(np.searchsorted(contexts, pair >> np.uint64(8)), len(contexts) - 1)
-            state = contexts[at] == pair >> np.uint64(8)
+            state = np.flatnonzero(contexts[at] == pair >> np.uint64(8))
+            at, pair = at[state], pair[state]
             own = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
             seen = np.where(pairs[own] == pair, counts[own], 0)
             weight = SMOOTHING * kinds[at]
-            found = np.where(state, (seen + weight * found) / (totals[at] + weight), found)
+            found[state] = (seen + weight * found[state]) / (totals[at] + weight)
         return found
 
 
 class _Scorer:
-    """Sums log probabilities of texts; answers for frequent contexts are kept in a table of fixed size."""
+    """Log probabilities of packed symbols; answers for frequent contexts are kept in a table of fixed size."""
 
     def __init__(self, tree: SuffixTree):
         self.tree = tree
         self.keys = np.full(1 << _MEMO_BITS, ~np.uint64(0))
         self.logs = np.zeros(1 << _MEMO_BITS)
 
-    def __call__(self, text: bytes) -> float:
-        grams = _grams(text)
-        return float(sum(self._sum(grams[at:at + _CHUNK]) for at in range(0, len(grams), _CHUNK)))
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._logs(grams[at:at + _CHUNK]) for at in range(0, len(grams), _CHUNK)])
 
-    def _sum(self, grams: np.ndarray) -> float:
+    def _logs(self, grams: np.ndarray) -> np.ndarray:
         slots = grams * _FACTOR >> np.uint64(64 - _MEMO_BITS)
-        known = self.keys[slots] == grams
-        total = self.logs[slots[known]].sum()
-        if not known.all():
-            new, times = np.unique(grams[~known], return_counts=True)
-            logs = np.log10(self.tree.probabilities(new))
+        logs = self.logs[slots]
+        missed = np.flatnonzero(self.keys[slots] != grams)
+        if len(missed):
+            new, at = np.unique(grams[missed], return_inverse=True)
+            found = np.log10(self.tree.probabilities(new))
+            logs[missed] = found[at]
             slots = new * _FACTOR >> np.uint64(64 - _MEMO_BITS)
-            _, last = np.unique(slots[::-1], return_index=True)  # of two new keys for one slot, the later stays
-            last = len(slots) - 1 - last
-            self.keys[slots[last]], self.logs[slots[last]] = new[last], logs[last]
-            total += (logs * times).sum()
-        return total
+            self.keys[slots], self.logs[slots] = new, found  # of two new keys for one slot, the later stays
+        return logs
 
 
 def grow_tree(counts: DataFrame) -> SuffixTree:
@@ -171,18 +169,39 @@ def grow_tree(counts: DataFrame) -> SuffixTree:
     return SuffixTree([(t["key"].to_numpy().astype(np.int64).view(np.uint64), t["n"].to_numpy().astype(np.float64)) for t in tables])
 
 
-def _word_scorer(tree, frequent):
-    """Per text: tokens, the tree's score, and for the baseline the sums over frequent words and the hashes of the others."""
-    hashes, logs, known = frequent
-    score = _Scorer(tree)
+def _portions(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts in order, about ``_CHUNK`` bytes at a time, with the position of the first; a longer text comes alone."""
+    first, held, size = 0, [], 0
+    for at, value in enumerate(texts):
+        text = value.as_py()
+        if held and size + len(text) > _CHUNK:
+            yield first, held
+            first, held, size = at, [], 0
+        held.append(text)
+        size += len(text)
+    if held:
+        yield first, held
 
-    def of(text: bytes) -> tuple:
-        words = np.append(word_hashes(text.lower()), np.uint64(END))
-        at = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1) if len(hashes) else np.zeros(len(words), int)
-        hit = hashes[at] == words if len(hashes) else np.zeros(len(words), bool)
-        return len(words), score(text), float(logs[at[hit]].sum()), int(known[at[hit]].sum()), words[~hit].view(np.int64)
 
-    return of
+def _score(batches: Iterable[pa.RecordBatch], tree: SuffixTree, hashes: np.ndarray, logs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per text: tokens, the tree's score, and for the baseline the sums over frequent words and the hashes of the others."""
+    score = _Scorer(tree)
+    hashes, logs, frequent = np.append(hashes, np.uint64(END)), np.append(logs, 0.0), len(hashes)
+    for batch in batches:
+        for first, texts in _portions(batch.column(1)):
+            grams = [_grams(text) for text in texts]
+            words = [np.append(word_hashes(text.lower()), np.uint64(END)) for text in texts]
+            sizes = np.array([len(w) for w in words])
+            starts, every = np.cumsum(sizes) - sizes, np.concatenate(words)
+            at = np.searchsorted(hashes[:frequent], every)
+            hit = (at < frequent) & (hashes[at] == every)
+            known = np.add.reduceat(hit.astype(np.int64), starts)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(first, len(texts)), pa.array(sizes),
+                pa.array(np.add.reduceat(score(np.concatenate(grams)), np.cumsum([0, *map(len, grams[:-1])]))),
+                pa.array(np.add.reduceat(np.where(hit, logs[at], 0.0), starts)), pa.array(known),
+                pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes - known)).astype(np.int32), every[~hit].view(np.int64)),
+            ], ["doc_id", "n_tokens", "score", "frequent", "n_frequent", "rare"])
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -202,11 +221,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
     hashes = top["key"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    frequent = (hashes[order], np.log10((top["n"].to_numpy()[order] + 0.5) / below), np.ones(len(order), bool))
-    shared = spark.sparkContext.broadcast((grow_tree(counts.filter("gram").select("key", "n")), frequent))
-    scored = stored(map_texts(
-        docs, "n_tokens bigint, score double, frequent double, n_frequent bigint, rare array<bigint>",
-        lambda: _word_scorer(*shared.value)).withColumn("row", F.monotonically_increasing_id()), "scored")
+    shared = spark.sparkContext.broadcast((grow_tree(counts.filter("gram").select("key", "n")), hashes[order],
+                                           np.log10((top["n"].to_numpy()[order] + 0.5) / below)))
+    columns = f"doc_id {id_type(docs)}, n_tokens bigint, score double, frequent double, n_frequent bigint, rare array<bigint>"
+    scored = stored(text_bytes(docs).mapInArrow(lambda batches: _score(batches, *shared.value), columns).withColumn(
+        "row", F.monotonically_increasing_id()), "scored")
     share = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / below)
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row").agg(
         F.sum(share).alias("others"), F.count("n").alias("n_others"))
