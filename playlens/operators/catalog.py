@@ -49,13 +49,11 @@ def first_per_name(rows: DataFrame, order: str = "line_no") -> DataFrame:
 def pick_per_key(rows: DataFrame, key: str, order_cols: list[str], last: bool = False) -> DataFrame:
     """The row with the lowest (or highest) ``order_cols`` per ``key``.
 
-    A per-key minimum of the ordering struct, partially aggregated, then a
-    semi join back; rows tied on every ordering column are reduced to one.
+    One partial aggregation that carries the whole row, so ``rows`` is read
+    once; of rows tied on every ordering column one stays. Null keys give no row.
     """
-    agg = F.max if last else F.min
-    picked = rows.groupBy(key).agg(agg(F.struct(*order_cols)).alias("_o")).select(
-        key, *[F.col(f"_o.{c}").alias(c) for c in order_cols])
-    return rows.join(picked, [key, *order_cols], "left_semi").dropDuplicates([key])
+    best = (F.max_by if last else F.min_by)(F.struct(*rows.columns), F.struct(*order_cols))
+    return rows.filter(F.col(key).isNotNull()).groupBy(key).agg(best.alias("_row")).select("_row.*")
 
 
 def used_games(lines: DataFrame) -> DataFrame:
@@ -168,3 +166,14 @@ def tag_cloud(counts: DataFrame, round_no: int = 7, step: int = 50) -> DataFrame
         F.col("tag").alias("label"),
         F.col("number").alias("value"),
     )
+
+
+def tag_popularity(games: DataFrame, sales: DataFrame, playtimes: DataFrame) -> DataFrame:
+    """Per tag: the games that carry it, their purchases and the hours played in them.
+
+    ``games`` has ``(name, tag)`` rows, ``sales`` and ``playtimes`` one row per game.
+    """
+    tagged = games.select(F.col("name").alias("game"), "tag").distinct()
+    return tagged.join(sales, "game", "left").join(playtimes, "game", "left").groupBy("tag").agg(
+        F.count("game").alias("games"), F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("purchases"),
+        F.coalesce(F.sum("total_hours"), F.lit(0.0)).alias("hours"))

@@ -136,19 +136,23 @@ def top_in_neighbour(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def two_hop_reach(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Per vertex, the number of distinct other vertices within two hops along edge direction.
+    """Per vertex, about how many distinct other vertices lie within two hops along edge direction.
 
-    The two-hop pairs come from joining edges on their middle vertex; the
-    pairs a middle vertex contributes are its in-degree times its out-degree,
-    and AQE splits the join partition of a heavily followed middle vertex.
-    Pairs are de-duplicated before counting.
+    Each vertex has one distinct-count sketch of the vertices it points to;
+    sketches are merged along edges, so the work grows with the edges and not
+    with the pairs that meet at a hub. The standard error is 1.6%; counts of up
+    to a few hundred are nearly always exact.
     """
     e = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    first = e.select(F.col("src").alias("a"), F.col("dst").alias("m"))
-    second = e.select(F.col("src").alias("m"), F.col("dst").alias("b"))
-    two = first.join(second, "m").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    pairs = e.unionByName(two).filter(F.col("src") != F.col("dst")).distinct()
-    counts = pairs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("reach"))
+    direct = e.groupBy("src").agg(F.hll_sketch_agg("dst", 12).alias("found"))
+    onward = e.join(direct.withColumnRenamed("src", "dst"), "dst").select("src", "found")
+    reached = direct.unionByName(onward).groupBy("src").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("found")).alias("reach"))
+    # A vertex that one of its targets points back to has found itself.
+    mutual = e.join(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")), ["src", "dst"], "left_semi").select(
+        "src", F.lit(1).alias("itself")).distinct()
+    counts = reached.join(mutual, "src", "left").select(
+        F.col("src").alias("id"), (F.col("reach") - F.coalesce("itself", F.lit(0))).alias("reach"))
     return vertices.select("id").join(counts, "id", "left").select(
         "id", F.coalesce(F.col("reach"), F.lit(0)).cast("bigint").alias("reach"))
 

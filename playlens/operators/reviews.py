@@ -204,3 +204,11 @@ def reviewer_features(reviews: DataFrame) -> DataFrame:
     for v in values:
         complete = complete & v.isNotNull()
     return reviews.filter(complete).select("seq", F.array(*[v.cast("double") for v in values]).alias("features"))
+
+
+def communities(vertices: DataFrame, components: DataFrame) -> DataFrame:
+    """Vertices with their component and its number of players and games."""
+    members = vertices.select("id", "kind", "name").join(components, "id")
+    sizes = members.groupBy("component").agg(
+        F.count_if(F.col("kind") == "user").alias("players"), F.count_if(F.col("kind") == "game").alias("games"))
+    return members.join(sizes, "component").select("component", "id", "kind", "name", "players", "games")

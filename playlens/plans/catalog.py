@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators import catalog as cat
 from playlens.operators import leaderboard as lb
+from playlens.plans import activity
 from playlens.session import run_dir
 from playlens.sinks.files import read_csv, write_csv, write_json, write_parquet, write_text
 from playlens.sinks.sql import append_jdbc, read_jdbc
@@ -95,6 +96,11 @@ def tag_counts(spark: SparkSession, base: str) -> DataFrame:
     return cat.tag_counts(cat.explode_tags(_details(spark, base)))
 
 
+def tag_popularity(spark: SparkSession, base: str) -> DataFrame:
+    """Per user tag: games that carry it, purchases of these games and hours played in them."""
+    return cat.tag_popularity(explode_tags(spark, base), activity.game_sales(spark, base), activity.playtime_stats(spark, base))
+
+
 def tag_cloud(spark: SparkSession, base: str, round_no: int = 7, step: int = 50) -> DataFrame:
     """The leading ``round_no * step`` tags by count, ranked, for the dashboard tag cloud."""
     return cat.tag_cloud(tag_counts(spark, base), round_no, step)

@@ -71,10 +71,6 @@ SELECT (SELECT count(*) FROM verts) AS vertices, (SELECT count(*) FROM edges) AS
        (SELECT count(*) FROM edges WHERE src = dst) AS self_loops,
        (SELECT count(DISTINCT v.id) FROM verts v JOIN labels l ON v.id = l.id WHERE l.name IS NOT NULL)
          AS labelled_vertices"""
-FOLLOW_REACH_SQL = FOLLOW_EDGES_SQL + """
-, e AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
-r AS (SELECT src, dst FROM e UNION SELECT a.src, b.dst FROM e a JOIN e b ON a.dst = b.src WHERE a.src <> b.dst)
-SELECT v.id, count(r.dst) AS reach FROM verts v LEFT JOIN r ON v.id = r.src GROUP BY v.id"""
 FOLLOW_COMPONENTS_SQL = FOLLOW_EDGES_SQL.replace("WITH lines AS", "WITH RECURSIVE lines AS") + """
 , und AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
 reach(id, c) AS (SELECT id, id FROM verts UNION SELECT u.b, r.c FROM reach r JOIN und u ON u.a = r.id),
@@ -184,8 +180,8 @@ def follow_graph_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def follow_reach(spark: SparkSession, base: str) -> DataFrame:
-    """Per player, how many other players are within two follow hops: the reach
-    of what the player shares, counted over distinct players."""
+    """Per player, about how many other players are within two follow hops: the reach
+    of what the player shares, as a distinct count with a standard error of 1.6%."""
     edges = _edges(spark, base)
     return g.two_hop_reach(edges, g.vertices_of(edges))
 

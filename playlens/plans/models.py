@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayesModel
 from pyspark.ml.feature import IDFModel
@@ -92,6 +94,22 @@ def game_recommendations(spark: SparkSession, base: str, k: int = 20, seed: int
     return ml.recommend_games(ALSModel.load(f"{out}/als"), k)
 
 
+def player_recommendations(spark: SparkSession, base: str, players: Iterable[int] = (1,), k: int = 20,
+                           seed: int = SEED) -> DataFrame:
+    """The top k games, by name, of chosen players, from a model fitted on all ratings, saved and loaded again.
+
+    Only the chosen players are scored. Players without ratings give no rows.
+    """
+    out = run_dir(spark, "recommender_all")
+    write_parquet(_ratings(spark, base), f"{out}/ratings")
+    ratings = spark.read.parquet(f"{out}/ratings")
+    ml.fit_recommender(ratings, seed).write().save(f"{out}/als")
+    chosen = spark.createDataFrame([(player,) for player in set(players)], "user_id INT")
+    best = ml.recommend_games(ALSModel.load(f"{out}/als"), k, chosen)
+    names = ratings.groupBy("game_id").agg(F.min("game").alias("game"))
+    return best.join(names, "game_id").select("user_id", "rank", "game_id", "game", "prediction")
+
+
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
     return ml.labelled_corpus(read_table(spark, base, "review_corpus"))
 

@@ -198,6 +198,13 @@ def playtime_components(spark: SparkSession, base: str) -> DataFrame:
     return comp
 
 
+def playtime_communities(spark: SparkSession, base: str) -> DataFrame:
+    """Every player and game of the playtime graph by name, with its community and that community's size."""
+    kept_v, kept_e = _playtime_graph(spark, base)
+    comp, _ = g.connected_components(kept_e.select("src", "dst"), kept_v.select("id"))
+    return rv.communities(kept_v, comp)
+
+
 def store_graph_vertices(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Append the playtime-graph vertices as ``(verticeId, name)`` documents to ``target``
     (a new collection by default), skipping ids already stored, so a rerun adds nothing."""

@@ -75,6 +75,13 @@ def click_stream_counters(spark: SparkSession, base: str) -> DataFrame:
     return jobs.course_counters(spark, out)
 
 
+def click_stream_referrers(spark: SparkSession, base: str) -> DataFrame:
+    """Click feed as a stream: final counters per day, referring host and course, summed from per-batch deltas."""
+    out, ck = _paths(spark, "click_stream")
+    jobs.click_stream(stream_table(spark, base, "click_feed"), out, ck)
+    return jobs.referrer_counters(spark, out)
+
+
 def click_batch_counts(spark: SparkSession, base: str) -> DataFrame:
     """Click feed as a stream: each micro-batch's own clicks per day and course, keyed by
     batch id (the per-minute click report of the continuously running job)."""

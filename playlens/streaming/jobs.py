@@ -199,7 +199,11 @@ def batch_click_counts(spark: SparkSession, out: str) -> DataFrame:
 def referrer_counters(spark: SparkSession, out: str) -> DataFrame:
     """Referrer counter totals: the sum of all stored per-batch deltas."""
     deltas = read_batches(spark, f"{out}/referrer_deltas", "day DATE, host STRING, course_id INT, clicks BIGINT")
-    return deltas.groupBy("day", "host", "course_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+    totals = deltas.groupBy("day", "host", "course_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+    return totals.select(
+        "day", "host", "course_id",
+        F.concat_ws("_", F.date_format("day", "yyyyMMdd"), "host", F.col("course_id").cast("string")).alias("row_key"),
+        "clicks")
 
 
 # ------------------------------------------------------------------ films
