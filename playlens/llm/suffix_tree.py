@@ -15,11 +15,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.common import id_type, stored, text_bytes
-from playlens.llm.words import word_hashes
+from playlens.llm.repeated_words import packed_rows, unpacked
+from playlens.llm.words import mix, word_hashes
 
 DEPTH = 6
 #: Weight of the distribution of the state below, for each different next symbol of a state.
@@ -32,13 +34,24 @@ _CHUNK = 1 << 21
 _PAD = b"\n" * DEPTH
 _MEMO_BITS = 21
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_CONTEXT = np.uint64((1 << 8 * (DEPTH + 1)) - 256)
+#: Depths at which counts are dealt out again: contexts with equal newest symbols meet in one task.
+ROUNDS = ((DEPTH, 3), (3, 1), (1, 0))
 
 
 def _grams(text: bytes) -> np.ndarray:
-    """Every symbol with the ``DEPTH`` symbols before it, packed into one number, the newest lowest."""
-    symbols = _PAD + b" ".join(text.lower().split()) + b"\n"
-    eights = np.ndarray(len(symbols) - DEPTH, ">u8", symbols + bytes(7 - DEPTH), strides=(1,))
-    return eights.astype(np.uint64) >> np.uint64(8 * (7 - DEPTH))
+    """Every symbol after its context, packed into one number: the newest context symbol highest, the symbol itself lowest.
+
+    Sorted like this, all contexts that share a suffix are neighbours.
+    """
+    symbols = bytes(7 - DEPTH) + _PAD + b" ".join(text.lower().split()) + b"\n"
+    eights = np.ndarray(len(symbols) - 7, "<u8", symbols, strides=(1,))
+    return eights & _CONTEXT | eights >> np.uint64(56)
+
+
+def _at_depth(grams: np.ndarray, depth: int) -> np.ndarray:
+    """The same symbols after only the newest ``depth`` symbols of their contexts."""
+    return grams >> np.uint64(8 * (DEPTH + 1 - depth)) << np.uint64(8) | grams & np.uint64(255)
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +59,22 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dealt(gram: bool, keys: np.ndarray, counts: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket, with its keys and their counts packed; single rows for each key would cost far more."""
+    order = np.argsort(buckets.astype(np.uint16), kind="stable")
+    starts = np.flatnonzero(np.diff(buckets[order].astype(np.int32), prepend=-1))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(starts), gram)), pa.array(buckets[order][starts].astype(np.int64)),
+         packed_rows(keys[order], starts, 8), packed_rows(counts[order], starts, 8)], ["gram", "bucket", "keys", "counts"])
+
+
+def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts of all rows of a packed batch."""
+    keys, counts = (unpacked(batch.column(batch.schema.get_field_index(c)), 8)[0] for c in ("keys", "counts"))
+    return keys, counts.astype(np.int64)
+
+
+def _count(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """One task's counts of packed symbols (``gram`` true) and of word hashes."""
     def emptied(gram: bool) -> None:
         if waiting[gram]:
@@ -72,17 +100,42 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         emptied(gram)
         if done[gram]:
             keys, counts = _summed(done[gram])
-            for at in range(0, len(keys), 1 << 16):
-                part = keys[at:at + (1 << 16)].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(part), gram)), pa.array(part), pa.array(counts[at:at + (1 << 16)])],
-                    ["gram", "key", "n"])
+            yield _dealt(gram, keys, counts, mix(keys) % np.uint64(buckets))
+
 
+def _total(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The sum of the counts of each key, dealt by the newest symbols of the contexts; all counts of a key are in one task."""
+    parts: dict[bool, list] = {True: [], False: []}
+    for batch in batches:
+        grams = batch.column(0).to_numpy(zero_copy_only=False)
+        for gram, found in parts.items():
+            if (grams == gram).any():
+                found.append(_pairs(batch.filter(pa.array(grams == gram))))
+            if len(found) > 16:
+                found[:] = [_summed(found)]
+    for gram, found in parts.items():
+        if found:
+            keys, counts = _summed(found)
+            yield _dealt(gram, keys, counts, mix(keys >> np.uint64(8 * (DEPTH + 1 - ROUNDS[0][1]))) % np.uint64(buckets))
+
+
+def _single(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, counts = _pairs(batch)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
-def count_corpus(docs: DataFrame) -> DataFrame:
-    """``(gram, key, n)`` over all whole texts: occurrences of packed symbols and of words."""
-    return text_bytes(docs).mapInArrow(_count, "gram boolean, key bigint, n bigint").groupBy("gram", "key").agg(
-        F.sum("n").alias("n"))
+
+def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Occurrences over all whole texts: packed symbols by bucket, and ``(key, n)`` of the words.
+
+    Every task sends one count for each of its keys, so no key is hot.
+    """
+    buckets = min(1 << 16, 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    columns = "gram boolean, bucket bigint, keys binary, counts binary"
+    found = stored(text_bytes(docs).mapInArrow(lambda batches: _count(batches, buckets), columns).repartition("bucket")
+                   .mapInArrow(lambda batches: _total(batches, buckets), columns), "counts")
+    words = found.filter("NOT gram").select("keys", "counts").mapInArrow(_single, "key bigint, n bigint")
+    return found.filter("gram").select("bucket", "keys", "counts"), stored(words, "words")
 
 
 class SuffixTree:
@@ -103,7 +156,7 @@ class SuffixTree:
         for depth, (pairs, counts, contexts, totals, kinds) in enumerate(self.levels):
             if not len(pairs):
                 continue
-            pair = grams & np.uint64((1 << 8 * (depth + 1)) - 1)
+            pair = _at_depth(grams, depth)
             at = np.minimum(np.searchsorted(contexts, pair >> np.uint64(8)), len(contexts) - 1)
             state = np.flatnonzero(contexts[at] == pair >> np.uint64(8))
             at, pair = at[state], pair[state]
@@ -138,35 +191,74 @@ class _Scorer:
         return logs
 
 
-def grow_tree(counts: DataFrame) -> SuffixTree:
-    """Build the tree from ``(key, n)`` counts of packed symbols.
+def _states(batches: Iterable[pa.RecordBatch], deepest: int, last: int) -> Iterator[pa.RecordBatch]:
+    """The contexts of ``deepest`` down to ``last + 1`` symbols that stay, and all of ``last`` symbols, without a gain."""
+    parts = [_pairs(batch) for batch in batches if batch.num_rows]
+    if not parts:
+        return
+    keys, counts = _summed(parts)
+    pairs = keys.view(np.int64)
+    for depth in range(deepest, last - 1, -1):
+        logs, starts = _own_logs(pairs, counts)
+        kinds = np.diff(np.append(starts, len(pairs)))
+        if depth > last:
+            shorter, at = np.unique(pairs >> 16 << 8 | pairs & 255, return_inverse=True)
+            sums = np.bincount(at, counts).astype(np.int64)
+            gains = np.add.reduceat(counts * (logs - _own_logs(shorter, sums)[0][at]), starts)
+            kept = gains > kinds
+        else:
+            gains, kept = np.full(len(starts), np.nan), np.full(len(starts), True)
+        if kept.any():
+            rows, first = np.repeat(kept, kinds), np.cumsum(kinds[kept]) - kinds[kept]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(first), depth, np.int32)), pa.array(pairs[starts[kept]] >> 8), pa.array(gains[kept], from_pandas=True),
+                 packed_rows(pairs[rows], first, 8), packed_rows(counts[rows], first, 8)],
+                ["depth", "context", "gain", "keys", "counts"])
+        if depth > last:
+            pairs, counts = shorter, sums
+
+
+def _own_logs(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of each pair's symbol in its context, and where each context starts; pairs are sorted."""
+    starts = np.flatnonzero(np.diff(pairs >> 8, prepend=-1))
+    totals = np.repeat(np.add.reduceat(counts, starts), np.diff(np.append(starts, len(pairs))))
+    return np.log(counts / totals), starts
+
+
+def _largest(rows: DataFrame, column: str, most: int) -> DataFrame:
+    """The rows with the largest values, up to ``most``; of values within one percent of the last, all or none stay."""
+    step = F.floor(F.log(column) * 100)
+    for last, n in rows.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        most -= n
+        if most < 0:
+            return rows.filter(step > last)
+    return rows
+
+
+def grow_tree(grams: DataFrame) -> SuffixTree:
+    """Build the tree from the counts of packed symbols.
 
     A context stays if the log-likelihood that its own distribution gains over
     its suffix's exceeds its number of next symbols. Of more than
-    ``MOST_STATES`` such contexts, those with the largest gain stay.
+    ``MOST_STATES`` such contexts, those with the largest gain stay. A context
+    and all its extensions are judged in one task, so counts move once for
+    each of the ``ROUNDS``, and after the first only those of short contexts.
     """
-    levels = [counts]
-    for depth in range(DEPTH - 1, -1, -1):
-        below = F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("key")
-        levels.append(levels[-1].select(below, "n").groupBy("key").agg(F.sum("n").alias("n")))
-    levels = [stored(level.select(F.shiftright("key", 8).alias("context"), "key", "n"), f"depth{DEPTH - k}")
-              for k, level in enumerate(levels)][::-1]
-    logs = [level.join(level.groupBy("context").agg(F.sum("n").alias("total")), "context")
-            .withColumn("log", F.log(F.col("n") / F.col("total"))) for level in levels]
-    gains = None
-    for depth in range(1, DEPTH + 1):
-        shorter = F.col("key").bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("short")
-        gained = logs[depth].select("context", "n", "log", shorter).join(
-            logs[depth - 1].select(F.col("key").alias("short"), F.col("log").alias("less")), "short").groupBy("context").agg(
-            F.sum(F.col("n") * (F.col("log") - F.col("less"))).alias("gain"), F.count(F.lit(1)).alias("kinds"))
-        states = gained.filter("gain > kinds").select(F.lit(depth).alias("depth"), "context", "gain")
-        gains = states if gains is None else gains.unionByName(states)
-    kept = stored(gains.orderBy(F.desc("gain"), "depth", "context").limit(MOST_STATES), "states")
-    found = [levels[0].select("key", "n")] + [
-        levels[depth].join(kept.filter(F.col("depth") == depth), "context", "left_semi").select("key", "n")
-        for depth in range(1, DEPTH + 1)]
-    tables = [level.toArrow() for level in found]
-    return SuffixTree([(t["key"].to_numpy().astype(np.int64).view(np.uint64), t["n"].to_numpy().astype(np.float64)) for t in tables])
+    found = None
+    for deepest, last in ROUNDS:
+        states = stored(grams.repartition("bucket").select("keys", "counts").mapInArrow(
+            lambda batches, ends=(deepest, last): _states(batches, *ends),
+            "depth int, context bigint, gain double, keys binary, counts binary"), f"states{deepest}")
+        rest = states.filter("gain IS NULL")
+        grams = rest.select(F.shiftright("context", 8 * (last - dict(ROUNDS).get(last, 0))).alias("bucket"), "keys", "counts")
+        judged = states.filter("gain IS NOT NULL")
+        found = judged if found is None else found.unionByName(judged)
+    kept = _largest(found, "gain", MOST_STATES).unionByName(rest).toArrow().combine_chunks().to_batches()
+    levels = [(np.empty(0, np.uint64), np.empty(0))] * (DEPTH + 1)
+    for depth in range(DEPTH + 1) if kept else ():
+        keys, counts = _pairs(kept[0].filter(pc.equal(kept[0]["depth"], depth)))
+        levels[depth] = keys, counts.astype(np.float64)
+    return SuffixTree(levels)
 
 
 def _portions(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
@@ -214,14 +306,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts. Repeated rows are scored each for itself.
     """
     spark = docs.sparkSession
-    counts = stored(count_corpus(training), "counts")
-    words = counts.filter("NOT gram").select("key", "n")
+    grams, words = count_corpus(training)
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("key")).first()
     below = total + 0.5 * (kinds + 1)
-    top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
+    top = _largest(words, "n", FREQUENT_WORDS).toArrow()
     hashes = top["key"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    shared = spark.sparkContext.broadcast((grow_tree(counts.filter("gram").select("key", "n")), hashes[order],
+    shared = spark.sparkContext.broadcast((grow_tree(grams), hashes[order],
                                            np.log10((top["n"].to_numpy()[order] + 0.5) / below)))
     columns = f"doc_id {id_type(docs)}, n_tokens bigint, score double, frequent double, n_frequent bigint, rare array<bigint>"
     scored = stored(text_bytes(docs).mapInArrow(lambda batches: _score(batches, *shared.value), columns).withColumn(

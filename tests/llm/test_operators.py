@@ -171,9 +171,9 @@ def test_next_symbols_sum_to_one():
     grams, counts = np.unique(suffix_tree._grams(text), return_counts=True)
     levels = []
     for depth in range(suffix_tree.DEPTH + 1):
-        keys, at = np.unique(grams & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+        keys, at = np.unique(suffix_tree._at_depth(grams, depth), return_inverse=True)
         levels.append((keys, np.bincount(at, counts)))
-    after = np.array([int.from_bytes(b" the") << 8 | symbol for symbol in range(256)], np.uint64)
+    after = np.array([int.from_bytes(b"eht ac") << 8 | symbol for symbol in range(256)], np.uint64)
     assert suffix_tree.SuffixTree(levels).probabilities(after).sum() == pytest.approx(1)
 
 
