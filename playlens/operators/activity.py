@@ -87,11 +87,23 @@ def first_appearance_ids(records: DataFrame, key: str, id_col: str, order: str =
     return dense_ids(firsts, [f"first_{order}"], id_col).withColumn(id_col, F.col(id_col).cast("int"))
 
 
+def shortest_decimal(number: Column) -> Column:
+    """The shortest decimal text that reads back to the same double.
+
+    Some Java versions print 2e23 as 1.9999999999999998E23; numbers with an
+    exponent are therefore also written with one digit less.
+    """
+    plain = number.cast("string")
+    rounded = F.regexp_replace(F.format_string("%.15e", number), r"(\.\d+?)0*e\+?(-?)0*(\d+)$", "$1E$2$3")
+    shorter = plain.contains("E") & (F.length(rounded) < F.length(plain)) & (rounded.try_cast("double") == number)
+    return F.when(shorter, rounded).otherwise(plain)
+
+
 def feed_lines(records: DataFrame) -> DataFrame:
     """Tab-separated feed lines that the activity parser reads back to the same records.
 
     A NULL field becomes an empty field (``concat_ws`` would skip it).
     """
-    duration = F.coalesce(F.col("duration").cast("string"), F.lit(""))
+    duration = F.coalesce(shortest_decimal(F.col("duration")), F.lit(""))
     cols = [F.coalesce(F.col(c), F.lit("")) for c in ("user", "game", "behavior")]
     return records.select("seq", F.concat_ws("\t", *cols, duration).alias("line"))

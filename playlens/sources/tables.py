@@ -36,6 +36,7 @@ SCHEMAS = {
     "player_labels": EDGE_LINE_SCHEMA,
     "review_corpus": CORPUS_SCHEMA,
     "store_pages": PAGE_SCHEMA,
+    "topseller_pages": PAGE_SCHEMA,
     "api_responses": RESPONSE_SCHEMA,
     "api_reviews": API_REVIEW_SCHEMA,
     "scraped_reviews": SCRAPED_REVIEW_SCHEMA,
