@@ -35,6 +35,8 @@ _PAD = b"\n" * DEPTH
 _MEMO_BITS = 21
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _CONTEXT = np.uint64((1 << 8 * (DEPTH + 1)) - 256)
+#: Counts travel in so many blocks at most from each task, whatever the number of tasks that take them.
+BUCKETS = np.uint64(1 << 12)
 #: Depths at which counts are dealt out again: contexts with equal newest symbols meet in one task.
 ROUNDS = ((DEPTH, 3), (3, 1), (1, 0))
 
@@ -74,7 +76,7 @@ def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return keys, counts.astype(np.int64)
 
 
-def _count(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's counts of packed symbols (``gram`` true) and of word hashes."""
     def emptied(gram: bool) -> None:
         if waiting[gram]:
@@ -100,10 +102,10 @@ def _count(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
         emptied(gram)
         if done[gram]:
             keys, counts = _summed(done[gram])
-            yield _dealt(gram, keys, counts, mix(keys) % np.uint64(buckets))
+            yield _dealt(gram, keys, counts, mix(keys) % BUCKETS)
 
 
-def _total(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sum of the counts of each key, dealt by the newest symbols of the contexts; all counts of a key are in one task."""
     parts: dict[bool, list] = {True: [], False: []}
     for batch in batches:
@@ -116,7 +118,7 @@ def _total(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
     for gram, found in parts.items():
         if found:
             keys, counts = _summed(found)
-            yield _dealt(gram, keys, counts, mix(keys >> np.uint64(8 * (DEPTH + 1 - ROUNDS[0][1]))) % np.uint64(buckets))
+            yield _dealt(gram, keys, counts, mix(keys >> np.uint64(8 * (DEPTH + 1 - ROUNDS[0][1]))) % BUCKETS)
 
 
 def _single(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,10 +132,9 @@ def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Every task sends one count for each of its keys, so no key is hot.
     """
-    buckets = min(1 << 16, 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     columns = "gram boolean, bucket bigint, keys binary, counts binary"
-    found = stored(text_bytes(docs).mapInArrow(lambda batches: _count(batches, buckets), columns).repartition("bucket")
-                   .mapInArrow(lambda batches: _total(batches, buckets), columns), "counts")
+    found = stored(text_bytes(docs).mapInArrow(lambda batches: _count(batches), columns).repartition("bucket")
+                   .mapInArrow(lambda batches: _total(batches), columns), "counts")
     words = found.filter("NOT gram").select("keys", "counts").mapInArrow(_single, "key bigint, n bigint")
     return found.filter("gram").select("bucket", "keys", "counts"), stored(words, "words")
 
