@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.llm import byte_pairs, exact_copies, languages, mixing, simhash
-from playlens.llm.common import stored
+from playlens.llm.common import stored, with_row_keys
 from playlens.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents with a clear language."""
-    return languages.drop_unclear_languages(docs)
+    """Documents with a clear language, each row with a key by which the next stages keep or drop it."""
+    return languages.drop_unclear_languages(with_row_keys(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

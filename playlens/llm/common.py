@@ -13,6 +13,7 @@ from playlens.session import run_dir
 HOT_ROWS = 10_000
 HOT_GROUPS = 1_000
 HOT_PARTS = 64
+ROW_KEY = "_row_key"
 
 
 def id_type(docs: DataFrame) -> str:
@@ -80,15 +81,19 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     return left.join(right, [key, "_part"], "left").drop("_part")
 
 
-def keep_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, one for each id; all columns stay.
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row, whatever its ``doc_id``; keys hold once the rows are stored."""
+    return docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
-    A null id matches a null id. Where several rows carry one id, one of them
-    stays; only such rows are moved to compare them.
+
+def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``choose`` returns, once for each time it returns them; all columns stay.
+
+    ``choose`` gets the rows with unique ids: pairs of ``doc_id`` and row key,
+    which sort as ``doc_id`` does, null first. So rows with a null or repeated
+    id are judged each for itself. Rows without stored keys are stored with
+    new ones.
     """
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    rows = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows"))
-    wanted = rows.join(ids.select("doc_id").distinct(), same, "left_semi")
-    kept = docs.join(wanted.hint("merge"), same)
-    repeated = kept.filter("_rows > 1").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.filter("_rows = 1").select(docs.columns).unionByName(repeated)
+    rows = docs if ROW_KEY in docs.columns else stored(with_row_keys(docs), "documents")
+    chosen = choose(rows.withColumn("doc_id", F.struct("doc_id", ROW_KEY))).select(F.col("doc_id")[ROW_KEY].alias(ROW_KEY))
+    return rows.join(chosen.hint("merge"), ROW_KEY).select(docs.columns)

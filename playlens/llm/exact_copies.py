@@ -78,7 +78,7 @@ def find_copies(docs: DataFrame, in_snapshot: Column | None = None) -> DataFrame
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept."""
-    return keep_rows(docs, find_copies(docs).filter("kept"))
+    return keep_rows(docs, lambda rows: find_copies(rows).filter("kept"))
 
 
 def copy_report(docs: DataFrame) -> DataFrame:

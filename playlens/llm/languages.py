@@ -14,11 +14,12 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.common import keep_rows, map_texts
+from playlens.llm.common import map_texts
 
 FEATURES = 1 << 15
 SWITCH_PENALTY = 20.0
@@ -183,5 +184,11 @@ def drop_unclear_languages(docs: DataFrame, least_score: float = LEAST_SCORE) ->
     Rejected are null texts, texts without letters, and texts of which no
     language is sure of at least ``least_score``: a mixture or noise.
     """
-    labelled = label_languages(docs, learn_languages(docs))
-    return keep_rows(docs, labelled.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)))
+    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs))
+
+    @F.pandas_udf("boolean")
+    def is_clear(texts: pd.Series) -> pd.Series:
+        found = (shared.value.label(text)[1:] for text in texts)
+        return pd.Series([lang != UNKNOWN and score >= least_score for lang, score in found], dtype=bool)
+
+    return docs.filter(is_clear(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")))

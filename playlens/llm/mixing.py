@@ -125,4 +125,4 @@ def _prefix(rows: DataFrame, seed: int) -> DataFrame:
 
 def mix_documents(docs: DataFrame, share: float = 0.8) -> DataFrame:
     """``docs`` cut down to the mixture, each document at most once, all columns kept."""
-    return keep_rows(docs, mix_sources(docs, share, epochs=1))
+    return keep_rows(docs, lambda rows: mix_sources(rows, share, epochs=1))

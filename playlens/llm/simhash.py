@@ -126,7 +126,7 @@ def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_B
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id; all columns kept."""
-    return keep_rows(docs, near_groups(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return keep_rows(docs, lambda rows: near_groups(rows).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def near_copy_report(docs: DataFrame) -> DataFrame:

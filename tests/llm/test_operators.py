@@ -13,6 +13,8 @@ import pytest
 from playlens.llm import (byte_pairs, exact_copies, fuse_filters, languages, mixing, private_data, repeated_bytes,
                           repeated_words, simhash, sketches, suffix_tree)
 
+from .conftest import PASSAGE
+
 REPORTS = [simhash.near_copy_report, repeated_words.repeated_words_report, exact_copies.copy_report,
            repeated_bytes.repeated_bytes_report, private_data.private_data_report, suffix_tree.score_report,
            languages.language_report, byte_pairs.token_digests, sketches.edit_report]
@@ -44,8 +46,19 @@ def test_exact_copies(odd_rows, odd_docs):
 
 
 def test_repeated_rows_stay_once(awkward_docs):
-    kept = [r.doc_id for r in exact_copies.drop_copies(awkward_docs).collect()]
-    assert sorted(k for k in kept if k is not None) == [1, 2, 3]
+    kept = [(r.doc_id, r.text) for r in exact_copies.drop_copies(awkward_docs).collect()]
+    assert sorted(kept, key=str) == [(1, PASSAGE), (2, "another text"), (2, "one text"), (3, None)]
+
+
+@pytest.mark.parametrize("keep", [languages.drop_unclear_languages, exact_copies.drop_copies, simhash.drop_near_copies,
+                                  lambda docs: mixing.mix_documents(docs, share=1.0)],
+                         ids=["languages", "exact copies", "near copies", "mixture"])
+def test_different_texts_stay_whatever_their_ids(spark, keep):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(30)]
+    rows = [([None, 7, k][k % 3], text, "en", "s") for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").repartition(3)
+    assert sorted(map(tuple, keep(docs).collect()), key=str) == sorted(rows, key=str)
 
 
 def test_filters_hold_all_their_keys():
