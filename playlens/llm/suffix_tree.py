@@ -5,8 +5,9 @@ a line end. A context of up to ``DEPTH`` bytes becomes a state only if its
 next-symbol distribution diverges from that of its own suffix by more than its
 extra parameters cost. Each symbol is scored in the longest state that its
 past ends with; a state's distribution is smoothed with that of the state
-below it. Counts cover the whole training corpus, and words are counted beside
-them for the unigram baseline.
+below it. The most frequent states travel to the texts; symbols whose past ends
+with any other state travel to the stored states. Counts cover the whole
+training corpus, and words are counted beside them for the unigram baseline.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,9 @@ from playlens.llm.words import mix, word_hashes
 DEPTH = 6
 #: Weight of the distribution of the state below, for each different next symbol of a state.
 SMOOTHING = 2
-#: Bounds of what is broadcast: the states with the largest gain, and the most frequent words.
+#: Bounds of what is broadcast: the most frequent states and words, and the bits that mark all other states.
 MOST_STATES = 1 << 18
+MARKS = 1 << 26
 FREQUENT_WORDS = 1 << 18
 END = 0  # stands for a text's end among the word hashes
 _CHUNK = 1 << 21
@@ -37,8 +40,11 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _CONTEXT = np.uint64((1 << 8 * (DEPTH + 1)) - 256)
 #: Counts travel in so many blocks at most from each task, whatever the number of tasks that take them.
 BUCKETS = np.uint64(1 << 12)
+ROW_BUCKETS = np.uint64(1 << 8)
 #: Depths at which counts are dealt out again: contexts with equal newest symbols meet in one task.
 ROUNDS = ((DEPTH, 3), (3, 1), (1, 0))
+#: States of fewer symbols are always broadcast; longer ones are stored by their newest ``FAMILY`` symbols.
+FAMILY = 3
 
 
 def _grams(text: bytes) -> np.ndarray:
@@ -139,11 +145,19 @@ def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found.filter("gram").select("bucket", "keys", "counts"), stored(words, "words")
 
 
+def _places(contexts: np.ndarray, depth: int | np.ndarray) -> np.ndarray:
+    """The bit that marks each context of ``depth`` symbols."""
+    return mix(contexts | np.asarray(depth, np.uint64) << np.uint64(56)) % np.uint64(MARKS)
+
+
 class SuffixTree:
-    """States by depth: for each level the packed (context, next) pairs and the contexts, with their counts."""
+    """States by depth: for each level the packed (context, next) pairs and the contexts, with their counts.
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self.levels = []
+    ``marks`` has a bit for every state that is stored elsewhere, if there are such.
+    """
+
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], marks: np.ndarray | None = None):
+        self.levels, self.marks = [], marks
         for pairs, counts in levels:
             order = np.argsort(pairs)
             pairs, counts = pairs[order], counts[order]
@@ -167,9 +181,20 @@ class SuffixTree:
             found[state] = (seen + weight * found[state]) / (totals[at] + weight)
         return found
 
+    def elsewhere(self, grams: np.ndarray) -> np.ndarray:
+        """Whether a state stored elsewhere may end the past of each packed symbol; never false where one does."""
+        found = np.zeros(len(grams), bool)
+        for depth in range(FAMILY, DEPTH + 1) if self.marks is not None else ():
+            at = _places(_at_depth(grams, depth) >> np.uint64(8), depth)
+            found |= (self.marks[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return found
+
 
 class _Scorer:
-    """Log probabilities of packed symbols; answers for frequent contexts are kept in a table of fixed size."""
+    """Log probabilities of packed symbols, NaN where states stored elsewhere may count.
+
+    Answers for frequent contexts are kept in a table of fixed size.
+    """
 
     def __init__(self, tree: SuffixTree):
         self.tree = tree
@@ -185,7 +210,7 @@ class _Scorer:
         missed = np.flatnonzero(self.keys[slots] != grams)
         if len(missed):
             new, at = np.unique(grams[missed], return_inverse=True)
-            found = np.log10(self.tree.probabilities(new))
+            found = np.where(self.tree.elsewhere(new), np.nan, np.log10(self.tree.probabilities(new)))
             logs[missed] = found[at]
             slots = new * _FACTOR >> np.uint64(64 - _MEMO_BITS)
             self.keys[slots], self.logs[slots] = new, found  # of two new keys for one slot, the later stays
@@ -193,7 +218,7 @@ class _Scorer:
 
 
 def _states(batches: Iterable[pa.RecordBatch], deepest: int, last: int) -> Iterator[pa.RecordBatch]:
-    """The contexts of ``deepest`` down to ``last + 1`` symbols that stay, and all of ``last`` symbols, without a gain."""
+    """The contexts of ``deepest`` down to ``last + 1`` symbols that stay, and all of ``last`` symbols, without ``n``."""
     parts = [_pairs(batch) for batch in batches if batch.num_rows]
     if not parts:
         return
@@ -208,13 +233,14 @@ def _states(batches: Iterable[pa.RecordBatch], deepest: int, last: int) -> Itera
             gains = np.add.reduceat(counts * (logs - _own_logs(shorter, sums)[0][at]), starts)
             kept = gains > kinds
         else:
-            gains, kept = np.full(len(starts), np.nan), np.full(len(starts), True)
+            kept = np.full(len(starts), True)
         if kept.any():
             rows, first = np.repeat(kept, kinds), np.cumsum(kinds[kept]) - kinds[kept]
+            seen = pa.array(np.add.reduceat(counts, starts)[kept]) if depth > last else pa.nulls(len(first), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(first), depth, np.int32)), pa.array(pairs[starts[kept]] >> 8), pa.array(gains[kept], from_pandas=True),
+                [pa.array(np.full(len(first), depth, np.int32)), pa.array(pairs[starts[kept]] >> 8), seen,
                  packed_rows(pairs[rows], first, 8), packed_rows(counts[rows], first, 8)],
-                ["depth", "context", "gain", "keys", "counts"])
+                ["depth", "context", "n", "keys", "counts"])
         if depth > last:
             pairs, counts = shorter, sums
 
@@ -226,40 +252,132 @@ def _own_logs(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.log(counts / totals), starts
 
 
-def _largest(rows: DataFrame, column: str, most: int) -> DataFrame:
-    """The rows with the largest values, up to ``most``; of values within one percent of the last, all or none stay."""
-    step = F.floor(F.log(column) * 100)
+def _most_frequent(rows: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows with the largest ``n``, up to ``most``, and the others, if any; values within one percent stay together."""
+    step = F.floor(F.log("n") * 100)
     for last, n in rows.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
         most -= n
         if most < 0:
-            return rows.filter(step > last)
-    return rows
+            return rows.filter(step > last), rows.filter(step <= last)
+    return rows, None
+
+
+def _marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The marks of states, as bits of 64-bit words."""
+    for batch in batches:
+        at = _places(batch.column(1).to_numpy().view(np.uint64), batch.column(0).to_numpy())
+        bits = np.uint64(1) << (at & np.uint64(63))
+        yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array(bits.view(np.int64))], ["word", "bits"])
 
 
-def grow_tree(grams: DataFrame) -> SuffixTree:
-    """Build the tree from the counts of packed symbols.
+def grow_tree(grams: DataFrame) -> tuple[SuffixTree, DataFrame | None]:
+    """Build the tree from the counts of packed symbols: the part to broadcast, and all long states if that lacks some.
 
     A context stays if the log-likelihood that its own distribution gains over
-    its suffix's exceeds its number of next symbols. Of more than
-    ``MOST_STATES`` such contexts, those with the largest gain stay. A context
-    and all its extensions are judged in one task, so counts move once for
-    each of the ``ROUNDS``, and after the first only those of short contexts.
+    its suffix's exceeds its number of next symbols. Of the contexts of at
+    least ``FAMILY`` symbols, the ``MOST_STATES`` most frequent are broadcast,
+    and the others are marked. A context and all its extensions are judged in
+    one task, so counts move once for each of the ``ROUNDS``, and after the
+    first only those of short contexts.
     """
     found = None
     for deepest, last in ROUNDS:
         states = stored(grams.repartition("bucket").select("keys", "counts").mapInArrow(
             lambda batches, ends=(deepest, last): _states(batches, *ends),
-            "depth int, context bigint, gain double, keys binary, counts binary"), f"states{deepest}")
-        rest = states.filter("gain IS NULL")
+            "depth int, context bigint, n bigint, keys binary, counts binary"), f"states{deepest}")
+        rest = states.filter("n IS NULL")
         grams = rest.select(F.shiftright("context", 8 * (last - dict(ROUNDS).get(last, 0))).alias("bucket"), "keys", "counts")
-        judged = states.filter("gain IS NOT NULL")
+        judged = states.filter("n IS NOT NULL")
         found = judged if found is None else found.unionByName(judged)
-    kept = _largest(found, "gain", MOST_STATES).unionByName(rest).toArrow().combine_chunks().to_batches()
+    long = found.filter(F.col("depth") >= FAMILY)
+    frequent, others = _most_frequent(long, MOST_STATES)
+    marks = None
+    if others is not None:
+        bits = others.select("depth", "context").mapInArrow(_marked, "word bigint, bits bigint").groupBy("word").agg(
+            F.bit_or("bits").alias("bits")).toArrow()
+        marks = np.zeros(MARKS >> 6, np.uint64)
+        marks[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    short = found.filter(F.col("depth") < FAMILY).unionByName(rest)
+    kept = frequent.unionByName(short).toArrow().combine_chunks().to_batches()
     levels = [(np.empty(0, np.uint64), np.empty(0))] * (DEPTH + 1)
     for depth in range(DEPTH + 1) if kept else ():
         keys, counts = _pairs(kept[0].filter(pc.equal(kept[0]["depth"], depth)))
         levels[depth] = keys, counts.astype(np.float64)
-    return SuffixTree(levels)
+    return SuffixTree(levels, marks), None if others is None else long
+
+
+def _family(grams: np.ndarray) -> np.ndarray:
+    """The bucket of each packed symbol by the newest ``FAMILY`` symbols of its context."""
+    return mix(grams >> np.uint64(8 * (DEPTH + 1 - FAMILY))) % BUCKETS
+
+
+def _dealt_states(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's states by family; the depth is the highest byte of each key."""
+    parts = []
+    for batch in batches:
+        (pairs, at), (counts, _) = (unpacked(batch.column(k), 8) for k in (1, 2))
+        depths = batch.column(0).to_numpy()[at].astype(np.uint64)
+        parts.append((pairs | depths << np.uint64(56), counts, _family(pairs >> np.uint64(8) << np.uint64(8) * (DEPTH + 1 - depths))))
+    if parts:
+        yield _dealt(False, *map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _dealt_symbols(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's symbols that need stored states, by family, each with the row of its text."""
+    parts, held = [], 0
+    for batch in batches:
+        grams, at = unpacked(batch.column(1), DEPTH + 1)
+        parts.append((grams, batch.column(0).to_numpy()[at], _family(grams)))
+        held += len(grams)
+        if held >= _CHUNK:
+            yield _dealt(True, *map(np.concatenate, zip(*parts, strict=True)))
+            parts, held = [], 0
+    if held:
+        yield _dealt(True, *map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _scored_by_family(batches: Iterable[pa.RecordBatch], tree: SuffixTree) -> Iterator[pa.RecordBatch]:
+    """For the texts of one task's symbols the sums of their log probabilities, from all states of their families."""
+    parts: dict[bool, list] = {True: [], False: []}
+    for batch in batches:
+        symbols = batch.column(0).to_numpy(zero_copy_only=False)
+        for kind, found in parts.items():
+            if (symbols == kind).any():
+                found.append(_pairs(batch.filter(pa.array(symbols == kind))))
+    if not parts[True]:
+        return
+    levels = [level[:2] for level in tree.levels[:FAMILY]]
+    keys, counts = map(np.concatenate, zip(*parts[False], strict=True)) if parts[False] else (np.empty(0, np.uint64), np.empty(0))
+    for depth in range(FAMILY, DEPTH + 1):
+        own = keys >> np.uint64(56) == depth
+        levels.append((keys[own] & np.uint64((1 << 56) - 1), counts[own].astype(np.float64)))
+    grams, rows = map(np.concatenate, zip(*parts[True], strict=True))
+    new, at = np.unique(grams, return_inverse=True)
+    logs = np.log10(SuffixTree(levels).probabilities(new))[at]
+    yield _row_sums(rows, logs)
+
+
+def _row_sums(rows: np.ndarray, logs: np.ndarray) -> pa.RecordBatch:
+    rows, at = np.unique(rows.view(np.uint64), return_inverse=True)
+    return _dealt(True, rows, np.bincount(at, logs).view(np.uint64), mix(rows) % ROW_BUCKETS)
+
+
+def _added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(row, far)``: the sum for each text over all families."""
+    parts = [_pairs(batch) for batch in batches if batch.num_rows]
+    if parts:
+        rows, logs = map(np.concatenate, zip(*parts, strict=True))
+        rows, at = np.unique(rows, return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(rows.view(np.int64)), pa.array(np.bincount(at, logs.view(np.float64)))], ["row", "far"])
+
+
+def _score_by_states(symbols: DataFrame, states: DataFrame, tree: Broadcast) -> DataFrame:
+    """``(row, far)`` from ``(row, far)``: for each text the log probability of its symbols that need stored states."""
+    columns = "gram boolean, bucket bigint, keys binary, counts binary"
+    dealt = states.select("depth", "keys", "counts").mapInArrow(_dealt_states, columns).unionByName(
+        symbols.mapInArrow(_dealt_symbols, columns))
+    return dealt.repartition("bucket").mapInArrow(lambda batches: _scored_by_family(batches, tree.value[0]), columns).repartition(
+        "bucket").mapInArrow(_added, "row bigint, far double")
 
 
 def _portions(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
@@ -277,7 +395,10 @@ def _portions(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def _score(batches: Iterable[pa.RecordBatch], tree: SuffixTree, hashes: np.ndarray, logs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per text: tokens, the tree's score, and for the baseline the sums over frequent words and the hashes of the others."""
+    """Per text: tokens, the tree's score without the symbols that need stored states, and these symbols.
+
+    For the baseline the sums over frequent words and the hashes of the others.
+    """
     score = _Scorer(tree)
     hashes, logs, frequent = np.append(hashes, np.uint64(END)), np.append(logs, 0.0), len(hashes)
     for batch in batches:
@@ -289,12 +410,17 @@ def _score(batches: Iterable[pa.RecordBatch], tree: SuffixTree, hashes: np.ndarr
             at = np.searchsorted(hashes[:frequent], every)
             hit = (at < frequent) & (hashes[at] == every)
             known = np.add.reduceat(hit.astype(np.int64), starts)
+            symbols, first_symbols = np.concatenate(grams), np.cumsum([0, *map(len, grams[:-1])])
+            scores = score(symbols)
+            far = np.isnan(scores)
+            n_far = np.add.reduceat(far.astype(np.int64), first_symbols)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(first, len(texts)), pa.array(sizes),
-                pa.array(np.add.reduceat(score(np.concatenate(grams)), np.cumsum([0, *map(len, grams[:-1])]))),
+                pa.array(np.add.reduceat(np.where(far, 0.0, scores), first_symbols)),
+                packed_rows(symbols[far], np.cumsum(n_far) - n_far, DEPTH + 1),
                 pa.array(np.add.reduceat(np.where(hit, logs[at], 0.0), starts)), pa.array(known),
                 pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes - known)).astype(np.int32), every[~hit].view(np.int64)),
-            ], ["doc_id", "n_tokens", "score", "frequent", "n_frequent", "rare"])
+            ], ["doc_id", "n_tokens", "score", "far", "frequent", "n_frequent", "rare"])
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -303,25 +429,30 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``score`` is the tree's log10 probability of the text, ``base_score`` that
     of its tokens under smoothed unigram counts. Tokens are the words after
     lower-casing A-Z, and one end for each text, null and empty ones included.
-    Counts of frequent words travel to the texts; rare words travel to their
-    counts. Repeated rows are scored each for itself.
+    Counts of frequent words and states travel to the texts; rare words and
+    symbols after rare contexts travel to their counts. Repeated rows are scored each for itself.
     """
     spark = docs.sparkSession
     grams, words = count_corpus(training)
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("key")).first()
     below = total + 0.5 * (kinds + 1)
-    top = _largest(words, "n", FREQUENT_WORDS).toArrow()
+    top = _most_frequent(words, FREQUENT_WORDS)[0].toArrow()
     hashes = top["key"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    shared = spark.sparkContext.broadcast((grow_tree(grams), hashes[order],
+    tree, states = grow_tree(grams)
+    shared = spark.sparkContext.broadcast((tree, hashes[order],
                                            np.log10((top["n"].to_numpy()[order] + 0.5) / below)))
-    columns = f"doc_id {id_type(docs)}, n_tokens bigint, score double, frequent double, n_frequent bigint, rare array<bigint>"
+    columns = f"doc_id {id_type(docs)}, n_tokens bigint, score double, far binary, frequent double, n_frequent bigint, rare array<bigint>"
     scored = stored(text_bytes(docs).mapInArrow(lambda batches: _score(batches, *shared.value), columns).withColumn(
         "row", F.monotonically_increasing_id()), "scored")
     share = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / below)
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row").agg(
         F.sum(share).alias("others"), F.count("n").alias("n_others"))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    found = scored.drop("rare", "far").join(rare, "row", "left")
+    if states is not None:
+        far = _score_by_states(scored.select("row", "far").filter("length(far) > 0"), states, shared)
+        found = found.join(far, "row", "left").withColumn("score", F.col("score") + F.coalesce("far", F.lit(0.0)))
+    return found.select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_others", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("frequent") + F.coalesce("others", F.lit(0.0))).alias("base_score"), "score")

@@ -179,6 +179,12 @@ def test_suffix_tree_scores(odd_rows, odd_docs):
         assert row.score < 0
 
 
+def test_states_beyond_the_broadcast_count_too(monkeypatch, odd_docs):
+    want = {r.doc_id: r.score for r in suffix_tree.score_report(odd_docs).collect()}
+    monkeypatch.setattr(suffix_tree, "MOST_STATES", 30)
+    assert {r.doc_id: r.score for r in suffix_tree.score_report(odd_docs).collect()} == pytest.approx(want)
+
+
 def test_next_symbols_sum_to_one():
     text = b"the cat sat on the mat and the rat"
     grams, counts = np.unique(suffix_tree._grams(text), return_counts=True)
