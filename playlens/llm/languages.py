@@ -182,9 +182,13 @@ def drop_unclear_languages(docs: DataFrame, least_score: float = LEAST_SCORE) ->
     """``docs`` without the texts that have no clear language, all columns kept.
 
     Rejected are null texts, texts without letters, and texts of which no
-    language is sure of at least ``least_score``: a mixture or noise.
+    language is sure of at least ``least_score``: a mixture or noise. Without
+    any labelled text there is nothing to judge by, and all rows stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
     def is_clear(texts: pd.Series) -> pd.Series:

@@ -204,6 +204,11 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_texts_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "the house and the garden", None), (2, "das haus", None)], "doc_id int, text string, lang string")
+    assert languages.drop_unclear_languages(docs).count() == 2
+
+
 def test_spans_of_mixed_text(spark):
     english, german = "the house and the garden were there with them ", "der garten und das haus sind nicht mit ihnen "
     model = languages.learn_languages(spark.createDataFrame([(english * 5, "en"), (german * 5, "de")], "text string, lang string"))
