@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.llm import byte_pairs, exact_copies, languages, mixing, repeated_bytes, repeated_words, simhash, sketches, suffix_tree
+from playlens.llm import (byte_pairs, divergence, exact_copies, filter_audit, languages, mixing, repeated_bytes,
+                          repeated_words, simhash, sketches, suffix_tree)
 from playlens.llm import private_data as private
 from playlens.sources.tables import read_table
 
@@ -57,3 +58,13 @@ def repeated_word_runs(spark: SparkSession, base: str) -> DataFrame:
 def repeated_byte_strings(spark: SparkSession, base: str) -> DataFrame:
     """What remains of every document without strings of 200 bytes that occur more than once."""
     return repeated_bytes.repeated_bytes_report(read_table(spark, base, "documents"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five quality filters removes in every order, for each language."""
+    return filter_audit.filter_report(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that each one overuses."""
+    return divergence.divergence_report(read_table(spark, base, "documents"))
