@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.llm import (byte_pairs, divergence, exact_copies, filter_audit, languages, mixing, repeated_bytes,
+from playlens.llm import (byte_pairs, divergence, exact_copies, filter_audit, languages, minhash, mixing, repeated_bytes,
                           repeated_words, simhash, sketches, suffix_tree)
 from playlens.llm import private_data as private
 from playlens.sources.tables import read_table
@@ -68,3 +68,8 @@ def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
 def source_divergence(spark: SparkSession, base: str) -> DataFrame:
     """How far the sources of each language differ, and the terms that each one overuses."""
     return divergence.divergence_report(read_table(spark, base, "documents"))
+
+
+def shingle_near_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's number of shingles and its group of near-duplicates by shared shingles."""
+    return minhash.near_copy_report(read_table(spark, base, "documents"))
