@@ -90,13 +90,15 @@ def first_appearance_ids(records: DataFrame, key: str, id_col: str, order: str =
 def shortest_decimal(number: Column) -> Column:
     """The shortest decimal text that reads back to the same double.
 
-    Some Java versions print 2e23 as 1.9999999999999998E23; numbers with an
-    exponent are therefore also written with one digit less.
+    Some Java versions print 2e23 as 1.9999999999999998E23. Numbers with an
+    exponent are therefore also written with 15, 16 and 17 digits, and the
+    shortest text that reads back is taken.
     """
     plain = number.cast("string")
-    rounded = F.regexp_replace(F.format_string("%.15e", number), r"(\.\d+?)0*e\+?(-?)0*(\d+)$", "$1E$2$3")
-    shorter = plain.contains("E") & (F.length(rounded) < F.length(plain)) & (rounded.try_cast("double") == number)
-    return F.when(shorter, rounded).otherwise(plain)
+    written = [F.regexp_replace(F.format_string(f"%.{digits - 1}e", number), r"(\.\d+?)0*e\+?(-?)0*(\d+)$", "$1E$2$3")
+               for digits in (15, 16, 17)]
+    found = [F.when(text.try_cast("double") == number, F.struct(F.length(text), text)) for text in (plain, *written)]
+    return F.when(plain.contains("E"), F.least(*found)["col2"]).otherwise(plain)
 
 
 def feed_lines(records: DataFrame) -> DataFrame:

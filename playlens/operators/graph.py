@@ -157,6 +157,40 @@ def two_hop_reach(edges: DataFrame, vertices: DataFrame) -> DataFrame:
         "id", F.coalesce(F.col("reach"), F.lit(0)).cast("bigint").alias("reach"))
 
 
+def influence(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, within: float = 0.01,
+              steps: int = 8, max_rounds: int = 60) -> DataFrame:
+    """``(id, influence)``: what each vertex has of its own, plus its share of the influence of those that point to it.
+
+    ``influence(v) = (1 - damping) + damping * sum(influence(u) / edges leaving u)``
+    over all edges from ``u`` to ``v``, within the relative error ``within``.
+    Parallel edges count each, self-loops too. Influence is not normalised.
+
+    Starting from the own part, values only grow, and each step passes on at
+    most ``damping`` of what the last one added. So the growth of the total
+    over one round of ``steps`` steps bounds all that is still missing, for
+    every single vertex. Rounds are checkpointed; if the bound isn't met after
+    ``max_rounds`` of them, an error is raised.
+    """
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    leaving = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_all"))
+    shares = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n")).join(leaving, "src").select(
+        "src", "dst", (damping * F.col("_n") / F.col("_all")).alias("share")).checkpoint(eager=True)
+    own = vertices.select("id", F.lit(1 - damping).alias("influence")).distinct().checkpoint(eager=True)
+    left = damping ** steps / (1 - damping ** steps)
+    found, total = own, own.agg(F.sum("influence")).first()[0] or 0.0
+    for _ in range(max_rounds):
+        for _ in range(steps):
+            passed = shares.join(found.withColumnRenamed("id", "src"), "src").select(
+                F.col("dst").alias("id"), (F.col("share") * F.col("influence")).alias("influence"))
+            found = own.unionByName(passed).groupBy("id").agg(F.sum("influence").alias("influence"))
+        found, before = found.checkpoint(eager=True), total
+        total = found.agg(F.sum("influence")).first()[0] or 0.0
+        if (total - before) * left <= within * (1 - damping):
+            return found
+    raise RuntimeError(f"influence did not converge in {max_rounds * steps} steps")
+
+
 # ------------------------------------------------------------- components
 def _large_star(pairs: DataFrame) -> DataFrame:
     sym = pairs.select(F.col("a"), F.col("b")).unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -186,6 +186,13 @@ def follow_reach(spark: SparkSession, base: str) -> DataFrame:
     return g.two_hop_reach(edges, g.vertices_of(edges))
 
 
+def player_influence(spark: SparkSession, base: str) -> DataFrame:
+    """How influential each player is: follows by influential players weigh more, and
+    a player's influence is split among all whom they follow."""
+    edges = _edges(spark, base)
+    return g.influence(edges, g.vertices_of(edges))
+
+
 def follow_components(spark: SparkSession, base: str) -> DataFrame:
     """Weakly connected components of the follow graph, labelled by their lowest id."""
     edges = _edges(spark, base)

@@ -45,8 +45,9 @@ WITH parts AS (
 ), clicks AS (
   SELECT * FROM records WHERE course_id IS NOT NULL AND course_id <> 0
 ), referred AS (
-  SELECT *, regexp_extract(regexp_replace(referrer, '/+$', ''), '//([^/]*)/.', 1) AS host FROM clicks
-  WHERE regexp_matches(regexp_replace(referrer, '/+$', ''), '//([^/]*)/.')
+  SELECT *, regexp_extract(substr(trimmed, strpos(trimmed, '//') + 2), '^([^/]+)/', 1) AS host
+  FROM (SELECT *, regexp_replace(referrer, '/+$', '') AS trimmed FROM clicks)
+  WHERE strpos(trimmed, '//') > 0 AND host <> ''
 )
 """
 INGEST_CLICKS_SQL = CLICK_RECORDS_SQL + "SELECT line_no, ip, event_time, course_id, status, referrer FROM clicks"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +16,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-NULL_MARK = "\\N"
-
-
 def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool = False,
               mode: str = "errorifexists") -> None:
     """CSV export; ``single_file`` funnels the rows through one task, which
-    keeps a sorted order. Use it only for report-sized tables. NULL is
-    written as ``\\N``, so that empty text stays apart from it."""
+    keeps a sorted order. Use it only for report-sized tables. NULL is an
+    empty field and empty text is a quoted one, so that they stay apart."""
     out = df.coalesce(1) if single_file else df
-    (out.write.mode(mode).option("header", str(header).lower()).option("nullValue", NULL_MARK)
+    (out.write.mode(mode).option("header", str(header).lower()).option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
@@ -47,7 +46,9 @@ def preview(df: DataFrame, n: int = 20, truncate: bool = True):
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True) -> DataFrame:
     """CSV as ``write_csv`` writes it; types from ``schema`` when given, else inferred (opt-in)."""
-    reader = (spark.read.option("header", str(header).lower()).option("nullValue", NULL_MARK).option("multiLine", "true")
+    # The reader puts this text in the place of empty fields and then turns it into NULL; no stored text equals it.
+    mark = uuid.uuid4().hex
+    reader = (spark.read.option("header", str(header).lower()).option("nullValue", mark).option("emptyValue", "").option("multiLine", "true")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
     return reader.csv(path)

@@ -134,11 +134,10 @@ def parse_clicks(lines: DataFrame, prefix: str = "/class") -> DataFrame:
 
 
 def referrer_host(referrer: Column) -> Column:
-    """The referring host: after trailing slashes are removed, the text
-    between ``//`` and the next ``/``, only when text follows that slash."""
-    trimmed = F.regexp_replace(referrer, "/+$", "")
-    pattern = r"//([^/]*)/."
-    return F.when(trimmed.rlike(pattern), F.regexp_extract(trimmed, pattern, 1))
+    """The referring host: after trailing slashes are removed, the text between
+    the first ``//`` and the next ``/``; NULL if there is no such ``/`` or the text is empty."""
+    after = F.split(F.regexp_replace(referrer, "/+$", ""), "//", 2)
+    return F.nullif(F.regexp_extract(F.get(after, F.lit(1)), "^([^/]+)/", 1), F.lit(""))
 
 
 # ---------------------------------------------------------------- films

@@ -181,3 +181,40 @@ def test_edge_list_and_label_files(spark, scratch_dir):
     labels = read_label_file(spark, f"{scratch_dir}/users.txt")
     got = {r.component: r.names for r in g.component_members(comp, labels).collect()}
     assert got == {1: "Ann,Bo, B,Di", 3: "Cy,Ed,Fa"}
+
+
+def test_influence_example(spark):
+    edges = _edges(spark, [(1, 3), (2, 3), (3, 4)])
+    found = dict(g.influence(edges, g.vertices_of(edges)).collect())
+    assert {k: round(v, 5) for k, v in found.items()} == {1: 0.15, 2: 0.15, 3: 0.405, 4: 0.49425}
+
+
+def test_influence_solves_its_equation(spark, sf001):
+    import numpy as np
+
+    edges = follow.read_edge_list(spark, sf001).select("src", "dst")
+    # A player whom everyone else follows, and who is stuck in a loop of two, besides self-follows and repeated follows.
+    hub = _edges(spark, [(k, -1) for k in range(-900, -1)] + [(-1, -2), (-2, -1), (-1, -1), (-5, -1)])
+    edges = edges.unionByName(hub)
+    pairs = np.array(edges.collect())
+    ids, places = np.unique(pairs, return_inverse=True)
+    src, dst = places.reshape(pairs.shape).T
+    matrix = np.zeros((len(ids), len(ids)))
+    np.add.at(matrix, (dst, src), 0.85 / np.bincount(src, minlength=len(ids))[src])
+    want = np.linalg.solve(np.eye(len(ids)) - matrix, np.full(len(ids), 0.15))
+    found = dict(g.influence(edges, g.vertices_of(edges)).collect())
+    assert sorted(found) == ids.tolist()
+    got = np.array([found[i] for i in ids.tolist()])
+    assert (abs(got / want - 1) < 0.01).all()
+    assert (got[~np.isin(np.arange(len(ids)), dst)] == got.min()).all()
+    assert abs(got.min() - 0.15) < 1e-12
+
+
+def test_influence_without_convergence_is_an_error(spark):
+    import pytest
+
+    edges = _edges(spark, [(1, 2), (2, 1)])
+    with pytest.raises(RuntimeError, match="converge"):
+        g.influence(edges, g.vertices_of(edges), steps=1, max_rounds=2)
+    none = _edges(spark, [])
+    assert g.influence(none, g.vertices_of(none)).count() == 0

@@ -71,3 +71,10 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch_dir, table
     read_table(spark, sf0001, table).repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
     found = sorted(tuple(r) for r in stream(spark, scratch_dir).collect())
     assert found and found == sorted(tuple(r) for r in batch(spark, scratch_dir).collect())
+
+
+def test_csv_keeps_every_text(spark, scratch_dir):
+    texts = ["\\N", "N", "\\", '"', '""', "", " ", " a ", "a,b", "null", "\t", "é", None]
+    rows = list(enumerate(texts))
+    write_csv(spark.createDataFrame(rows, "k int, v string"), f"{scratch_dir}/t", header=True)
+    assert sorted(tuple(r) for r in read_csv(spark, f"{scratch_dir}/t", "k int, v string").collect()) == rows

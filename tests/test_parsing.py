@@ -28,9 +28,9 @@ def test_course_ids(spark):
 
 def test_referrer_hosts(spark):
     df = spark.createDataFrame([("https://s.example/find?q=a b",), ("https://s.example/",), ("-",),
-                                ("https://s.example",), ("http://Host.Test/x/",)], "r STRING")
+                                ("https://s.example",), ("http://Host.Test/x/",), ("http:///x",), ("http:///x//y/z",), ("a/b//c/d//e/f",), (None,)], "r STRING")
     got = [r.h for r in df.select(referrer_host(F.col("r")).alias("h")).collect()]
-    assert got == ["s.example", None, None, None, "Host.Test"]
+    assert got == ["s.example", None, None, None, "Host.Test", None, None, "c", None]
 
 
 def test_sales_and_playtime_example(spark):
