@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.common import id_type, stored, text_bytes
@@ -28,8 +28,9 @@ from playlens.llm.words import mix, word_hashes
 DEPTH = 6
 #: Weight of the distribution of the state below, for each different next symbol of a state.
 SMOOTHING = 2
-#: Bounds of what is broadcast: the most frequent states and words, and the bits that mark all other states.
-MOST_STATES = 1 << 18
+#: Bounds of what is broadcast: the next symbols of the most frequent states, the most frequent words, and the bits
+#: that mark all other states. A next symbol takes 16 bytes.
+MOST_SYMBOLS = 1 << 22
 MARKS = 1 << 26
 FREQUENT_WORDS = 1 << 18
 END = 0  # stands for a text's end among the word hashes
@@ -41,6 +42,8 @@ _CONTEXT = np.uint64((1 << 8 * (DEPTH + 1)) - 256)
 #: Counts travel in so many blocks at most from each task, whatever the number of tasks that take them.
 BUCKETS = np.uint64(1 << 12)
 ROW_BUCKETS = np.uint64(1 << 8)
+#: Summed counts are dealt by context into buckets of about so many keys, so their number follows the corpus.
+BUCKET_KEYS = 1 << 16
 #: Depths at which counts are dealt out again: contexts with equal newest symbols meet in one task.
 ROUNDS = ((DEPTH, 3), (3, 1), (1, 0))
 #: States of fewer symbols are always broadcast; longer ones are stored by their newest ``FAMILY`` symbols.
@@ -112,7 +115,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of the counts of each key, dealt by the newest symbols of the contexts; all counts of a key are in one task."""
+    """The sum of the counts of each key, in rows of ``BUCKET_KEYS`` keys; all counts of a key are in one task."""
     parts: dict[bool, list] = {True: [], False: []}
     for batch in batches:
         grams = batch.column(0).to_numpy(zero_copy_only=False)
@@ -124,7 +127,15 @@ def _total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for gram, found in parts.items():
         if found:
             keys, counts = _summed(found)
-            yield _dealt(gram, keys, counts, mix(keys >> np.uint64(8 * (DEPTH + 1 - ROUNDS[0][1]))) % BUCKETS)
+            yield _dealt(gram, keys, counts, np.arange(len(keys), dtype=np.uint64) // np.uint64(BUCKET_KEYS))
+
+
+def _dealt_by_context(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """One task's counts, dealt by the newest symbols of their contexts."""
+    parts = [_pairs(batch) for batch in batches if batch.num_rows]
+    if parts:
+        keys, counts = map(np.concatenate, zip(*parts, strict=True))
+        yield _dealt(True, keys, counts, mix(keys >> np.uint64(8 * (DEPTH + 1 - ROUNDS[0][1]))) % np.uint64(buckets))
 
 
 def _single(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +145,7 @@ def _single(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Occurrences over all whole texts: packed symbols by bucket, and ``(key, n)`` of the words.
+    """Occurrences over all whole texts: packed symbols by context, and ``(key, n)`` of the words.
 
     Every task sends one count for each of its keys, so no key is hot.
     """
@@ -142,7 +153,11 @@ def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     found = stored(text_bytes(docs).mapInArrow(lambda batches: _count(batches), columns).repartition("bucket")
                    .mapInArrow(lambda batches: _total(batches), columns), "counts")
     words = found.filter("NOT gram").select("keys", "counts").mapInArrow(_single, "key bigint, n bigint")
-    return found.filter("gram").select("bucket", "keys", "counts"), stored(words, "words")
+    grams = found.filter("gram").select("keys", "counts")
+    size = grams.agg(F.sum(F.length("keys"))).first()[0] or 0
+    buckets = -(-size // (8 * BUCKET_KEYS)) or 1
+    dealt = grams.mapInArrow(lambda batches: _dealt_by_context(batches, buckets), columns)
+    return dealt.select("bucket", "keys", "counts"), stored(words, "words")
 
 
 def _places(contexts: np.ndarray, depth: int | np.ndarray) -> np.ndarray:
@@ -252,10 +267,10 @@ def _own_logs(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.log(counts / totals), starts
 
 
-def _most_frequent(rows: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows with the largest ``n``, up to ``most``, and the others, if any; values within one percent stay together."""
+def _most_frequent(rows: DataFrame, most: int, size: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The rows with the largest ``n``, up to ``most`` in total ``size``, and the others, if any; values within one percent stay together."""
     step = F.floor(F.log("n") * 100)
-    for last, n in rows.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+    for last, n in rows.groupBy(step.alias("step")).agg(F.sum(size)).orderBy(F.desc("step")).collect():
         most -= n
         if most < 0:
             return rows.filter(step > last), rows.filter(step <= last)
@@ -275,8 +290,8 @@ def grow_tree(grams: DataFrame) -> tuple[SuffixTree, DataFrame | None]:
 
     A context stays if the log-likelihood that its own distribution gains over
     its suffix's exceeds its number of next symbols. Of the contexts of at
-    least ``FAMILY`` symbols, the ``MOST_STATES`` most frequent are broadcast,
-    and the others are marked. A context and all its extensions are judged in
+    least ``FAMILY`` symbols, the most frequent are broadcast, up to
+    ``MOST_SYMBOLS`` next symbols, and the others are marked. A context and all its extensions are judged in
     one task, so counts move once for each of the ``ROUNDS``, and after the
     first only those of short contexts.
     """
@@ -290,7 +305,7 @@ def grow_tree(grams: DataFrame) -> tuple[SuffixTree, DataFrame | None]:
         judged = states.filter("n IS NOT NULL")
         found = judged if found is None else found.unionByName(judged)
     long = found.filter(F.col("depth") >= FAMILY)
-    frequent, others = _most_frequent(long, MOST_STATES)
+    frequent, others = _most_frequent(long, MOST_SYMBOLS, F.length("keys") / 8)
     marks = None
     if others is not None:
         bits = others.select("depth", "context").mapInArrow(_marked, "word bigint, bits bigint").groupBy("word").agg(
@@ -436,7 +451,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     grams, words = count_corpus(training)
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("key")).first()
     below = total + 0.5 * (kinds + 1)
-    top = _most_frequent(words, FREQUENT_WORDS)[0].toArrow()
+    top = _most_frequent(words, FREQUENT_WORDS, F.lit(1))[0].toArrow()
     hashes = top["key"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     tree, states = grow_tree(grams)

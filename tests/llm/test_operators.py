@@ -179,9 +179,45 @@ def test_suffix_tree_scores(odd_rows, odd_docs):
         assert row.score < 0
 
 
+def test_suffix_tree_scores_equal_those_of_a_plain_tree(odd_rows, odd_docs):
+    import zlib
+
+    symbols = {i: b" ".join((text or "").encode().lower().split()) + b"\n" for i, text in odd_rows if len(text or "") < 5_000}
+    rows = odd_docs.filter("coalesce(length(text), 0) < 5000")
+    counts = defaultdict(Counter)
+    for i, text in symbols.items():
+        for at, symbol in enumerate(text if zlib.crc32(str(i).encode()) % 5 != 1 else b""):
+            past = (b"\n" * 6 + text[:at])[-6:]
+            for depth in range(7):
+                counts[past[6 - depth:]][symbol] += 1
+
+    def stays(context):
+        own, below = counts[context], counts[context[1:]]
+        n, m = sum(own.values()), sum(below.values())
+        return not context or sum(c * math.log(c / n / (below[x] / m)) for x, c in own.items()) > len(own)
+
+    states = {context: (found, sum(found.values())) for context, found in list(counts.items()) if stays(context)}
+
+    def score(text):
+        total = 0.0
+        for at, symbol in enumerate(text):
+            past, chance = (b"\n" * 6 + text[:at])[-6:], 1 / 256
+            for depth in range(7):
+                if past[6 - depth:] in states:
+                    found, n = states[past[6 - depth:]]
+                    weight = suffix_tree.SMOOTHING * len(found)
+                    chance = (found[symbol] + weight * chance) / (n + weight)
+            total += math.log10(chance)
+        return total
+
+    found = {r.doc_id: r.score for r in suffix_tree.score_report(rows).collect()}
+    assert found == pytest.approx({i: score(text) for i, text in symbols.items()})
+
+
 def test_states_beyond_the_broadcast_count_too(monkeypatch, odd_docs):
     want = {r.doc_id: r.score for r in suffix_tree.score_report(odd_docs).collect()}
-    monkeypatch.setattr(suffix_tree, "MOST_STATES", 30)
+    monkeypatch.setattr(suffix_tree, "MOST_SYMBOLS", 60)
+    monkeypatch.setattr(suffix_tree, "BUCKET_KEYS", 500)
     assert {r.doc_id: r.score for r in suffix_tree.score_report(odd_docs).collect()} == pytest.approx(want)
 
 
