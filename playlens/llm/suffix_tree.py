@@ -30,7 +30,7 @@ DEPTH = 6
 SMOOTHING = 2
 #: Bounds of what is broadcast: the next symbols of the most frequent states, the most frequent words, and the bits
 #: that mark all other states. A next symbol takes 16 bytes.
-MOST_SYMBOLS = 1 << 22
+MOST_SYMBOLS = 1 << 21
 MARKS = 1 << 26
 FREQUENT_WORDS = 1 << 18
 END = 0  # stands for a text's end among the word hashes
