@@ -39,6 +39,18 @@ def dense_ids(rows: DataFrame, order_cols: list[str], id_col: str, partitions: i
     return ranged.withColumn(id_col, offset + F.col("_local") + 1).drop("_part", "_local")
 
 
+def extend_ids(known: DataFrame, names: DataFrame, key: str, order_col: str, id_col: str) -> DataFrame:
+    """``known(key, id_col)`` with ids for further ``names(key, order_col)``, numbered on in their order.
+
+    A name never changes its id, so models fitted on earlier ids stay valid
+    when the dictionary grows.
+    """
+    last = known.agg(F.max(id_col)).first()[0] or 0
+    new = dense_ids(names.join(known, key, "left_anti"), [order_col], id_col)
+    return known.select(key, id_col).unionByName(
+        new.select(key, (F.col(id_col) + last).cast(known.schema[id_col].dataType).alias(id_col)))
+
+
 def kth_smallest(rows: DataFrame, column: str, k: int, buckets: int = 4096, small: int = 100_000):
     """The exact ``k``-th smallest value (1-based) of an integer column, or None
     when there are fewer than ``k`` non-null values.

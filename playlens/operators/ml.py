@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.operators.activity import first_appearance_ids
+from playlens.operators.activity import first_appearance_ids, play_records
 
 TWO_53 = 2 ** 53
 
@@ -34,17 +34,19 @@ def shuffle_rows(df: DataFrame, key: str, seed: int = 42) -> DataFrame:
 
 
 # ------------------------------------------------------------ ratings and ALS
-def playtime_ratings(records: DataFrame, min_plays: int = 3) -> DataFrame:
+def playtime_ratings(records: DataFrame, min_plays: int = 3, users: DataFrame | None = None,
+                     games: DataFrame | None = None) -> DataFrame:
     """1-10 implicit ratings per play record from the game's longest play.
 
     ``rating = max(1, round_half_up(duration / game_max * 10, 2))``; a game
     whose longest play is 0 or less rates 1.0. Dense user and game ids follow
     first appearance over all play records, before games with fewer than
-    ``min_plays`` plays are dropped, so game ids have gaps.
+    ``min_plays`` plays are dropped, so game ids have gaps. Pass stored
+    dictionaries ``users(user, user_id)`` and ``games(game, game_id)`` to keep their ids.
     """
-    plays = records.filter((F.col("behavior") == "play") & F.col("duration").isNotNull())
-    users = first_appearance_ids(plays, "user", "user_id")
-    games = first_appearance_ids(plays, "game", "game_id")
+    plays = play_records(records)
+    users = first_appearance_ids(plays, "user", "user_id") if users is None else users
+    games = first_appearance_ids(plays, "game", "game_id") if games is None else games
     profile = plays.groupBy("game").agg(F.count(F.lit(1)).alias("_plays"), F.max("duration").alias("_max"))
     kept = plays.join(profile.filter(F.col("_plays") >= min_plays), "game")
     scaled = F.floor(F.col("duration") / F.col("_max") * 1000 + 0.5) / 100
@@ -161,9 +163,15 @@ def with_vector(features: DataFrame) -> DataFrame:
 
 
 def fit_segments(features: DataFrame, k: int = 5, seed: int = 1, max_iter: int = 300) -> KMeansModel:
-    """K-means run until the assignment is stable (tolerance 0), so each centre is the mean of its members."""
-    return KMeans(k=k, seed=seed, featuresCol="vector", predictionCol="cluster", maxIter=max_iter, tol=0.0) \
+    """K-means run until the assignment is stable (tolerance 0), so each centre is the mean of its members.
+
+    Raises if it isn't stable after ``max_iter`` rounds.
+    """
+    model = KMeans(k=k, seed=seed, featuresCol="vector", predictionCol="cluster", maxIter=max_iter, tol=0.0) \
         .fit(with_vector(features))
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"segments did not become stable in {max_iter} rounds")
+    return model
 
 
 def assign_segments(model: KMeansModel, features: DataFrame) -> DataFrame:
@@ -171,6 +179,16 @@ def assign_segments(model: KMeansModel, features: DataFrame) -> DataFrame:
     return model.transform(with_vector(features)).select("seq", "features", "vector", "cluster")
 
 
+def nearest_centres(features: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """``features`` with ``cluster``, the number of the nearest centre, and ``distance``, squared and Euclidean."""
+    def distance(centre: list[float]) -> Column:
+        steps = F.zip_with("features", F.array(*map(F.lit, centre)), lambda x, c: (x - c) * (x - c))
+        return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step)
+
+    best = F.least(*[F.struct(distance(centre).alias("distance"), F.lit(k).alias("cluster")) for k, centre in enumerate(centres)])
+    return features.withColumn("best", best).select(*features.columns, "best.cluster", "best.distance")
+
+
 def segment_profiles(assigned: DataFrame, names: list[str]) -> DataFrame:
     """Per cluster: size and the mean of its members' features."""
     cols = [F.avg(F.col("features")[i]).alias(n) for i, n in enumerate(names)]

@@ -13,7 +13,8 @@ from playlens.operators import leaderboard as lb
 from playlens.plans import activity
 from playlens.session import run_dir
 from playlens.sinks.files import read_csv, write_csv, write_json, write_parquet, write_text
-from playlens.sinks.sql import append_jdbc, read_jdbc
+from playlens.sinks.sql import read_jdbc, upsert_jdbc
+from playlens.sinks.versions import replace_table, table_dir
 from playlens.sources.feeds import accepted, rejects
 from playlens.sources.tables import read_table
 
@@ -174,11 +175,13 @@ def monthly_leaderboard(spark: SparkSession, base: str, k: int = 10) -> DataFram
     return spark.read.schema(rows.schema).parquet(path).select("month", "rank", "name", "cumulative_up")
 
 
-def ranking_export(spark: SparkSession, base: str) -> DataFrame:
-    """Chart rows in time order, also written as one headerless CSV file."""
+def ranking_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Chart rows in time order, also written as one headerless CSV file that replaces the last export.
+
+    ``target`` is the table of exports, by default a lasting one in the shared folder.
+    """
     rows = lb.ranking_export(monthly_leaderboard_frame(spark, base))
-    path = run_dir(spark, "ranking_export")
-    write_csv(rows, path, single_file=True)
+    path = replace_table(rows, target or table_dir(spark, "ranking_export"), lambda df, path: write_csv(df, path, single_file=True))
     return read_csv(spark, path, "name STRING, type STRING, value BIGINT, date STRING, rank INT", header=False)
 
 
@@ -197,10 +200,10 @@ def game_review_series(spark: SparkSession, base: str) -> DataFrame:
 
 def leaderboard_sql_roundtrip(spark: SparkSession, base: str, url: str | None = None,
                               properties: dict | None = None) -> DataFrame:
-    """Append the leaderboard to SQL table ``top10`` and read it back with a query.
+    """Write the leaderboard to SQL table ``top10`` and read it back with a query.
 
     Without ``url`` an embedded database in the run folder is used, which only
-    this process can open. Rows already in the table are not appended again.
+    this process can open. A stored row of the same month and rank is replaced.
     """
     if url is None:
         if not spark.sparkContext.master.startswith("local"):
@@ -216,7 +219,7 @@ def leaderboard_sql_roundtrip(spark: SparkSession, base: str, url: str | None =
         F.col("cumulative_up").alias("recommendations_up"),
         "rank",
     )
-    append_jdbc(rows, url, "top10", ["time", "rank"], properties)
+    upsert_jdbc(rows, url, "top10", ["time", "rank"], properties)
     query = '(SELECT "name", "time", "recommendations_up", "rank" FROM top10) t'
     out = read_jdbc(spark, url, query, properties)
     return out.select(

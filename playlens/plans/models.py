@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 from collections.abc import Iterable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayesModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import IDFModel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import ml
+from playlens.operators.activity import play_records
+from playlens.operators.ids import extend_ids
 from playlens.operators.reviews import FEATURE_COLUMNS, reviewer_features
 from playlens.session import run_dir
 from playlens.sinks.files import read_csv, write_csv, write_json, write_parquet
+from playlens.sinks.versions import read_newest, replace_table, table_dir
 from playlens.sources.feeds import accepted, parse_activity
+from playlens.sources.pages import extract_api_reviews
 from playlens.sources.tables import read_table
 
 SEED = 42
+TRAINED_BEFORE = dt.datetime(2019, 7, 1, tzinfo=dt.timezone.utc)
+log = logging.getLogger(__name__)
 
 PLAYTIME_RATINGS_SQL = r"""
 WITH parts AS (SELECT seq, value, string_split(value, chr(9)) AS f FROM activity_feed),
@@ -110,6 +119,55 @@ def player_recommendations(spark: SparkSession, base: str, players: Iterable[int
     return best.join(names, "game_id").select("user_id", "rank", "game_id", "game", "prediction")
 
 
+def train_recommender(records: DataFrame, target: str, seed: int = SEED) -> None:
+    """Fit the recommender on activity ``records`` and store it under ``target`` with its dictionaries of names.
+
+    Names that an earlier training knew keep their ids; new ones are added.
+    Readers see the new model once it is complete.
+    """
+    spark, plays = records.sparkSession, play_records(records)
+    ids = {}
+    for key in ("user", "game"):
+        schema = f"{key} STRING, {key}_id INT"
+        firsts = plays.groupBy(key).agg(F.min("seq").alias("first_seq"))
+        found = extend_ids(read_newest(spark, f"{target}/{key}s", schema), firsts, key, "first_seq", f"{key}_id")
+        ids[key] = spark.read.schema(schema).parquet(replace_table(found, f"{target}/{key}s"))
+    ratings = f"{run_dir(spark, 'ratings')}/ratings"
+    write_parquet(ml.playtime_ratings(records, users=ids["user"], games=ids["game"]), ratings)
+    model = ml.fit_recommender(spark.read.parquet(ratings), seed)
+    saved = f"{run_dir(spark, 'recommender')}/als"
+    model.write().save(saved)
+    replace_table(spark.createDataFrame([(saved,)], "path STRING"), f"{target}/model")
+
+
+def serve_recommendations(players: DataFrame, target: str, k: int = 20) -> DataFrame:
+    """``(user, rank, game, prediction)`` for ``players(user)`` from the model stored under ``target``; nothing is fitted.
+
+    Players and games that the model doesn't know give no rows.
+    """
+    spark = players.sparkSession
+    users = read_newest(spark, f"{target}/users", "user STRING, user_id INT")
+    games = read_newest(spark, f"{target}/games", "game STRING, game_id INT")
+    model = ALSModel.load(read_newest(spark, f"{target}/model", "path STRING").first()["path"])
+    chosen = users.join(players.select("user").distinct(), "user")
+    best = ml.recommend_games(model, k, chosen.select("user_id"))
+    return best.join(chosen, "user_id").join(games, "game_id").select("user", "rank", "game", "prediction")
+
+
+def saved_model_recommendations(spark: SparkSession, base: str, trained_before: dt.datetime = TRAINED_BEFORE,
+                                k: int = 20, seed: int = SEED) -> DataFrame:
+    """Top games for the players active since the recommender was trained, in two runs: one trains and saves it, one serves.
+
+    The second run sees only the saved model and its dictionaries of names, so
+    players and games that came later change no prediction.
+    """
+    target = run_dir(spark, "saved_recommender")
+    feed = read_table(spark, base, "activity_feed")
+    train_recommender(accepted(parse_activity(feed.filter(F.col("received_at") < trained_before))), target, seed)
+    later = accepted(parse_activity(feed.filter(F.col("received_at") >= trained_before)))
+    return serve_recommendations(play_records(later), target, k)
+
+
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
     return ml.labelled_corpus(read_table(spark, base, "review_corpus"))
 
@@ -195,17 +253,42 @@ def _segments(spark: SparkSession, base: str, k: int = 5, seed: int = 1):
     return features, model
 
 
-def player_segments(spark: SparkSession, base: str, k: int = 5, seed: int = 1) -> DataFrame:
-    """Five reviewer segments: size and centre per cluster. The model is saved and the
-    stored cluster-centre collection replaced by a new one."""
+def player_segments(spark: SparkSession, base: str, k: int = 5, seed: int = 1, target: str | None = None) -> DataFrame:
+    """Five reviewer segments: size and centre per cluster. The model is saved and the stored
+    collection of cluster centres replaced (``target``, by default a lasting one in the shared folder)."""
     features, model = _segments(spark, base, k, seed)
-    out = run_dir(spark, "segments")
-    model.write().save(f"{out}/kmeans")
+    model.write().save(f"{run_dir(spark, 'segments')}/kmeans")
     profiles = ml.segment_profiles(ml.assign_segments(model, features), FEATURE_COLUMNS)
-    write_json(profiles, f"{out}/centres")
+    path = replace_table(profiles, target or table_dir(spark, "segment_centres"), write_json)
     features.unpersist()
     return spark.read.schema(
-        "cluster INT, size BIGINT, " + ", ".join(f"{c} DOUBLE" for c in FEATURE_COLUMNS)).json(f"{out}/centres")
+        "cluster INT, size BIGINT, " + ", ".join(f"{c} DOUBLE" for c in FEATURE_COLUMNS)).json(path)
+
+
+def segment_new_reviews(spark: SparkSession, base: str, model: str | None = None) -> DataFrame:
+    """Newly fetched reviews with the nearest of the saved segments; they have no part in its fitting.
+
+    ``model`` is the folder of a saved segment model; without it one is fitted
+    on the stored reviews and saved first. The silhouette over the new
+    reviews is logged and stored beside the result.
+    """
+    out = run_dir(spark, "new_review_segments")
+    if model is None:
+        model = f"{out}/kmeans"
+        features, fitted = _segments(spark, base)
+        fitted.write().save(model)
+        features.unpersist()
+    centres = [centre.tolist() for centre in KMeansModel.load(model).clusterCenters()]
+    complete = extract_api_reviews(read_table(spark, base, "api_responses")).dropna(subset=FEATURE_COLUMNS)
+    values = F.array(*[F.col(c).cast("int").cast("double") if c == "voted_up" else F.col(c).cast("double") for c in FEATURE_COLUMNS])
+    reviews = complete.select("url", "recommendation_id", "user_id", values.alias("features"))
+    write_parquet(ml.nearest_centres(reviews, centres), f"{out}/reviews")
+    found = spark.read.parquet(f"{out}/reviews")
+    several = found.select("cluster").distinct().count() > 1
+    score = ml.silhouette(ml.with_vector(found)) if several else None
+    spark.createDataFrame([(score,)], "silhouette DOUBLE").write.json(f"{out}/report")
+    log.warning("new reviews by saved segments: silhouette %s", score)
+    return found
 
 
 def segment_evaluation(spark: SparkSession, base: str, k: int = 5, seed: int = 1) -> DataFrame:

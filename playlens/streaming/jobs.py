@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from playlens.operators import activity as act
 from playlens.operators import catalog as cat
 from playlens.operators import logs
+from playlens.sinks.versions import newest_version, read_newest, replace_table, version_number
 from playlens.sources.feeds import (accepted, catalog_use_reason, parse_activity, parse_catalog, parse_clicks,
                                     parse_comments, parse_films, rejects)
 from playlens.streaming.sinks import latest_batch, read_batches, write_batch
 
-SEEN_SCHEMA = "name STRING, line_no BIGINT"
-BATCH_NAMES_BROADCAST_LIMIT = 1_000_000
 TAG_SCHEMA = "tag STRING, number BIGINT"
 BUCKET_SCHEMA = "name STRING, time BIGINT, recommendations_up BIGINT, recommendations_down BIGINT"
 
@@ -56,57 +59,61 @@ def per_batch(rows: DataFrame, aggregate, out: str, checkpoint: str, interval: s
 
 
 # ------------------------------------------------------------------ catalog
+GAME_SCHEMA = "line_no BIGINT, name STRING, game_detail STRING"
+
+
+def _first_line(name: tuple[str], lines: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The lowest line of a name that no earlier micro-batch had; nothing for a known name."""
+    if not state.exists:
+        first = min((part.loc[[part["line_no"].idxmin()]] for part in lines), key=lambda row: row["line_no"].iloc[0])
+        state.update((int(first["line_no"].iloc[0]),))
+        yield first
+
+
+def new_games(lines: DataFrame) -> DataFrame:
+    """``GAME_SCHEMA`` rows of the catalog stream's usable lines, once for each game name.
+
+    The names seen so far are keyed state of the query, so a micro-batch costs
+    what its own lines cost, however many games there are.
+    """
+    games = lines.filter(F.col("reason").isNull()).select("line_no", "name", "game_detail")
+    return games.groupBy("name").applyInPandasWithState(
+        _first_line, GAME_SCHEMA, "line_no BIGINT", "append", GroupStateTimeout.NoTimeout)
+
+
 class CatalogBatch:
-    """One micro-batch of the catalog stream.
-
-    Validates lines (rejects with a reason), keeps the lowest ``line_no`` per
-    name within the batch, drops names already seen in earlier batches, and
-    writes for the newly seen games: their names, their tag counts added to
-    the previous snapshot, and their monthly review buckets. Every output is
-    keyed by batch id, and "seen" is read only for earlier batch ids, so a
-    replayed batch reproduces the same outputs.
+    """What one micro-batch of newly seen games adds: tag counts to the snapshot, and monthly review buckets.
+
+    Both outputs are keyed by batch id and the snapshot builds on that of
+    earlier batches only, so a replayed batch gives the same tables.
     """
 
     def __init__(self, out: str):
         self.out = out
 
-    def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        split = parse_catalog(lines)
-        reason = F.coalesce(F.col("reason"), catalog_use_reason(split))
-        checked = split.withColumn("reason", reason).persist()
-        write_batch(checked.filter(F.col("reason").isNotNull()).select("line_no", "reason"),
-                    f"{self.out}/rejects", batch_id)
-        games = cat.first_per_name(checked.filter(F.col("reason").isNull()).drop("reason")).persist()
-        seen = read_batches(spark, f"{self.out}/seen", SEEN_SCHEMA).filter(F.col("batch_id") < batch_id)
-        # Find which of this batch's names were seen before by scanning the seen
-        # table against the batch's names (broadcast when the batch is small
-        # enough), so the catalog-sized seen table is never shuffled.
-        names = games.select("name")
-        if names.count() <= BATCH_NAMES_BROADCAST_LIMIT:
-            names = F.broadcast(names)
-        known = seen.select("name").join(names, "name", "left_semi")
-        new = games.join(known, "name", "left_anti").persist()
-        write_batch(new.select("name", "line_no"), f"{self.out}/seen", batch_id)
-        details = cat.expand_game_detail(new)
+    def __call__(self, games: DataFrame, batch_id: int) -> None:
+        details = cat.expand_game_detail(games.persist())
         delta = cat.tag_counts(cat.explode_tags(details))
-        previous = latest_batch(spark, f"{self.out}/tags", TAG_SCHEMA, before=batch_id)
+        previous = read_newest(games.sparkSession, f"{self.out}/tags", TAG_SCHEMA, before=batch_id)
         snapshot = previous.unionByName(delta).groupBy("tag").agg(F.sum("number").cast("bigint").alias("number"))
-        write_batch(snapshot, f"{self.out}/tags", batch_id)
+        replace_table(snapshot, f"{self.out}/tags", number=batch_id)
         write_batch(cat.review_rollups(details), f"{self.out}/buckets", batch_id)
-        new.unpersist()
         games.unpersist()
-        checked.unpersist()
 
 
 def catalog_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
-    """The catalog stream: rejects, seen games, tag snapshots and monthly buckets per micro-batch."""
-    return run_to_end(lines.writeStream.foreachBatch(CatalogBatch(out)), checkpoint, interval)
+    """The catalog stream: tag snapshot and monthly buckets of newly seen games; rejected lines go to their own table."""
+    split = parse_catalog(lines)
+    checked = split.withColumn("reason", F.coalesce(F.col("reason"), catalog_use_reason(split)))
+    games = run_to_end(new_games(checked).writeStream.foreachBatch(CatalogBatch(out)), f"{checkpoint}/games", interval)
+    rejected = run_to_end(rejects(checked, "line_no").writeStream.format("parquet").option("path", f"{out}/rejects"),
+                          f"{checkpoint}/rejects", interval)
+    return games, rejected
 
 
 def tag_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The newest tag-count snapshot."""
-    return latest_batch(spark, f"{out}/tags", TAG_SCHEMA)
+    return read_newest(spark, f"{out}/tags", TAG_SCHEMA)
 
 
 def landed_buckets(spark: SparkSession, out: str) -> DataFrame:
@@ -161,11 +168,16 @@ def comment_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ clicks
+COUNTERS = {"course": "day DATE, course_id INT, clicks BIGINT", "referrer": "day DATE, host STRING, course_id INT, clicks BIGINT"}
+#: The stored totals take in the micro-batches' counts once in so many batches.
+FOLD_EVERY = 60
+
+
 class ClickBatch:
     """Per micro-batch click deltas, day-course and day-host-course, keyed by batch id."""
 
-    def __init__(self, out: str):
-        self.out = out
+    def __init__(self, out: str, fold_every: int = FOLD_EVERY):
+        self.out, self.fold_every = out, fold_every
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         clicks = accepted(parse_clicks(lines)).persist()
@@ -174,18 +186,37 @@ class ClickBatch:
         write_batch(logs.daily_referrer_clicks(logs.referred_clicks(clicks)).select("day", "host", "course_id", "clicks"),
                     f"{self.out}/referrer_deltas", batch_id)
         clicks.unpersist()
+        if (batch_id + 1) % self.fold_every == 0:
+            for kind in COUNTERS:
+                replace_table(counter_totals(lines.sparkSession, self.out, kind, batch_id), f"{self.out}/{kind}_totals", number=batch_id)
+
+
+def counter_totals(spark: SparkSession, out: str, kind: str, last: int | None = None) -> DataFrame:
+    """Counters of all micro-batches, or of those up to ``last``: the newest stored totals and the deltas of later batches.
+
+    The totals' number is the last batch that they cover. Deltas up to it are
+    not read, so writing a covered batch again changes nothing.
+    """
+    schema = COUNTERS[kind]
+    totals = newest_version(spark, f"{out}/{kind}_totals", before=last)
+    deltas = read_batches(spark, f"{out}/{kind}_deltas", schema)
+    if last is not None:
+        deltas = deltas.filter(F.col("batch_id") <= last)
+    if totals:
+        covered = spark.read.schema(schema).parquet(totals)
+        deltas = deltas.filter(F.col("batch_id") > version_number(totals)).drop("batch_id").unionByName(covered)
+    keys = [c for c in deltas.columns if c not in ("clicks", "batch_id")]
+    return deltas.groupBy(*keys).agg(F.sum("clicks").cast("bigint").alias("clicks"))
 
 
-def click_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
-    """The click stream: per-batch day-course and day-host-course deltas."""
-    return run_to_end(lines.writeStream.foreachBatch(ClickBatch(out)), checkpoint, interval)
+def click_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None, fold_every: int = FOLD_EVERY):
+    """The click stream: per-batch day-course and day-host-course deltas, folded into totals from time to time."""
+    return run_to_end(lines.writeStream.foreachBatch(ClickBatch(out, fold_every)), checkpoint, interval)
 
 
 def course_counters(spark: SparkSession, out: str) -> DataFrame:
-    """Counter totals: the sum of all stored per-batch deltas."""
-    deltas = read_batches(spark, f"{out}/course_deltas", "day DATE, course_id INT, clicks BIGINT")
-    totals = deltas.groupBy("day", "course_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
-    return totals.select(
+    """Click counters per day and course, with their row key."""
+    return counter_totals(spark, out, "course").select(
         "day", "course_id",
         F.concat(F.date_format("day", "yyyyMMdd"), F.lit("_"), F.col("course_id").cast("string")).alias("row_key"),
         "clicks")
@@ -193,14 +224,12 @@ def course_counters(spark: SparkSession, out: str) -> DataFrame:
 
 def batch_click_counts(spark: SparkSession, out: str) -> DataFrame:
     """The stored per-micro-batch click counts per day and course, with their batch id."""
-    return read_batches(spark, f"{out}/course_deltas", "day DATE, course_id INT, clicks BIGINT")
+    return read_batches(spark, f"{out}/course_deltas", COUNTERS["course"])
 
 
 def referrer_counters(spark: SparkSession, out: str) -> DataFrame:
-    """Referrer counter totals: the sum of all stored per-batch deltas."""
-    deltas = read_batches(spark, f"{out}/referrer_deltas", "day DATE, host STRING, course_id INT, clicks BIGINT")
-    totals = deltas.groupBy("day", "host", "course_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
-    return totals.select(
+    """Click counters per day, referring host and course, with their row key."""
+    return counter_totals(spark, out, "referrer").select(
         "day", "host", "course_id",
         F.concat_ws("_", F.date_format("day", "yyyyMMdd"), "host", F.col("course_id").cast("string")).alias("row_key"),
         "clicks")

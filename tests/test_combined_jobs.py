@@ -6,7 +6,9 @@ from collections import defaultdict
 from playlens.operators import catalog as cat
 from playlens.operators import graph as g
 from playlens.operators import reviews as rv
+from playlens.operators.store import merge_histograms
 from playlens.plans import logs, models, reviews, store, streams
+from playlens.sinks.versions import merge_by_key
 
 
 def test_reach_on_a_small_graph(spark):
@@ -70,6 +72,6 @@ def test_sql_over_stored_documents(spark, sf0001):
 def test_histograms_merge_into_the_table_so_far(spark, sf0001, scratch_dir):
     first = spark.createDataFrame([("no such app", None, "month", 3, "v")], "app_id STRING, fetched_at TIMESTAMP, "
                                   "rollup_type STRING, buckets INT, version STRING")
-    first.write.parquet(f"{scratch_dir}/table")
+    merge_by_key(first, f"{scratch_dir}/table", ["app_id"], merge_histograms)
     merged = store.upsert_histograms(spark, sf0001, f"{scratch_dir}/table")
     assert merged.count() == store.upsert_histograms(spark, sf0001).count() + 1

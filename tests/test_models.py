@@ -189,3 +189,40 @@ def test_sentiment_scoring_agrees_with_labels(spark, data_root):
     unlabelled = models.sentiment_scoring(spark, base)
     corpus = spark.read.parquet(f"{base}/review_corpus.parquet")
     assert unlabelled.count() == corpus.filter(F.col("source") == "game_content.txt").count()
+
+
+def test_saved_recommender_serves_after_the_feed_has_grown(spark, sf0001, scratch_dir):
+    from playlens.sources.feeds import accepted, parse_activity
+    from playlens.sources.tables import read_table
+
+    records = accepted(parse_activity(read_table(spark, sf0001, "activity_feed"))).cache()
+    half = records.approxQuantile("seq", [0.5], 0)[0]
+    early, target = records.filter(F.col("seq") <= half), f"{scratch_dir}/model"
+    models.train_recommender(early, target)
+
+    def ids(key):
+        return dict(models.read_newest(spark, f"{target}/{key}s", f"{key} STRING, {key}_id INT").collect())
+
+    before = {key: ids(key) for key in ("user", "game")}
+    served = sorted(models.serve_recommendations(records, target, 5).collect())
+    rated = ml.playtime_ratings(early).join(early.select("seq", "user"), "seq")
+    names = {r.user for r in rated.select("user").distinct().collect()}
+    games = {r.game for r in rated.select("game").distinct().collect()}
+    assert {r.user for r in served} == names
+    assert {r.game for r in served} <= games
+    assert len(served) == len(names) * min(5, len(games))
+    # Trained again on more records, every known name keeps its id and new ones follow.
+    models.train_recommender(records, target)
+    for key, known in before.items():
+        after = ids(key)
+        assert {name: after[name] for name in known} == known
+        assert sorted(after.values()) == list(range(1, len(after) + 1)) and len(after) > len(known)
+
+
+def test_new_reviews_get_the_nearest_saved_segment(spark, sf001):
+    rows = models.segment_new_reviews(spark, sf001).collect()
+    centres = np.array([list(r)[2:] for r in sorted(models.player_segments(spark, sf001).collect())])
+    assert len(rows) > 100
+    for r in rows:
+        away = ((centres - np.array(r.features)) ** 2).sum(axis=1)
+        assert np.isclose(r.distance, away.min(), rtol=1e-6) and np.isclose(away[r.cluster], away.min(), rtol=1e-6)
