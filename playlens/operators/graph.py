@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.session import ensure_checkpoint_dir
@@ -135,6 +135,23 @@ def top_in_neighbour(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return vertices.select("id").join(best, "id", "left")
 
 
+def follow_suggestions(edges: DataFrame, top: int = 20) -> DataFrame:
+    """``(id, rank, suggested, shared)``: vertices that many of a vertex's targets point to and it doesn't point to itself.
+
+    ``shared`` is the number of such targets; ties go to the lower id. Paths
+    through one target are counted in each task before they move, and a
+    target with very many edges is split by the adaptive join.
+    """
+    e = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    onward = e.select(F.col("src").alias("dst"), F.col("dst").alias("suggested"))
+    shared = e.join(onward, "dst").filter(F.col("src") != F.col("suggested")).groupBy("src", "suggested").agg(
+        F.count(F.lit(1)).alias("shared"))
+    new = shared.join(e.withColumnRenamed("dst", "suggested"), ["src", "suggested"], "left_anti")
+    order = Window.partitionBy("src").orderBy(F.desc("shared"), "suggested")
+    return new.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).select(
+        F.col("src").alias("id"), "rank", "suggested", "shared")
+
+
 def two_hop_reach(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Per vertex, about how many distinct other vertices lie within two hops along edge direction.
 

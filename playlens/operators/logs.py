@@ -42,6 +42,21 @@ def comment_counts(comments: DataFrame) -> DataFrame:
     return comments.groupBy("game").agg(F.count(F.lit(1)).alias("comments"))
 
 
+def feed_quality(lines: DataFrame) -> DataFrame:
+    """Per feed and UTC day of receipt: all lines, rejected ones, and accepted ones that an earlier line equals.
+
+    ``lines`` has ``feed, line_no, received_at, value, reason``. A day's
+    repeated lines are its accepted ones without the values that first occur
+    on it, so lines never have to meet their copies.
+    """
+    rows = lines.withColumn("day", utc_date_of(F.col("received_at")))
+    firsts = rows.filter(F.col("reason").isNull()).groupBy("feed", "value").agg(F.min(F.struct("line_no", "day")).alias("first"))
+    new = firsts.groupBy("feed", F.col("first.day").alias("day")).agg(F.count(F.lit(1)).alias("new"))
+    days = rows.groupBy("feed", "day").agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected"))
+    repeated = F.col("lines") - F.col("rejected") - F.coalesce("new", F.lit(0))
+    return days.join(new, ["feed", "day"], "left").select("feed", "day", "lines", "rejected", repeated.alias("repeated"))
+
+
 def with_day(clicks: DataFrame) -> DataFrame:
     """Adds the UTC event day of each click."""
     return clicks.withColumn("day", utc_date_of(F.col("event_time")))

@@ -71,6 +71,12 @@ SELECT (SELECT count(*) FROM verts) AS vertices, (SELECT count(*) FROM edges) AS
        (SELECT count(*) FROM edges WHERE src = dst) AS self_loops,
        (SELECT count(DISTINCT v.id) FROM verts v JOIN labels l ON v.id = l.id WHERE l.name IS NOT NULL)
          AS labelled_vertices"""
+FOLLOW_SUGGESTIONS_SQL = FOLLOW_EDGES_SQL + """
+, e AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst)
+SELECT a.src AS id, (row_number() OVER (PARTITION BY a.src ORDER BY count(*) DESC, b.dst))::INTEGER AS rank,
+       b.dst AS suggested, count(*) AS shared
+FROM e a JOIN e b ON a.dst = b.src WHERE a.src <> b.dst AND (a.src, b.dst) NOT IN (SELECT (src, dst) FROM e)
+GROUP BY a.src, b.dst QUALIFY rank <= 20"""
 FOLLOW_COMPONENTS_SQL = FOLLOW_EDGES_SQL.replace("WITH lines AS", "WITH RECURSIVE lines AS") + """
 , und AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
 reach(id, c) AS (SELECT id, id FROM verts UNION SELECT u.b, r.c FROM reach r JOIN und u ON u.a = r.id),
@@ -179,6 +185,11 @@ def follow_graph_counts(spark: SparkSession, base: str) -> DataFrame:
                        ("vertices", "edges", "forward_edges", "self_loops", "labelled_vertices")])
 
 
+def follow_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """For each player, the players followed by many of those whom they already follow."""
+    return g.follow_suggestions(_edges(spark, base))
+
+
 def follow_reach(spark: SparkSession, base: str) -> DataFrame:
     """Per player, about how many other players are within two follow hops: the reach
     of what the player shares, as a distinct count with a standard error of 1.6%."""

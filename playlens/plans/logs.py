@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens.operators import logs
 from playlens.session import run_dir
 from playlens.sinks.files import write_parquet
-from playlens.sources.feeds import accepted, parse_clicks, parse_comments, parse_films, rejects
+from playlens.sources.feeds import accepted, parse_activity, parse_catalog, parse_clicks, parse_comments, parse_films, rejects
 from playlens.sources.tables import read_table
 
 COMMENT_RECORDS_SQL = r"""
@@ -89,6 +90,20 @@ def _clicks(spark: SparkSession, base: str) -> DataFrame:
     return accepted(parse_clicks(read_table(spark, base, "click_feed")))
 
 
+def feed_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, rejected lines and repeated lines per feed and day of delivery."""
+    every = None
+    for feed, parse, key in (("catalog_feed", parse_catalog, "line_no"), ("activity_feed", parse_activity, "seq"),
+                             ("comment_feed", parse_comments, "line_no"), ("click_feed", parse_clicks, "line_no"),
+                             ("film_feed", parse_films, "line_no")):
+        # Parsers keep what they are given as line number, so the line itself comes with it.
+        lines = read_table(spark, base, feed)
+        parsed = parse(lines.withColumn(key, F.struct(F.col(key).alias("line_no"), "received_at", "value")))
+        rows = parsed.select(F.lit(feed).alias("feed"), f"{key}.*", "reason")
+        every = rows if every is None else every.unionByName(rows)
+    return logs.feed_quality(every)
+
+
 def ingest_comments(spark: SparkSession, base: str) -> DataFrame:
     """Comment records with the whole comment text; malformed lines go to a rejects table."""
     parsed = parse_comments(read_table(spark, base, "comment_feed"))
