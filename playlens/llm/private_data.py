@@ -8,8 +8,10 @@ with a user part, or account value, and validates it. Numbers without a cue
 
 from __future__ import annotations
 
+import bisect
 import functools
 import hashlib
+import itertools
 import re
 
 from pyspark.sql import DataFrame
@@ -80,7 +82,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         digits = _NOT_DIGITS.sub("", found[0])
         if 12 <= len(digits) <= 19 and _passes_luhn(digits):
             spans.append(("card", *found.span()))
-    spans += [c for c in dict.fromkeys(cued) if not any(s[1] <= c[1] and c[2] <= s[2] for s in spans)]
+    # How far the base spans reach that start up to each place: a cued span that ends before lies inside one.
+    starts = sorted((start, end) for _, start, end in spans)
+    reach = [0, *itertools.accumulate((end for _, end in starts), max)]
+    spans += [c for c in dict.fromkeys(cued) if reach[bisect.bisect_right(starts, (c[1], len(text)))] < c[2]]
     return sorted(spans, key=lambda span: (span[1], (BASE_KINDS + ADDED_KINDS).index(span[0]), span[2]))
 
 
@@ -109,6 +114,9 @@ def _report(text: bytes) -> tuple:
 
 
 def private_data_report(docs: DataFrame) -> DataFrame:
-    """Per document the number of spans of each base kind, a digest of the base spans, and all spans as text."""
+    """Per document the number of spans of each base kind, a digest of the base spans, and all spans as text.
+
+    Every row is read for itself, repeated rows and null ids too.
+    """
     columns = "n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string"
     return map_texts(docs, columns, lambda: _report)

@@ -56,11 +56,11 @@ def _sampled(text: bytes, window: int) -> tuple[np.ndarray, ...]:
 
 def _entries(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [[np.empty(0, kind)] for kind in (np.int64, np.int64, np.int64, np.int16, np.int32, np.int32)]
+        found = [[np.empty(0, kind)] for kind in (np.int64, np.int64, np.int64, np.int32, np.int32, np.int32)]
         for doc, tag, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
             sample, around, first, count = _sampled(value.as_py(), window)
             for out, part in zip(found, (sample.view(np.int64), around.view(np.int64), np.full(len(first), doc),
-                                         np.full(len(first), tag, np.int16), first.astype(np.int32), count.astype(np.int32)), strict=True):
+                                         np.full(len(first), tag, np.int32), first.astype(np.int32), count.astype(np.int32)), strict=True):
                 out.append(part)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in found],
                                          ["sample", "around", "doc", "tag", "first", "n"])
@@ -73,7 +73,7 @@ def _contexts(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Rec
                 for doc, tag, text, entries in zip(*(column.to_pylist() for column in batch.columns), strict=True)
                 for entry in entries]
         columns = zip(*rows, strict=True) if rows else [[]] * 5
-        kinds = (pa.int64(), pa.int64(), pa.int16(), pa.int32(), pa.binary())
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(columns, kinds, strict=True)],
                                          ["sample", "doc", "tag", "first", "bytes"])
 
@@ -83,7 +83,7 @@ def _repeated_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterato
 
     One occurrence of each window of the hash at hand is carried to the next batch.
     """
-    carried = [np.empty(0, kind) for kind in (np.uint64, np.int64, np.int16, np.int64)]
+    carried = [np.empty(0, kind) for kind in (np.uint64, np.int64, np.int32, np.int64)]
     last = None
     for batch in batches:
         if not batch.num_rows:
@@ -114,7 +114,7 @@ def _repeated_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterato
 def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """``(doc, tag, spans)``: every span of windows that also start elsewhere, as first window and number of windows."""
     entries = texts.select("doc", "tag", "text").mapInArrow(
-        lambda batches: _entries(batches, window), "sample bigint, around bigint, doc bigint, tag smallint, first int, n int")
+        lambda batches: _entries(batches, window), "sample bigint, around bigint, doc bigint, tag int, first int, n int")
     order = Window.partitionBy("sample").orderBy("around")
     beside = [F.lag("around").over(order), F.lead("around").over(order)]
     own = F.col("around")
@@ -127,9 +127,9 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     open_ = judged.filter("borders").groupBy("doc", "tag").agg(
         F.collect_list(F.struct("sample", "first", "n")).alias("entries"))
     contexts = texts.select("doc", "tag", "text").join(open_.hint("merge"), ["doc", "tag"]).mapInArrow(
-        lambda batches: _contexts(batches, window), "sample bigint, doc bigint, tag smallint, first int, bytes binary")
+        lambda batches: _contexts(batches, window), "sample bigint, doc bigint, tag int, first int, bytes binary")
     partly = contexts.repartition("sample").sortWithinPartitions("sample").mapInArrow(
-        lambda batches: _repeated_windows(batches, window), "doc bigint, tag smallint, first int, n int")
+        lambda batches: _repeated_windows(batches, window), "doc bigint, tag int, first int, n int")
     return judged.filter("whole").select("doc", "tag", "first", "n").unionByName(partly).groupBy("doc", "tag").agg(
         F.collect_list(F.struct("first", "n")).alias("spans"))
 

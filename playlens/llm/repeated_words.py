@@ -27,14 +27,16 @@ EDGE_BYTES = 6
 SAMPLED_DOCUMENTS = 20_000
 COMMON_SHARE = 0.002
 MOST_COMMON = 1_000
-LAST_ID = (1 << 63) - 1
+#: Rows without an id get numbers from here on; ids are whole numbers below.
+FIRST_OF_NULLS = 1 << 62
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``(doc, tag, text)``: null ids become the last, and ``tag`` tells apart different texts with one id."""
+    """``(doc, tag, text)``: null ids come last, by a hash of the text; ``tag`` tells apart different texts with one id."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("doc"),
-                       F.shiftright(F.xxhash64(text), 48).cast("smallint").alias("tag"), text.cast("binary").alias("text"), "doc_id")
+    last = F.xxhash64(text).bitwiseAND(F.lit(FIRST_OF_NULLS - 1)).bitwiseOR(F.lit(FIRST_OF_NULLS))
+    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), last).alias("doc"),
+                       F.shiftright(F.xxhash64(text), 32).cast("int").alias("tag"), text.cast("binary").alias("text"), "doc_id")
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -76,7 +78,7 @@ def _edges(batches: Iterable[pa.RecordBatch], window: int, common: np.ndarray) -
                 anchors = np.where(spread, mix(anchors ^ edges), anchors)
                 new |= spread | np.append(False, spread[:-1])
             starts = np.flatnonzero(new)
-            for out, part in zip(found, (anchors[starts], np.full(len(starts), doc), np.full(len(starts), tag, np.int16),
+            for out, part in zip(found, (anchors[starts], np.full(len(starts), doc), np.full(len(starts), tag, np.int32),
                                          starts.astype(np.int32), starts + total, edges), strict=True):
                 out.append(part)
             total += len(edges)
@@ -147,9 +149,9 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     common = texts.sparkSession.sparkContext.broadcast(_common_anchors(texts, window))
     edges = texts.select("doc", "tag", "text").mapInArrow(
         lambda batches: _edges(batches, window, common.value),
-        "anchor bigint, doc bigint, tag smallint, start int, edges binary")
+        "anchor bigint, doc bigint, tag int, start int, edges binary")
     later = edges.repartition("anchor").sortWithinPartitions("anchor", "doc", "start").mapInArrow(
-        _later_edges, "doc bigint, tag smallint, first int, last int")
+        _later_edges, "doc bigint, tag int, first int, last int")
     return later.groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
@@ -172,8 +174,9 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     also starts earlier: in a document with a smaller ``doc_id``, or before it
     in the same one. All windows are judged on the input. ``text`` holds the
     other words, joined by single spaces, as binary. Null texts have no words,
-    texts shorter than a window lose none. Null ids count as the largest; rows
-    with the same id and text are one document and get equal results.
+    texts shorter than a window lose none. Ids are whole
+    numbers; null ids count as larger than all others. Rows with the same id
+    and text are one document and get equal results.
     """
     texts = keyed_texts(docs)
 

@@ -307,3 +307,29 @@ def test_pipeline(spark, odd_docs, scratch_dir):
     rows = corpus_pipeline.run(spark, scratch_dir).collect()
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert 0 < len(rows) < len(texts) and all(texts[r.doc_id] == r.text for r in rows)
+
+
+@pytest.mark.parametrize("ids", [lambda k: None, lambda k: 7, lambda k: [None, 7, k][k % 3]], ids=["null", "repeated", "mixed"])
+def test_repeated_text_of_rows_without_ids_of_their_own(spark, ids):
+    rng = random.Random(9)
+    passage = " ".join(f"p{k}" for k in range(60))
+    texts = [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(rng.randrange(5, 60))) for _ in range(3_000)]
+    texts = [f"{text} {passage}" if k % 100 == 0 else text for k, text in enumerate(texts)]
+    docs = spark.createDataFrame([(ids(k), text) for k, text in enumerate(texts)], "doc_id bigint, text string").repartition(4)
+    words = Counter((r.n_words, r.n_removed) for r in repeated_words.repeated_words_report(docs).collect())
+    # The first of the 30 documents with the passage keeps it, the others lose its 60 words; nothing else repeats.
+    assert sorted(Counter(gone for (_, gone), n in words.items() for _ in range(n)).items()) == [(0, 2_971), (60, 29)]
+    assert sum(words.values()) == 3_000 and Counter({len(t.split()): 1 for t in texts}).keys() == {n for n, _ in words}
+    found = repeated_bytes.repeated_bytes_report(docs).collect()
+    assert sorted(r.n_bytes for r in found) == sorted(map(len, texts))
+    gone = [r.n_removed for r in found if r.n_removed]
+    # The blank before the passage repeats too, and by chance up to a few digits before it.
+    assert len(gone) == 30 and all(1 <= n - len(passage) <= 5 for n in gone)
+
+
+def test_private_data_in_dense_text():
+    """Names, addresses and secrets are made up for this test."""
+    part = "token: a1@mail.example https://ann@host.example/a account: AB12345678 "
+    once, many = private_data.find_spans(part), private_data.find_spans(part * 20_000)
+    size = len(part)
+    assert many == [(kind, start + size * k, end + size * k) for k in range(20_000) for kind, start, end in once]
