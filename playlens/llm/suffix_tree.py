@@ -34,7 +34,7 @@ MOST_SYMBOLS = 1 << 21
 MARKS = 1 << 26
 FREQUENT_WORDS = 1 << 18
 END = 0  # stands for a text's end among the word hashes
-_CHUNK = 1 << 21
+_CHUNK = 1 << 20
 _PAD = b"\n" * DEPTH
 _MEMO_BITS = 21
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -70,6 +70,16 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
 
 
+def _merged(old: tuple[np.ndarray, np.ndarray], new: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two counts of sorted keys as one, with little memory beside them; the first one's counts are changed."""
+    (keys, counts), (more, n) = old, new
+    at = np.searchsorted(keys, more)
+    known = keys[np.minimum(at, len(keys) - 1)] == more
+    counts[at[known]] += n[known]
+    at = at[~known]
+    return np.insert(keys, at, more[~known]), np.insert(counts, at, n[~known])
+
+
 def _dealt(gram: bool, keys: np.ndarray, counts: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket, with its keys and their counts packed; single rows for each key would cost far more."""
     order = np.argsort(buckets.astype(np.uint16), kind="stable")
@@ -89,13 +99,12 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's counts of packed symbols (``gram`` true) and of word hashes."""
     def emptied(gram: bool) -> None:
         if waiting[gram]:
-            done[gram].append(np.unique(np.concatenate(waiting[gram]), return_counts=True))
+            found = np.unique(np.concatenate(waiting[gram]), return_counts=True)
             waiting[gram].clear()
-            if len(done[gram]) > 8:
-                done[gram][:] = [_summed(done[gram])]
+            done[gram] = _merged(done[gram], found) if gram in done else found
 
     waiting: dict[bool, list] = {True: [], False: []}
-    done: dict[bool, list] = {True: [], False: []}
+    done: dict[bool, tuple[np.ndarray, np.ndarray]] = {}
     held = 0
     for batch in batches:
         for value in batch.column(1):
@@ -109,8 +118,8 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held = 0
     for gram in (True, False):
         emptied(gram)
-        if done[gram]:
-            keys, counts = _summed(done[gram])
+        if gram in done:
+            keys, counts = done.pop(gram)
             yield _dealt(gram, keys, counts, mix(keys) % BUCKETS)
 
 
