@@ -30,7 +30,7 @@ DEPTH = 6
 SMOOTHING = 2
 #: Bounds of what is broadcast: the next symbols of the most frequent states, the most frequent words, and the bits
 #: that mark all other states. A next symbol takes 16 bytes.
-MOST_SYMBOLS = 1 << 21
+MOST_SYMBOLS = 1 << 22
 MARKS = 1 << 26
 FREQUENT_WORDS = 1 << 18
 END = 0  # stands for a text's end among the word hashes
@@ -361,29 +361,46 @@ def _dealt_symbols(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _scored_by_family(batches: Iterable[pa.RecordBatch], tree: SuffixTree) -> Iterator[pa.RecordBatch]:
-    """For the texts of one task's symbols the sums of their log probabilities, from all states of their families."""
+    """For the texts of one task's symbols the sums of their log probabilities; rows come by bucket, one of which is held at a time."""
+    below = [level[:2] for level in tree.levels[:FAMILY]]
     parts: dict[bool, list] = {True: [], False: []}
+    sums: list[tuple[np.ndarray, np.ndarray]] = []
+    last = None
+
+    def finish() -> None:
+        if parts[True]:
+            keys, counts = map(np.concatenate, zip(*parts[False], strict=True)) if parts[False] else (np.empty(0, np.uint64), np.empty(0))
+            levels = list(below)
+            for depth in range(FAMILY, DEPTH + 1):
+                own = keys >> np.uint64(56) == depth
+                levels.append((keys[own] & np.uint64((1 << 56) - 1), counts[own].astype(np.float64)))
+            grams, rows = map(np.concatenate, zip(*parts[True], strict=True))
+            new, at = np.unique(grams, return_inverse=True)
+            sums.append(_by_row(rows.view(np.uint64), np.log10(SuffixTree(levels).probabilities(new))[at]))
+            if len(sums) > 16:
+                sums[:] = [_by_row(*map(np.concatenate, zip(*sums, strict=True)))]
+        parts[True].clear()
+        parts[False].clear()
+
     for batch in batches:
+        buckets = batch.column(1).to_numpy()
         symbols = batch.column(0).to_numpy(zero_copy_only=False)
-        for kind, found in parts.items():
-            if (symbols == kind).any():
-                found.append(_pairs(batch.filter(pa.array(symbols == kind))))
-    if not parts[True]:
-        return
-    levels = [level[:2] for level in tree.levels[:FAMILY]]
-    keys, counts = map(np.concatenate, zip(*parts[False], strict=True)) if parts[False] else (np.empty(0, np.uint64), np.empty(0))
-    for depth in range(FAMILY, DEPTH + 1):
-        own = keys >> np.uint64(56) == depth
-        levels.append((keys[own] & np.uint64((1 << 56) - 1), counts[own].astype(np.float64)))
-    grams, rows = map(np.concatenate, zip(*parts[True], strict=True))
-    new, at = np.unique(grams, return_inverse=True)
-    logs = np.log10(SuffixTree(levels).probabilities(new))[at]
-    yield _row_sums(rows, logs)
+        starts = np.flatnonzero((np.diff(buckets, prepend=-1) != 0) | (np.diff(symbols.astype(np.int8), prepend=-1) != 0))
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(buckets)]):
+            if buckets[start] != last:
+                finish()
+                last = buckets[start]
+            parts[bool(symbols[start])].append(_pairs(batch.slice(start, end - start)))
+    finish()
+    if sums:
+        rows, logs = _by_row(*map(np.concatenate, zip(*sums, strict=True)))
+        yield _dealt(True, rows, logs.view(np.uint64), mix(rows) % ROW_BUCKETS)
 
 
-def _row_sums(rows: np.ndarray, logs: np.ndarray) -> pa.RecordBatch:
-    rows, at = np.unique(rows.view(np.uint64), return_inverse=True)
-    return _dealt(True, rows, np.bincount(at, logs).view(np.uint64), mix(rows) % ROW_BUCKETS)
+def _by_row(rows: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of ``logs`` for each text."""
+    found, at = np.unique(rows, return_inverse=True)
+    return found, np.bincount(at, logs)
 
 
 def _added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -400,7 +417,7 @@ def _score_by_states(symbols: DataFrame, states: DataFrame, tree: Broadcast) ->
     columns = "gram boolean, bucket bigint, keys binary, counts binary"
     dealt = states.select("depth", "keys", "counts").mapInArrow(_dealt_states, columns).unionByName(
         symbols.mapInArrow(_dealt_symbols, columns))
-    return dealt.repartition("bucket").mapInArrow(lambda batches: _scored_by_family(batches, tree.value[0]), columns).repartition(
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda batches: _scored_by_family(batches, tree.value[0]), columns).repartition(
         "bucket").mapInArrow(_added, "row bigint, far double")
 
 
