@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import graph as g
+from playlens.operators.communities import communities
 from playlens.session import run_dir
 from playlens.sinks.files import write_parquet
 from playlens.sources.feeds import accepted, parse_edge_lines, parse_label_lines, rejects
@@ -204,6 +205,12 @@ def player_influence(spark: SparkSession, base: str) -> DataFrame:
     return g.influence(edges, g.vertices_of(edges))
 
 
+def follow_communities(spark: SparkSession, base: str) -> DataFrame:
+    """Close-knit groups of players, where weakly connected components lump nearly everyone together."""
+    edges = _edges(spark, base)
+    return communities(edges, g.vertices_of(edges))
+
+
 def follow_components(spark: SparkSession, base: str) -> DataFrame:
     """Weakly connected components of the follow graph, labelled by their lowest id."""
     edges = _edges(spark, base)
