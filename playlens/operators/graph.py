@@ -258,6 +258,23 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     return comp, rounds
 
 
+def extend_components(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, component)`` of a graph that has grown by ``edges``, from its components before.
+
+    The new edges are drawn between the old components, and only that graph,
+    no larger than the new edges, is solved. New vertices join in. Labels stay
+    the lowest ids, as in a run over all edges.
+    """
+    ends = edges.join(components.select(F.col("id").alias("src"), F.col("component").alias("a")), "src", "left").join(
+        components.select(F.col("id").alias("dst"), F.col("component").alias("b")), "dst", "left")
+    between = ends.select(F.coalesce("a", "src").alias("src"), F.coalesce("b", "dst").alias("dst")).distinct()
+    joined, _ = connected_components(between, vertices_of(between))
+    added = vertices_of(edges).select("id").join(components, "id", "left_anti").select("id", F.col("id").alias("component"))
+    renamed = joined.select(F.col("id").alias("component"), F.col("component").alias("_joined"))
+    return components.unionByName(added).join(renamed, "component", "left").select(
+        "id", F.coalesce("_joined", "component").alias("component"))
+
+
 def component_members(components: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Per component: labelled member count and all label names sorted and comma-joined.
 

@@ -90,6 +90,13 @@ def click_batch_counts(spark: SparkSession, base: str) -> DataFrame:
     return jobs.batch_click_counts(spark, out)
 
 
+def follow_component_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Follow lines as a stream: each player's component, kept up to date without solving the whole graph again."""
+    out, ck = _paths(spark, "follow_stream")
+    jobs.follow_stream(stream_table(spark, base, "follow_edges"), out, ck)
+    return jobs.component_snapshot(spark, out)
+
+
 def ingest_film_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Film feed as a file stream: the landed table of parsed ratings."""
     out, ck = _paths(spark, "film_stream")

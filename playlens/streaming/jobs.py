@@ -1,4 +1,4 @@
-"""The streaming jobs: catalog, activity, comments, clicks and film ratings."""
+"""The streaming jobs: catalog, activity, comments, clicks, follows and film ratings."""
 
 from __future__ import annotations
 
@@ -12,9 +12,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from playlens.operators import activity as act
 from playlens.operators import catalog as cat
 from playlens.operators import logs
+from playlens.operators.graph import extend_components
 from playlens.sinks.versions import newest_version, read_newest, replace_table, version_number
 from playlens.sources.feeds import (accepted, catalog_use_reason, parse_activity, parse_catalog, parse_clicks,
-                                    parse_comments, parse_films, rejects)
+                                    parse_comments, parse_edge_lines, parse_films, rejects)
 from playlens.streaming.sinks import latest_batch, read_batches, write_batch
 
 TAG_SCHEMA = "tag STRING, number BIGINT"
@@ -235,6 +236,37 @@ def referrer_counters(spark: SparkSession, out: str) -> DataFrame:
         "clicks")
 
 
+# ------------------------------------------------------------------ follows
+COMPONENT_SCHEMA = "id BIGINT, component BIGINT"
+
+
+class FollowBatch:
+    """Keeps the components of the follow graph up to date as follow lines land.
+
+    Each micro-batch extends the table that the batches before it left, so a
+    batch that runs again gives the same table.
+    """
+
+    def __init__(self, out: str):
+        self.table = f"{out}/components"
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        edges = accepted(parse_edge_lines(lines)).select("src", "dst").persist()
+        before = read_newest(lines.sparkSession, self.table, COMPONENT_SCHEMA, before=batch_id)
+        replace_table(extend_components(before, edges), self.table, number=batch_id)
+        edges.unpersist()
+
+
+def follow_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
+    """The follow stream: the weakly connected component of every player seen so far."""
+    return run_to_end(lines.writeStream.foreachBatch(FollowBatch(out)), checkpoint, interval)
+
+
+def component_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The newest table of players and their components."""
+    return read_newest(spark, f"{out}/components", COMPONENT_SCHEMA)
+
+
 # ------------------------------------------------------------------ films
 def film_stream(lines: DataFrame, out: str, checkpoint: str, interval: str | None = None):
     """The film stream: parsed ratings appended to a Parquet table."""
