@@ -220,14 +220,12 @@ def test_influence_without_convergence_is_an_error(spark):
     assert g.influence(none, g.vertices_of(none)).count() == 0
 
 
-def test_components_of_a_growing_graph(spark):
+def test_components_of_a_growing_graph(spark, scratch_dir):
     from playlens.streaming.jobs import FollowBatch, component_snapshot
-    import tempfile
 
     # Batches that join old components, bring lower ids, repeat edges, and add nothing.
     batches = [[(5, 6), (8, 9), (20, 20)], [(6, 9), (30, 31)], [(2, 31), (1, 9), (5, 6)], [], [(20, 2), (40, 41), (41, 20)]]
-    out, pairs = tempfile.mkdtemp(prefix="playlens-case-", dir="/tmp"), []
-    run = FollowBatch(out)
+    pairs, run = [], FollowBatch(scratch_dir)
 
     def land(number):
         lines = [(k, f"{a} {b}") for k, (a, b) in enumerate(batches[number])]
@@ -236,6 +234,6 @@ def test_components_of_a_growing_graph(spark):
     for number, batch in enumerate(batches):
         land(number)
         pairs += batch
-        assert dict(component_snapshot(spark, out).collect()) == _components_by_union_find(pairs)
+        assert dict(component_snapshot(spark, scratch_dir).collect()) == _components_by_union_find(pairs)
     land(4)
-    assert dict(component_snapshot(spark, out).collect()) == _components_by_union_find(pairs)
+    assert dict(component_snapshot(spark, scratch_dir).collect()) == _components_by_union_find(pairs)
