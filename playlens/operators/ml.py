@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
@@ -9,12 +13,16 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.operators.activity import first_appearance_ids, play_records
 
 TWO_53 = 2 ** 53
+#: Recommendations: pairs of player and game that a task scores, the most players and games it holds for that, the
+#: games of one stored block, and the players and games scored at once.
+TASK_PAIRS, MOST_PLAYERS, TASK_GAMES = 1 << 31, 1 << 14, 1 << 20
+BLOCK_GAMES, SCORED_PLAYERS, SCORED_GAMES = 1 << 15, 256, 1 << 12
 
 
 # ------------------------------------------------------------ seeded order and splits
@@ -73,22 +81,100 @@ def evaluate_recommender(model: ALSModel, test: DataFrame) -> DataFrame:
     return spark.createDataFrame([(rows, float(rmse))], "test_rows BIGINT, rmse DOUBLE")
 
 
+def _blocks(factors: DataFrame, rows: int, size: int, in_task: int, name: str) -> DataFrame:
+    """``factors(id, features)`` as blocks of about ``size`` ids, with about ``in_task`` ids in a partition."""
+    block = F.pmod(F.xxhash64("id"), F.lit(max(1, -(-rows // size)))).alias(f"{name}_block")
+    packed = factors.groupBy(block).agg(F.collect_list(F.struct("id", "features")).alias("of"))
+    return packed.repartitionByRange(max(1, -(-rows // in_task)), f"{name}_block").select(
+        f"{name}_block", F.col("of.id").alias(f"{name}_ids"), F.flatten("of.features").alias(f"{name}_factors"))
+
+
+class _BestGames:
+    """The k best games so far of each player of a block."""
+
+    def __init__(self, players: np.ndarray, factors: np.ndarray, k: int):
+        self.players, self.factors, self.k = players, factors, k
+        self.scores = np.full((len(players), k), -np.inf, np.float32)
+        self.games = np.full((len(players), k), np.iinfo(np.int32).max, np.int32)
+
+    def add(self, games: np.ndarray, factors: np.ndarray) -> None:
+        for a in range(0, len(self.players), SCORED_PLAYERS):
+            for b in range(0, len(games), SCORED_GAMES):
+                self._add(slice(a, a + SCORED_PLAYERS), games[b:b + SCORED_GAMES], factors[b:b + SCORED_GAMES])
+
+    def _add(self, part: slice, games: np.ndarray, factors: np.ndarray) -> None:
+        found = self.factors[part] @ factors.T
+        least = self.scores[part, -1]
+        if len(games) > self.k and np.isneginf(least).any():
+            least = np.maximum(least, np.partition(found, -self.k, axis=1)[:, -self.k])
+        # Equal scores count too, as the lower game id wins.
+        hits = np.flatnonzero(found >= least[:, None])
+        if not len(hits):
+            return
+        row, col = np.divmod(hits, len(games))
+        touched, place = np.unique(row, return_inverse=True)
+        rows = np.concatenate((np.repeat(np.arange(len(touched)), self.k), place))
+        scores = np.concatenate((self.scores[part][touched].ravel(), found.ravel()[hits]))
+        ids = np.concatenate((self.games[part][touched].ravel(), games[col]))
+        order = np.lexsort((ids, -scores, rows))
+        starts = np.searchsorted(rows[order], np.arange(len(touched)))
+        best = order[starts[:, None] + np.arange(self.k)]
+        self.scores[part.start + touched], self.games[part.start + touched] = scores[best], ids[best]
+
+    def rows(self) -> pa.RecordBatch:
+        real = ~np.isneginf(self.scores)
+        players = np.repeat(self.players, real.sum(axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(players, pa.int32()), pa.array(self.games[real], pa.int32()),
+                                           pa.array(self.scores[real].astype(np.float64))], ["user_id", "game_id", "prediction"])
+
+
+def _score_blocks(k: int):
+    """Turns pairs of a player and a game block into the best games of each player, among a task's games."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, best = None, None
+        for batch in batches:
+            for at in range(batch.num_rows):
+                new, players, player_factors, games, game_factors = (batch.column(c)[at] for c in range(5))
+                if new.as_py() != block:
+                    if best:
+                        yield best.rows()
+                    ids = players.values.to_numpy()
+                    block, best = new.as_py(), _BestGames(ids, player_factors.values.to_numpy().reshape(len(ids), -1), k)
+                ids = games.values.to_numpy()
+                best.add(ids, game_factors.values.to_numpy().reshape(len(ids), -1))
+        if best:
+            yield best.rows()
+
+    return run
+
+
+def score_games(model: ALSModel, k: int, users: DataFrame | None = None) -> DataFrame:
+    """``(user_id, game_id, prediction)``: per user the k best of the games that one task scores.
+
+    Every player is scored against every game. A task scores a bounded number
+    of such pairs, so more players and games make more tasks, not longer ones.
+    """
+    players, games = model.userFactors, model.itemFactors
+    if users is not None:
+        players = players.join(users.select(F.col("user_id").alias("id")), "id", "left_semi")
+    n_players, n_games = players.count(), games.count()
+    size = min(MOST_PLAYERS, max(SCORED_PLAYERS, TASK_PAIRS // max(1, min(n_games, TASK_GAMES))))
+    left = _blocks(players, n_players, size, size, "player")
+    right = _blocks(games, n_games, BLOCK_GAMES, TASK_GAMES, "game").drop("game_block")
+    # Neither side is broadcast: each task reads one part of the players and one of the games.
+    return left.hint("shuffle_replicate_nl").crossJoin(right).mapInArrow(
+        _score_blocks(k), "user_id int, game_id int, prediction double")
+
+
 def recommend_games(model: ALSModel, k: int = 20, users: DataFrame | None = None) -> DataFrame:
     """Top-k games per user (every user, or those in ``users(user_id)``), ranked
     1..k by prediction, ties by lower game id.
 
     Already played games are not excluded.
     """
-    recs = model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users, k)
-    ordered = F.array_sort(
-        F.col("recommendations"),
-        lambda a, b: F.when(a["rating"] > b["rating"], -1).when(a["rating"] < b["rating"], 1)
-        .when(a["game_id"] < b["game_id"], -1).when(a["game_id"] > b["game_id"], 1).otherwise(0),
-    )
-    return recs.select("user_id", F.posexplode(ordered).alias("pos", "r")).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.game_id").alias("game_id"),
-        F.col("r.rating").cast("double").alias("prediction"),
-    )
+    order = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "game_id")
+    return score_games(model, k, users).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
+        "user_id", "rank", "game_id", "prediction")
 
 
 # ------------------------------------------------------------ sentiment

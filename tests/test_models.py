@@ -169,6 +169,31 @@ def test_recommendations_for_a_user_subset(spark):
     assert sorted({r.user_id for r in recs}) == [2, 7] and len(recs) == 8
 
 
+def test_every_game_is_scored_in_tasks_of_bounded_size(spark, monkeypatch):
+    rows = [(u, g, float((u * g) % 7 + 1)) for u in range(1, 41) for g in range(1, 31) if (u + g) % 3]
+    model = ml.fit_recommender(spark.createDataFrame(rows, "user_id INT, game_id INT, rating DOUBLE"), 3, max_iter=3)
+    players, games = ({r.id: np.array(r.features) for r in side.collect()} for side in (model.userFactors, model.itemFactors))
+    for name, value in {"MOST_PLAYERS": 5, "BLOCK_GAMES": 4, "TASK_GAMES": 10}.items():
+        monkeypatch.setattr(ml, name, value)
+    assert ml.score_games(model, 6).rdd.getNumPartitions() > 12
+    for k in (6, 50):
+        found = {(r.user_id, r.rank): r for r in ml.recommend_games(model, k).collect()}
+        assert len(found) == len(players) * min(k, len(games))
+        for user, factors in players.items():
+            best = sorted((float(factors @ of) for of in games.values()), reverse=True)[:k]
+            own = [found[user, rank + 1] for rank in range(len(best))]
+            assert np.allclose([r.prediction for r in own], best, atol=1e-4)
+            assert np.allclose([factors @ games[r.game_id] for r in own], best, atol=1e-4)
+            assert len({r.game_id for r in own}) == len(own)
+
+
+def test_equal_predictions_go_to_the_lower_game_id():
+    best = ml._BestGames(np.array([1, 2], np.int32), np.ones((2, 1), np.float32), 3)
+    for games in ([9, 8, 7, 6, 5], [4, 3], [2, 10]):
+        best.add(np.array(games, np.int32), np.ones((len(games), 1), np.float32))
+    assert best.games.tolist() == [[2, 3, 4]] * 2
+
+
 def test_sentiment_scoring_agrees_with_labels(spark, data_root):
     from pyspark.ml import PipelineModel
     from pyspark.sql import functions as F
