@@ -35,8 +35,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The token ids of every remaining document, with the text decoded from them."""
-    tokens = byte_pairs.decode_ids(byte_pairs.encode_texts(docs))
+    """The token ids of every remaining document, with the text decoded from them.
+
+    The ids are stored in between, so that a task needs one Python worker at a time, not one for each step.
+    """
+    tokens = byte_pairs.decode_ids(stored(byte_pairs.encode_texts(docs), "token_ids"))
     return tokens.withColumn("text", tokens["text"].cast("string"))
 
 

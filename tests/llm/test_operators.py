@@ -309,6 +309,19 @@ def test_pipeline(spark, odd_docs, scratch_dir):
     assert 0 < len(rows) < len(texts) and all(texts[r.doc_id] == r.text for r in rows)
 
 
+def test_a_task_needs_one_python_worker_at_a_time(spark, odd_docs, monkeypatch):
+    import corpus_pipeline
+
+    def python_steps(df):
+        return re.findall("MapInArrow|ArrowEvalPython", df._jdf.queryExecution().executedPlan().toString())
+
+    found, stored = [], mixing.stored
+    monkeypatch.setattr(mixing, "stored", lambda df, name: found.append(python_steps(df)) or stored(df, name))
+    mixing.mix_sources(odd_docs)
+    found.append(python_steps(corpus_pipeline.encode_tokens(spark, odd_docs, "")))
+    assert [len(steps) for steps in found] == [1, 1]
+
+
 @pytest.mark.parametrize("ids", [lambda k: None, lambda k: 7, lambda k: [None, 7, k][k % 3]], ids=["null", "repeated", "mixed"])
 def test_repeated_text_of_rows_without_ids_of_their_own(spark, ids):
     rng = random.Random(9)
