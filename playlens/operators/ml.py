@@ -94,6 +94,8 @@ class _BestGames:
 
     def __init__(self, players: np.ndarray, factors: np.ndarray, k: int):
         self.players, self.factors, self.k = players, factors, k
+        #: By how much a matrix product may differ from a plain sum, for a game of length 1.
+        self.slack = 2 * factors.shape[1] * np.finfo(np.float32).eps * np.linalg.norm(factors, axis=1)
         self.scores = np.full((len(players), k), -np.inf, np.float32)
         self.games = np.full((len(players), k), np.iinfo(np.int32).max, np.int32)
 
@@ -107,14 +109,18 @@ class _BestGames:
         least = self.scores[part, -1]
         if len(games) > self.k and np.isneginf(least).any():
             least = np.maximum(least, np.partition(found, -self.k, axis=1)[:, -self.k])
+        least = least - self.slack[part] * np.linalg.norm(factors, axis=1).max()
         # Equal scores count too, as the lower game id wins.
         hits = np.flatnonzero(found >= least[:, None])
         if not len(hits):
             return
         row, col = np.divmod(hits, len(games))
+        exact = np.zeros(len(hits), np.float32)
+        for ours, theirs in zip(self.factors[part].T, factors.T, strict=True):  # summed in order, whatever the block sizes
+            exact += ours[row] * theirs[col]
         touched, place = np.unique(row, return_inverse=True)
         rows = np.concatenate((np.repeat(np.arange(len(touched)), self.k), place))
-        scores = np.concatenate((self.scores[part][touched].ravel(), found.ravel()[hits]))
+        scores = np.concatenate((self.scores[part][touched].ravel(), exact))
         ids = np.concatenate((self.games[part][touched].ravel(), games[col]))
         order = np.lexsort((ids, -scores, rows))
         starts = np.searchsorted(rows[order], np.arange(len(touched)))
